@@ -289,3 +289,60 @@ def lightning_jump_cells(
 
 def cycle_start(c: str = "time_ns") -> F.Column:
     return ns_to_timestamp(floor_ns(c, 10 * NS_PER_MINUTE))
+
+
+def _valid_requests(spark: SparkSession, root: str) -> DataFrame:
+    from flashgrid.operators.periods import parse_periods
+
+    return parse_periods(T.read_table(spark, root, T.PERIOD_REQUESTS))
+
+
+def slice_by_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected flashes tagged with every valid requested period holding their corrected time."""
+    from flashgrid.operators.periods import slice_by_periods
+
+    rows = corrected_rows(spark, root).select("flash_id", "granule_name", "time_ns")
+    tagged = slice_by_periods(rows, _valid_requests(spark, root))
+    return tagged.select("request_id", "flash_id", "granule_name", "time_ns")
+
+
+def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Correct flashes once per valid request in one job, each with the grid of its start date.
+
+    Requests are expanded to the UTC days their raw-time range touches (widened by
+    the largest travel-time shift) and joined to the rows of those days; after the
+    exact corrected-time test, each request's rows are written below ``out_root``
+    in a folder named by the request's period.
+    """
+    from flashgrid.functions import NS_PER_DAY, NS_PER_MS
+    from flashgrid.operators.correction import correct
+    from flashgrid.operators.lut import travel_time_bounds_ms
+
+    model = correction_model(spark, root)
+    lo_ms, hi_ms = travel_time_bounds_ms(T.read_table(spark, root, T.LUT_POINTS))
+    lo_ns, hi_ns = int(lo_ms * NS_PER_MS) - 1, int(hi_ms * NS_PER_MS) + 1
+    req = _valid_requests(spark, root).where("valid").select(
+        "request_id", F.col("period").alias("request_period"),
+        timestamp_to_ns_col("start").alias("_ps"), timestamp_to_ns_col("end").alias("_pe"),
+    ).where(F.col("_pe") > F.col("_ps"))
+    req = req.withColumn(
+        "_day", F.explode(F.sequence(idiv(F.col("_ps") + F.lit(lo_ns), NS_PER_DAY), idiv(F.col("_pe") + F.lit(hi_ns), NS_PER_DAY)))
+    )
+    df, raw = raw_rows(spark, root, "l2lfl")
+    df = df.withColumns({"_raw": raw, "_day": idiv(raw, NS_PER_DAY)})
+    # The request side holds one row per request and day: small and bounded by the requests.
+    j = df.join(F.broadcast(req), "_day").where(
+        (F.col("_raw") >= F.col("_ps") + F.lit(lo_ns)) & (F.col("_raw") < F.col("_pe") + F.lit(hi_ns))
+    )
+    out = correct(j, model, F.col("_raw"), lut_date=date_of_ns(F.col("_ps")))
+    out = out.where((F.col("time_ns") >= F.col("_ps")) & (F.col("time_ns") < F.col("_pe")))
+    cols = ["request_id", *PRODUCTS["l2lfl"].columns]
+    target = out_root or job_folder(spark, "requests")
+    out.select("request_period", *cols).write.mode("overwrite").partitionBy("request_period").parquet(target)
+    return spark.read.parquet(target).select(*cols)
+
+
+def timestamp_to_ns_col(c: str):
+    from flashgrid.functions import timestamp_to_ns
+
+    return timestamp_to_ns(c)
