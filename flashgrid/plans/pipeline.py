@@ -81,26 +81,22 @@ def to_ns(t: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000_000 + delta.microseconds * 1_000
 
 
-def raw_rows(spark: SparkSession, root: str, product: str, sectors: tuple[str, ...] = SECTORS) -> tuple[DataFrame, Column]:
-    """Decoded rows of a product with the expression of their raw time.
+def prepare_rows(df: DataFrame, product: str, sectors: tuple[str, ...] = SECTORS) -> tuple[DataFrame, Column]:
+    """Shape decoded input rows (a table or a stream) of a product and return their raw-time expression.
 
     Flashes and groups carry their own time; events in flashes add epoch and
     offset; raw event chunks are flattened per camera.  L1B keeps only events that
     pass the six noise filters, before any filter column is dropped.
     """
     if product == "l2lfl":
-        df = T.read_table(spark, root, T.FLASHES)
         return df, F.col("flash_time")
     if product == "l2lgr":
-        df = T.read_table(spark, root, T.GROUPS)
         return df, F.col("group_time")
     if product == "l2lef":
-        df = filter_sectors(T.read_table(spark, root, T.FLASH_EVENTS), sectors)
-        df = df.withColumn("_raw_time", event_time_from_offset())
+        df = filter_sectors(df, sectors).withColumn("_raw_time", event_time_from_offset())
         return drop_time_helpers(df, "l2lef"), F.col("_raw_time")
     if product in ("l1ble", "l0le"):
-        chunks = T.read_table(spark, root, T.EVENT_CHUNKS)
-        ev = explode_event_chunks(chunks, sectors).drop("position").withColumnRenamed("time_ns", "_raw_time")
+        ev = explode_event_chunks(df, sectors).drop("position").withColumnRenamed("time_ns", "_raw_time")
         if product == "l1ble":
             ev = filter_quality(ev)
         ev = drop_time_helpers(center_radiance(drop_filter_columns(ev)), product)
@@ -108,6 +104,31 @@ def raw_rows(spark: SparkSession, root: str, product: str, sectors: tuple[str, .
     raise ValueError(f"unknown product {product!r}")
 
 
+def raw_rows(spark: SparkSession, root: str, product: str, sectors: tuple[str, ...] = SECTORS) -> tuple[DataFrame, Column]:
+    """Decoded rows of a product's input table below ``root`` with their raw-time expression."""
+    if product not in PRODUCTS:
+        raise ValueError(f"unknown product {product!r}")
+    return prepare_rows(T.read_table(spark, root, PRODUCTS[product].table), product, sectors)
+
+
+def store_rows(df: DataFrame, raw: Column, product: str, model: CorrectionModel,
+               start: dt.datetime | None = None, end: dt.datetime | None = None,
+               lut_date: dt.date | None = None, keep_shifts: bool = False) -> DataFrame:
+    """Correct prepared rows and shape them as store rows: ``product, period`` then the product's columns.
+
+    With a period, only rows whose corrected time lies in ``[start, end)`` remain.
+    Works on tables and streams alike (the correction is stateless).
+    """
+    out = correct(df, model, raw, lut_date=lut_date, keep_shifts=keep_shifts)
+    if start is not None and end is not None:
+        out = filter_period(out, to_ns(start), to_ns(end))
+    extra = ["iy", "ix", "covered", "dlat", "dlon", "dtime_ms"] if keep_shifts else []
+    return out.select(
+        F.lit(product).alias("product"), period_key("time_ns").alias("period"),
+        *PRODUCTS[product].columns, *extra,
+    )
+
+
 def selected_granule_rows(
     spark: SparkSession, root: str, product: str, df: DataFrame, start: dt.datetime, end: dt.datetime, pad_ms: tuple[float, float]
 ) -> DataFrame:
@@ -148,14 +169,7 @@ def corrected_product(
         # Raw-time pre-filter: corrected = raw - shift with shift in [lo, hi] ms.
         s_ns, e_ns = to_ns(start), to_ns(end)
         df = df.where((raw >= F.lit(s_ns + int(lo_ms * NS_PER_MS) - 1)) & (raw < F.lit(e_ns + int(hi_ms * NS_PER_MS) + 1)))
-    out = correct(df, model, raw, lut_date=lut_date, keep_shifts=keep_shifts)
-    if start is not None and end is not None:
-        out = filter_period(out, to_ns(start), to_ns(end))
-    extra = ["iy", "ix", "covered", "dlat", "dlon", "dtime_ms"] if keep_shifts else []
-    return out.select(
-        F.lit(product).alias("product"), period_key("time_ns").alias("period"),
-        *PRODUCTS[product].columns, *extra,
-    )
+    return store_rows(df, raw, product, model, start, end, lut_date, keep_shifts)
 
 
 _MODELS: dict[tuple, CorrectionModel] = {}

@@ -133,7 +133,7 @@ def remote_offers(listing: DataFrame, name_col: str = "file_name") -> DataFrame:
     )
 
 
-def local_match_keys(listing: DataFrame, name_col: str = "file_name") -> DataFrame:
+def local_match_keys(listing: DataFrame, name_col: str = "file_name", dedupe: bool = True) -> DataFrame:
     """Every ``(prefix, start_date, counter)`` key a local name can satisfy.
 
     A local name satisfies a key when it reads: prefix, any text, the 8-digit date,
@@ -152,11 +152,10 @@ def local_match_keys(listing: DataFrame, name_col: str = "file_name") -> DataFra
         F.transform(F.sequence(F.lit(1), F.greatest(F.length(middle) - 7, F.lit(1))), lambda i: F.substring(middle, i, 8)),
         lambda w: w.rlike("^[0-9]{8}$"),
     )
-    return (
-        listing.where((F.col("store") == "local") & shaped)
-        .select(pre.alias("prefix"), counter.alias("counter"), F.explode(F.array_distinct(windows)).alias("start_date"))
-        .distinct()
+    keys = listing.where((F.col("store") == "local") & shaped).select(
+        pre.alias("prefix"), counter.alias("counter"), F.explode(F.array_distinct(windows)).alias("start_date")
     )
+    return keys.distinct() if dedupe else keys
 
 
 def missing_granules(listing: DataFrame) -> DataFrame:
