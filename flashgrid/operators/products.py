@@ -84,9 +84,15 @@ def explode_event_chunks(
     present = set(chunks.columns)
     if variables is None:
         variables = tuple(v for v in EVENT_VARIABLES if sector_column(v, sectors[0]) in present)
+    types = {f.name: f.dataType for f in chunks.schema.fields}
     branches = []
     for s in sectors:
-        zipped = F.arrays_zip(*[F.col(sector_column(v, s)).alias(v) for v in variables])
+        # A NULL array contributes NULL elements; a camera whose arrays are all NULL gives no rows.
+        arrays = [
+            F.coalesce(F.col(sector_column(v, s)), F.array().cast(types[sector_column(v, s)])).alias(v)
+            for v in variables
+        ]
+        zipped = F.arrays_zip(*arrays)
         branches.append(
             chunks.select("granule_name", F.lit(s).alias("sector"), F.posexplode(zipped).alias("position", "ev"))
         )

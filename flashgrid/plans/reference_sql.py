@@ -379,7 +379,7 @@ def _events_sql() -> str:
     {v('preprocessing_filter_probability')} AS p1, {v('rts_noise_filter_probability')} AS p2,
     {v('ghost_noise_filter_probability')} AS p3, {v('hybrid_filter_probability')} AS p4,
     {v('jitter_noise_filter_probability')} AS p5, {v('stc_filter_probability')} AS p6
-  FROM le_chunks WHERE latitude_{s}_sector IS NOT NULL""")
+  FROM le_chunks""")
     return "WITH ev AS (" + "\n  UNION ALL".join(parts) + """),
 evt AS (SELECT *, integration_start_time + (integration_frame_index + 1) * 1000000 AS time_ns,
   coalesce(p1 = 0 AND p2 = 0 AND p3 = 0 AND p4 = 0 AND p5 = 0 AND p6 = 0, false) AS ok FROM ev)
