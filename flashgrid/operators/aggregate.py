@@ -18,28 +18,40 @@ from flashgrid.functions import finite, hour_of_ns
 
 @dataclass(frozen=True)
 class Bins:
-    """Bins of width ``reso`` from ``lo``; the last bin is closed and may overshoot ``hi``."""
+    """Bins of width ``reso`` from ``lo``; the last bin is closed and may overshoot ``hi``.
+
+    Edges are ``lo + i * step`` with ``step = (lo + reso) - lo`` and as many edges as
+    an evenly spaced range from ``lo`` to ``hi + reso`` holds, so the bins are
+    exactly those of a histogram over such a range, rounding included.
+    """
 
     lo: float
     hi: float
     reso: float
 
+    @property
+    def step(self) -> float:
+        return (self.lo + self.reso) - self.lo
+
     @property
     def n(self) -> int:
-        return int(math.ceil((self.hi - self.lo) / self.reso - 1e-9))
+        return int(math.ceil((self.hi + self.reso - self.lo) / self.reso)) - 1
 
     @property
     def top(self) -> float:
-        return self.lo + self.n * self.reso
+        return self.lo + self.n * self.step
+
+    def edge(self, k: Column) -> Column:
+        return F.lit(self.lo) + k.cast("double") * F.lit(self.step)
 
     def index(self, x: Column) -> Column:
         """Bin index of ``x``, or NULL when missing or outside ``[lo, top]``."""
         x = finite(x)
-        k = F.floor((x - F.lit(self.lo)) / F.lit(self.reso)).cast("int")
-        # Guard against floor rounding for steps that are not powers of two.
-        k = F.when(F.lit(self.lo) + k * F.lit(self.reso) > x, k - 1).otherwise(k)
-        k = F.when(F.lit(self.lo) + (k + 1) * F.lit(self.reso) <= x, k + 1).otherwise(k)
-        k = F.when(x == F.lit(self.top), F.lit(self.n - 1)).otherwise(k)
+        k = F.floor((x - F.lit(self.lo)) / F.lit(self.step)).cast("int")
+        # Settle floor rounding against the edges themselves.
+        k = F.when(self.edge(k) > x, k - 1).otherwise(k)
+        k = F.when(self.edge(k + 1) <= x, k + 1).otherwise(k)
+        k = F.when(x >= F.lit(self.top), F.lit(self.n - 1)).otherwise(k)
         inside = (x >= F.lit(self.lo)) & (x <= F.lit(self.top))
         return F.when(inside, k)
 
