@@ -1,9 +1,12 @@
 """Parallax and light-travel-time correction.
 
-A correction model holds two small tables derived from the monthly LUTs:
+A correction model holds small tables derived from the monthly LUTs:
 
 * ``cells``   - covered grid cell ``(iy, ix)`` -> nearest LUT ``source_id``
                 (at most ``ny * nx`` rows, fixed by the grid, not by the data)
+* ``rows``    - the same map stored densely: one row per grid row ``iy`` with an
+                array of ``nx`` source ids (NULL where uncovered); this is what a
+                lookup broadcasts, ``ny`` rows whatever the data volume
 * ``sources`` - ``source_id`` -> 12-element arrays of ``dlat``, ``dlon``, ``dtime_ms``
                 (one row per LUT point)
 
@@ -30,6 +33,7 @@ from flashgrid.operators.lut import (
     month_bracket_columns,
     shared_geometry,
     source_month_arrays,
+    travel_time_bounds_ms,
 )
 from flashgrid.operators.regrid import (
     BROADCAST_LIMIT_BYTES,
@@ -47,17 +51,19 @@ class CorrectionModel:
     """Everything a correction needs, built once from the LUT and reused by every product."""
 
     cells: DataFrame
+    rows: DataFrame
     sources: DataFrame
     spec: GridSpec
     n_sources: int
     year_wrap: str = "calendar"
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+    travel_bounds_ms: tuple[float, float] = (0.0, 0.0)
 
-    def _cells_side(self) -> DataFrame:
-        # (int, int, long) per covered cell; bounded by the grid size.
-        if self.spec.cells * 32 <= self.broadcast_limit_bytes:
-            return F.broadcast(self.cells)
-        return self.cells
+    def _rows_side(self) -> DataFrame:
+        # ny rows of nx longs; bounded by the grid size.
+        if self.spec.cells * 12 <= self.broadcast_limit_bytes:
+            return F.broadcast(self.rows)
+        return self.rows
 
     def _sources_side(self) -> DataFrame:
         # 36 doubles per LUT point.
@@ -96,8 +102,22 @@ def build_correction_model(
         checkpoint_root(lut.sparkSession)
         sources = sources.checkpoint(eager=True)
         cells = cells.checkpoint(eager=True)
+    rows = dense_rows(cells, spec)
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     n_sources = sources.count()
-    return CorrectionModel(cells, sources, spec, n_sources, year_wrap, broadcast_limit_bytes)
+    bounds = travel_time_bounds_ms(lut)
+    return CorrectionModel(cells, rows, sources, spec, n_sources, year_wrap, broadcast_limit_bytes, bounds)
+
+
+def dense_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:
+    """The cell map as one row per grid row: ``iy, sources`` with ``nx`` source ids (NULL if uncovered).
+
+    Each group holds at most ``nx`` cells, the width of the grid.
+    """
+    by_row = cells.groupBy("iy").agg(F.map_from_entries(F.collect_list(F.struct("ix", "source_id"))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(spec.nx - 1)), lambda i: F.element_at(F.col("m"), i))
+    return by_row.select("iy", dense.alias("sources"))
 
 
 def lookup_shifts(
@@ -114,6 +134,15 @@ def lookup_shifts(
     every row).  Missing (NULL or NaN) positions give NULL cell, coverage and shifts;
     uncovered cells shift by 0; a covered cell passes its source's NULLs through.
     """
+    staged = _stage_lookup(df, model, time_ns, lut_date)
+    out = _shift_columns()
+    helper = [f"{_P}{k}" for k in ("iy", "ix", "m1", "m2", "el", "sp", "src", *SHIFT_COLUMNS)]
+    return staged.withColumns(out).drop(*helper)
+
+
+def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
+                  lut_date: dt.date | Column | None, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Add cell key and month bracket, then join the cell map and the per-source arrays."""
     spec = model.spec
     iy, ix = spec.nearest_label(F.col(lat), F.col(lon))
     time_col = F.col(time_ns) if isinstance(time_ns, str) else time_ns
@@ -132,13 +161,16 @@ def lookup_shifts(
         f"{_P}el": bracket["elapsed_days"],
         f"{_P}sp": bracket["span_days"],
     })
-    cells = model._cells_side().select(
-        F.col("iy").alias(f"{_P}iy"), F.col("ix").alias(f"{_P}ix"), F.col("source_id").alias(f"{_P}src")
-    )
+    rows = model._rows_side().select(F.col("iy").alias(f"{_P}iy"), F.col("sources").alias(f"{_P}row"))
     sources = model._sources_side().select(
         F.col("source_id").alias(f"{_P}src"), *[F.col(f"{n}_by_month").alias(f"{_P}{n}") for n in SHIFT_COLUMNS]
     )
-    joined = staged.join(cells, [f"{_P}iy", f"{_P}ix"], "left").join(sources, f"{_P}src", "left")
+    with_row = staged.join(rows, f"{_P}iy", "left")
+    with_src = with_row.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), F.col(f"{_P}ix") + 1)).drop(f"{_P}row")
+    return with_src.join(sources, f"{_P}src", "left")
+
+
+def _shift_columns() -> dict[str, Column]:
     covered = F.when(F.col(f"{_P}iy").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.col(f"{_P}src").isNotNull()
     )
@@ -148,8 +180,7 @@ def lookup_shifts(
         arr = F.col(f"{_P}{n}")
         value = blend(F.element_at(arr, m1), F.element_at(arr, m2), el, sp)
         out[n] = F.when(covered, value).when(~covered, F.lit(0.0))
-    helper = [f"{_P}{k}" for k in ("iy", "ix", "m1", "m2", "el", "sp", "src", *SHIFT_COLUMNS)]
-    return joined.withColumns(out).drop(*helper)
+    return out
 
 
 def apply_parallax(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -186,10 +217,16 @@ def correct(
     ``lon`` with corrected values.  All shifts are looked up at the raw position.
     """
     raw = F.col(raw_time) if isinstance(raw_time, str) else raw_time
-    staged = df.withColumn(f"{_P}raw", raw)
-    looked = lookup_shifts(staged, model, lat, lon, f"{_P}raw", lut_date)
-    out = apply_travel_time(apply_parallax(looked, lat, lon), f"{_P}raw")
-    out = out.withColumn("time", ns_to_timestamp("time_ns")).drop(f"{_P}raw")
-    if not keep_shifts:
-        out = out.drop("iy", "ix", "covered", *SHIFT_COLUMNS)
-    return out
+    staged = _stage_lookup(df.withColumn(f"{_P}raw", raw), model, f"{_P}raw", lut_date, lat, lon)
+    shifts = _shift_columns()
+    time_ns = F.col(f"{_P}raw") - travel_time_ns(shifts["dtime_ms"])
+    out = {
+        lat: finite(lat) + shifts["dlat"],
+        lon: finite(lon) + shifts["dlon"],
+        "time_ns": time_ns,
+        "time": ns_to_timestamp(time_ns),
+    }
+    if keep_shifts:
+        out.update(shifts)
+    helper = [f"{_P}{k}" for k in ("raw", "iy", "ix", "m1", "m2", "el", "sp", "src", *SHIFT_COLUMNS)]
+    return staged.withColumns(out).drop(*helper)

@@ -316,10 +316,9 @@ def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | No
     """
     from flashgrid.functions import NS_PER_DAY, NS_PER_MS
     from flashgrid.operators.correction import correct
-    from flashgrid.operators.lut import travel_time_bounds_ms
 
     model = correction_model(spark, root)
-    lo_ms, hi_ms = travel_time_bounds_ms(T.read_table(spark, root, T.LUT_POINTS))
+    lo_ms, hi_ms = model.travel_bounds_ms
     lo_ns, hi_ns = int(lo_ms * NS_PER_MS) - 1, int(hi_ms * NS_PER_MS) + 1
     req = _valid_requests(spark, root).where("valid").select(
         "request_id", F.col("period").alias("request_period"),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from flashgrid.functions import NS_PER_MS, finite, period_key, timestamp_to_ns
 from flashgrid.operators.correction import CorrectionModel, build_correction_model, correct
 from flashgrid.operators.filters import filter_period, filter_sectors
-from flashgrid.operators.lut import travel_time_bounds_ms
 from flashgrid.operators.products import (
     SECTORS,
     center_radiance,
@@ -30,7 +29,7 @@ from flashgrid.operators.products import (
 )
 from flashgrid.operators.regrid import GridSpec
 from flashgrid.sources import tables as T
-from flashgrid.sources.catalog import granule_catalog, require_granules, select_granules
+from flashgrid.sources.catalog import granule_catalog, select_granules
 
 UTC = dt.timezone.utc
 
@@ -136,8 +135,7 @@ def selected_granule_rows(
     listing = T.read_table(spark, root, T.FILE_LISTING)
     lo = start + dt.timedelta(milliseconds=pad_ms[0])
     hi = end + dt.timedelta(milliseconds=pad_ms[1])
-    selected = select_granules(granule_catalog(listing), PRODUCTS[product].pattern, lo, hi)
-    require_granules(selected, f"product {product} in [{start}, {end})")
+    selected = select_granules(granule_catalog(listing), PRODUCTS[product].pattern, lo, hi, ordered=False)
     names = selected.select(F.col("file_name").alias("granule_name"))
     # The listing side is small; Spark broadcasts it when its size estimate allows.
     return df.join(names, "granule_name", "left_semi")
@@ -161,9 +159,8 @@ def corrected_product(
     ``product, period`` then the product's columns (and the shifts if asked).
     """
     df, raw = raw_rows(spark, root, product, sectors)
-    lut = T.read_table(spark, root, T.LUT_POINTS)
     if start is not None and end is not None:
-        lo_ms, hi_ms = travel_time_bounds_ms(lut)
+        lo_ms, hi_ms = model.travel_bounds_ms
         if select_files:
             df = selected_granule_rows(spark, root, product, df, start, end, (lo_ms, hi_ms))
         # Raw-time pre-filter: corrected = raw - shift with shift in [lo, hi] ms.

@@ -88,12 +88,14 @@ def select_granules(
     store: str = "local",
     kind: str = "BODY",
     name_col: str = "file_name",
+    ordered: bool = True,
 ) -> DataFrame:
     """Valid granules of one product overlapping ``[start, end]``, both ends inclusive.
 
     ``pattern`` is a substring of the names (``LI-2-LFL-`` for flashes).  Returns
     ``file_name, start, end`` per distinct name, ordered by name.  Callers who pad
-    the period for later time corrections pass the padded bounds.
+    the period for later time corrections pass the padded bounds.  ``ordered=False``
+    skips the final sort when the selection only feeds a join.
     """
     rows = catalog.where(
         F.col("valid")
@@ -103,9 +105,8 @@ def select_granules(
         & (F.col("start") <= F.lit(end))
         & (F.col("end") >= F.lit(start))
     )
-    return rows.select(F.col(name_col).alias("file_name"), "start", "end").dropDuplicates(["file_name"]).orderBy(
-        "file_name"
-    )
+    out = rows.select(F.col(name_col).alias("file_name"), "start", "end").dropDuplicates(["file_name"])
+    return out.orderBy("file_name") if ordered else out
 
 
 def require_granules(selected: DataFrame, what: str) -> DataFrame:
