@@ -41,6 +41,7 @@ from flashgrid.operators.regrid import (
     EARTH_RADIUS_M,
     GridSpec,
     nearest_source_map,
+    regular_grid,
 )
 
 _P = "_fg_"  # prefix of helper columns, dropped before returning
@@ -113,11 +114,14 @@ def build_correction_model(
 def dense_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:
     """The cell map as one row per grid row: ``iy, sources`` with ``nx`` source ids (NULL if uncovered).
 
-    Each group holds at most ``nx`` cells, the width of the grid.
+    Every cell of the grid joins its (possibly missing) source, so each group holds
+    exactly ``nx`` entries, the width of the grid; sorting them by ``ix`` places
+    cell ``ix`` at array position ``ix``.
     """
-    by_row = cells.groupBy("iy").agg(F.map_from_entries(F.collect_list(F.struct("ix", "source_id"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(spec.nx - 1)), lambda i: F.element_at(F.col("m"), i))
-    return by_row.select("iy", dense.alias("sources"))
+    grid = regular_grid(cells.sparkSession, spec).select("iy", "ix")
+    full = grid.join(cells.select("iy", "ix", "source_id"), ["iy", "ix"], "left")
+    by_row = full.groupBy("iy").agg(F.array_sort(F.collect_list(F.struct("ix", "source_id"))).alias("e"))
+    return by_row.select("iy", F.transform("e", lambda x: x["source_id"]).alias("sources"))
 
 
 def lookup_shifts(
