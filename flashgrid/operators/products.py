@@ -68,6 +68,32 @@ def event_time_from_offset(epoch: Column | str = "epoch_time", offset: Column |
     return e + o
 
 
+def unpivot_sectors(
+    granules: DataFrame,
+    variables: tuple[str, ...],
+    sectors: tuple[str, ...] = SECTORS,
+    keys: tuple[str, ...] = ("granule_name",),
+) -> DataFrame:
+    """Per-camera variables ``<var>_<camera>_sector`` to long form: one row per granule and camera.
+
+    Output: ``keys``, ``sector`` and one array column per variable (suffix stripped).
+    Each camera is a union branch reading only its own columns, so asking for fewer
+    cameras prunes the scan.  A missing array becomes an empty one.
+    """
+    types = {f.name: f.dataType for f in granules.schema.fields}
+    branches = []
+    for s in sectors:
+        cols = [
+            F.coalesce(F.col(sector_column(v, s)), F.array().cast(types[sector_column(v, s)])).alias(v)
+            for v in variables
+        ]
+        branches.append(granules.select(*keys, F.lit(s).alias("sector"), *cols))
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def explode_event_chunks(
     chunks: DataFrame,
     sectors: tuple[str, ...] = SECTORS,
@@ -77,28 +103,19 @@ def explode_event_chunks(
     """One row per event: ``granule_name, sector, position``, then the per-event variables.
 
     ``variables`` defaults to every per-event variable present in ``chunks``.  The
-    i-th elements of a camera's arrays form event i; NULL arrays give no rows;
-    values are not filtered or reordered.  ``time_ns`` (frame-end time) is added
-    after ``position`` when the frame variables are present and ``with_time``.
+    i-th elements of a camera's arrays form event i; a camera whose arrays are all
+    NULL gives no rows; values are not filtered or reordered.  ``time_ns``
+    (frame-end time) is added after ``position`` when the frame variables are
+    present and ``with_time``.
     """
     present = set(chunks.columns)
     if variables is None:
         variables = tuple(v for v in EVENT_VARIABLES if sector_column(v, sectors[0]) in present)
-    types = {f.name: f.dataType for f in chunks.schema.fields}
-    branches = []
-    for s in sectors:
-        # A NULL array contributes NULL elements; a camera whose arrays are all NULL gives no rows.
-        arrays = [
-            F.coalesce(F.col(sector_column(v, s)), F.array().cast(types[sector_column(v, s)])).alias(v)
-            for v in variables
-        ]
-        zipped = F.arrays_zip(*arrays)
-        branches.append(
-            chunks.select("granule_name", F.lit(s).alias("sector"), F.posexplode(zipped).alias("position", "ev"))
-        )
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
+    # A camera whose arrays are all NULL gives no rows; a single NULL array among
+    # present ones gives NULL for that variable.
+    long = unpivot_sectors(chunks, variables, sectors)
+    zipped = F.arrays_zip(*[F.col(v) for v in variables])
+    out = long.select("granule_name", "sector", F.posexplode(zipped).alias("position", "ev"))
     cols = ["granule_name", "sector", F.col("position").cast("int").alias("position")]
     if with_time and "integration_start_time" in variables and "integration_frame_index" in variables:
         cols.append(event_time_from_frames("ev.integration_start_time", "ev.integration_frame_index").alias("time_ns"))

@@ -167,6 +167,32 @@ def nearest_source_map(
     return best.select("iy", "ix", F.col("best.source_id").alias("source_id"), F.col("best.d2").alias("d2"))
 
 
+def regrid_nearest(
+    points: DataFrame,
+    value_cols: list[str],
+    spec: GridSpec = GridSpec(),
+    radius_m: float = DEFAULT_RADIUS_M,
+    fill: float = 0.0,
+    earth_radius_m: float = EARTH_RADIUS_M,
+) -> DataFrame:
+    """Every grid cell with the values of the nearest point within ``radius_m`` of its centre.
+
+    ``points`` needs ``source_id, lat, lon`` and the value columns.  Output:
+    ``iy, ix, lat, lon`` (labels), ``covered`` and the values; uncovered cells get
+    ``fill``, while a covered cell keeps its point's NULLs.
+    """
+    near = nearest_source_map(points.select("source_id", "lat", "lon"), spec, radius_m, earth_radius_m)
+    values = points.select("source_id", *value_cols)
+    grid = regular_grid(points.sparkSession, spec)
+    # Both joined tables are bounded by the grid and by the point set.
+    g = grid.join(near.select("iy", "ix", "source_id"), ["iy", "ix"], "left").join(values, "source_id", "left")
+    covered = F.col("source_id").isNotNull()
+    return g.select(
+        "iy", "ix", "lat", "lon", covered.alias("covered"),
+        *[F.when(covered, F.col(c)).otherwise(F.lit(fill)).alias(c) for c in value_cols],
+    )
+
+
 def regrid_average(
     points: DataFrame,
     value_cols: list[str],

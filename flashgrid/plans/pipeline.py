@@ -204,3 +204,56 @@ def ns_bounds(start: dt.datetime, end: dt.datetime) -> tuple[int, int]:
 
 def timestamp_ns(c: str) -> Column:
     return timestamp_to_ns(c)
+
+
+def load_corrected(
+    spark: SparkSession,
+    root: str,
+    product: str,
+    start: dt.datetime,
+    end: dt.datetime,
+    sectors: tuple[str, ...] = SECTORS,
+    rad_win: bool = False,
+    l1b_filt: bool = False,
+    rc_box: tuple[int, int, int, int] | None = None,
+    ll_box: tuple[float, float, float, float] | None = None,
+    model: CorrectionModel | None = None,
+) -> DataFrame:
+    """The whole read-correct-filter pipeline of one product over ``[start, end)``.
+
+    ``rad_win`` keeps the 3 x 3 radiance windows of raw events instead of their
+    centre; ``l1b_filt`` keeps the noise-filter probabilities (the L1B quality filter
+    still applies first); ``rc_box`` keeps events whose central detector pixel lies in
+    ``[row_min, row_max, col_min, col_max]``; ``ll_box`` keeps corrected positions in
+    ``[north, south, west, east]``.  Rows are not sorted; callers sort when needed.
+    """
+    from flashgrid.operators.filters import filter_detector_box, filter_latlon_box
+
+    model = model or correction_model(spark, root)
+    table = T.read_table(spark, root, PRODUCTS[product].table)
+    if product in ("l1ble", "l0le") and (rad_win or l1b_filt):
+        ev = explode_event_chunks(table, sectors).drop("position").withColumnRenamed("time_ns", "_raw_time")
+        if product == "l1ble":
+            ev = filter_quality(ev)
+        if not l1b_filt:
+            ev = drop_filter_columns(ev)
+        if not rad_win:
+            ev = center_radiance(ev)
+        df, raw = drop_time_helpers(ev, product), F.col("_raw_time")
+    else:
+        df, raw = prepare_rows(table, product, sectors)
+    lo_ms, hi_ms = model.travel_bounds_ms
+    df = selected_granule_rows(spark, root, product, df, start, end, (lo_ms, hi_ms))
+    s_ns, e_ns = to_ns(start), to_ns(end)
+    df = df.where((raw >= F.lit(s_ns + int(lo_ms * NS_PER_MS) - 1)) & (raw < F.lit(e_ns + int(hi_ms * NS_PER_MS) + 1)))
+    if rc_box is not None:
+        df = filter_detector_box(df, rc_box)
+    extra = [c for c in df.columns if c.endswith("_filter_probability")] if l1b_filt else []
+    out = correct(df, model, raw)
+    out = filter_period(out, s_ns, e_ns)
+    if ll_box is not None:
+        out = filter_latlon_box(out, ll_box)
+    return out.select(
+        F.lit(product).alias("product"), period_key("time_ns").alias("period"),
+        *PRODUCTS[product].columns, *extra,
+    )

@@ -12,10 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flashgrid.functions import NS_PER_MINUTE, idiv
+from flashgrid.functions import NS_PER_HOUR, NS_PER_MINUTE, hour_of_ns, idiv, period_key
 
 PARTITION_COLUMNS = ("product", "period")
 
+# Store period keys: a whole UTC day, hour or minute per partition.
+PERIOD_FORMATS = {"day": "yyyyMMdd", "hour": "yyyyMMddHH", "minute": "yyyyMMddHHmm"}
+
+
+def with_period(df: DataFrame, granularity: str = "day", time_col: str = "time_ns") -> DataFrame:
+    """Set ``period`` to the UTC day, hour or minute of the corrected time (``yyyyMMdd[HH[mm]]``).
+
+    Ranges and seconds are rejected: one store partition holds a whole day, hour or
+    minute of one product.
+    """
+    if granularity not in PERIOD_FORMATS:
+        raise ValueError(f"store periods are whole days, hours or minutes, not {granularity!r}")
+    t = F.col(time_col)
+    key = period_key(t)
+    if granularity in ("hour", "minute"):
+        key = F.concat(key, F.lpad(hour_of_ns(t).cast("string"), 2, "0"))
+    if granularity == "minute":
+        minute = F.call_function("div", F.pmod(t, F.lit(NS_PER_HOUR)), F.lit(NS_PER_MINUTE))
+        key = F.concat(key, F.lpad(minute.cast("string"), 2, "0"))
+    return df.withColumn("period", key)
+
 
 def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", keep_arrays: bool = False) -> None:
     """Save corrected rows below ``store_root`` partitioned by product and period.
