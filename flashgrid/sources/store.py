@@ -2,7 +2,7 @@
 
 Writes replace only the partitions they contain (dynamic partition overwrite), so
 reprocessing one day leaves every other day's files untouched.  Rows are
-clustered by 10-minute cycle and sorted by ``time_ns`` within each written file,
+rebalanced by 10-minute cycle and sorted by ``time_ns`` within each written file,
 so no single task has to hold a whole day of events.
 """
 
@@ -46,10 +46,15 @@ def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", kee
     """
     if not keep_arrays:
         df = df.drop(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)])
-    cycle = idiv(F.col("time_ns"), 10 * NS_PER_MINUTE)
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    clustered = df.repartition(n, "product", "period", cycle).sortWithinPartitions("product", "period", "time_ns")
+    # Rebalance by partition and 10-minute cycle: rows of one store partition meet in
+    # few tasks (few files), and adaptive execution splits any partition that is
+    # much larger than the advisory size, so a hot cycle never lands in one task.
+    staged = df.withColumn("_cycle", idiv(F.col("time_ns"), 10 * NS_PER_MINUTE))
+    clustered = (
+        staged.hint("rebalance", "product", "period", "_cycle")
+        .sortWithinPartitions("product", "period", "time_ns")
+        .drop("_cycle")
+    )
     (
         clustered.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
