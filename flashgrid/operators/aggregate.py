@@ -45,15 +45,16 @@ class Bins:
         return F.lit(self.lo) + k.cast("double") * F.lit(self.step)
 
     def index(self, x: Column) -> Column:
-        """Bin index of ``x``, or NULL when missing or outside ``[lo, top]``."""
-        x = finite(x)
-        k = F.floor((x - F.lit(self.lo)) / F.lit(self.step)).cast("int")
-        # Settle floor rounding against the edges themselves.
-        k = F.when(self.edge(k) > x, k - 1).otherwise(k)
-        k = F.when(self.edge(k + 1) <= x, k + 1).otherwise(k)
-        k = F.when(x >= F.lit(self.top), F.lit(self.n - 1)).otherwise(k)
+        """Bin index of ``x``, or NULL when missing or outside ``[lo, top]``.
+
+        ``floor`` of the scaled value is off by at most one near an edge, so one
+        comparison with each neighbouring edge settles it.  NaN compares above every
+        number in Spark, so it fails the range test like NULL does.
+        """
+        k0 = F.floor((x - F.lit(self.lo)) / F.lit(self.step))
+        k = k0 - (self.edge(k0) > x).cast("long") + (self.edge(k0 + 1) <= x).cast("long")
         inside = (x >= F.lit(self.lo)) & (x <= F.lit(self.top))
-        return F.when(inside, k)
+        return F.when(inside, F.least(k, F.lit(self.n - 1)).cast("int"))
 
     def centre(self, k: Column) -> Column:
         return F.lit(self.lo) + (k.cast("double") + F.lit(0.5)) * F.lit(self.reso)
@@ -80,8 +81,10 @@ def grid_totals(
     """
     by = by or []
     keyed = df.select(*by, lat_bins.index(F.col(lat)).alias("ky"), lon_bins.index(F.col(lon)).alias("kx"))
-    counts = keyed.where(F.col("ky").isNotNull() & F.col("kx").isNotNull()).groupBy(*by, "ky", "kx").agg(
-        F.count(F.lit(1)).alias("total")
+    # Rows outside the bins fall in NULL groups, dropped after the (map-side combined)
+    # aggregation; filtering first would repeat the bin expressions in the filter.
+    counts = keyed.groupBy(*by, "ky", "kx").agg(F.count(F.lit(1)).alias("total")).where(
+        F.col("ky").isNotNull() & F.col("kx").isNotNull()
     )
     if dense and not by:
         spark: SparkSession = df.sparkSession

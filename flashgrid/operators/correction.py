@@ -138,17 +138,23 @@ def lookup_shifts(
     every row).  Missing (NULL or NaN) positions give NULL cell, coverage and shifts;
     uncovered cells shift by 0; a covered cell passes its source's NULLs through.
     """
-    staged = _stage_lookup(df, model, time_ns, lut_date)
-    out = _shift_columns()
-    helper = [f"{_P}{k}" for k in ("iy", "ix", "m1", "m2", "el", "sp", "src", *SHIFT_COLUMNS)]
-    return staged.withColumns(out).drop(*helper)
+    staged = _stage_lookup(df, model, time_ns, lut_date, lat, lon)
+    return staged.withColumns(_shift_columns()).drop(*[f"{_P}{k}" for k in _HELPERS])
+
+
+_HELPERS = ("raw", "la", "lo", "d", "iy", "ix", "m1", "m2", "el", "sp", "src", "cov", *SHIFT_COLUMNS,
+            *(f"v_{n}" for n in SHIFT_COLUMNS))
 
 
 def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
                   lut_date: dt.date | Column | None, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Add cell key and month bracket, then join the cell map and the per-source arrays."""
+    """Add cell key and month bracket, join the grid row and the per-source arrays, blend the shifts.
+
+    Intermediate values are staged as columns (finite position, date, bracket,
+    coverage) so each is computed once per row instead of being repeated inside
+    every expression that uses it.
+    """
     spec = model.spec
-    iy, ix = spec.nearest_label(F.col(lat), F.col(lon))
     time_col = F.col(time_ns) if isinstance(time_ns, str) else time_ns
     if lut_date is None:
         date = date_of_ns(time_col)
@@ -156,8 +162,10 @@ def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
         date = lut_date
     else:
         date = F.lit(lut_date)
-    bracket = month_bracket_columns(date, model.year_wrap)
-    staged = df.withColumns({
+    staged = df.withColumns({f"{_P}la": finite(lat), f"{_P}lo": finite(lon), f"{_P}d": date})
+    iy, ix = spec.nearest_label(F.col(f"{_P}la"), F.col(f"{_P}lo"))
+    bracket = month_bracket_columns(F.col(f"{_P}d"), model.year_wrap)
+    staged = staged.withColumns({
         f"{_P}iy": iy,
         f"{_P}ix": ix,
         f"{_P}m1": bracket["month1"],
@@ -171,19 +179,26 @@ def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
     )
     with_row = staged.join(rows, f"{_P}iy", "left")
     with_src = with_row.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), F.col(f"{_P}ix") + 1)).drop(f"{_P}row")
-    return with_src.join(sources, f"{_P}src", "left")
-
-
-def _shift_columns() -> dict[str, Column]:
+    joined = with_src.join(sources, f"{_P}src", "left")
     covered = F.when(F.col(f"{_P}iy").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.col(f"{_P}src").isNotNull()
     )
     m1, m2, el, sp = (F.col(f"{_P}{k}") for k in ("m1", "m2", "el", "sp"))
-    out = {"iy": F.col(f"{_P}iy"), "ix": F.col(f"{_P}ix"), "covered": covered}
+    blended = {}
     for n in SHIFT_COLUMNS:
         arr = F.col(f"{_P}{n}")
-        value = blend(F.element_at(arr, m1), F.element_at(arr, m2), el, sp)
-        out[n] = F.when(covered, value).when(~covered, F.lit(0.0))
+        blended[f"{_P}v_{n}"] = blend(F.element_at(arr, m1), F.element_at(arr, m2), el, sp)
+    joined = joined.withColumns({f"{_P}cov": covered, **blended})
+    cov = F.col(f"{_P}cov")
+    return joined.withColumns({
+        f"{_P}{n}": F.when(cov, F.col(f"{_P}v_{n}")).when(~cov, F.lit(0.0)) for n in SHIFT_COLUMNS
+    })
+
+
+def _shift_columns() -> dict[str, Column]:
+    out = {"iy": F.col(f"{_P}iy"), "ix": F.col(f"{_P}ix"), "covered": F.col(f"{_P}cov")}
+    for n in SHIFT_COLUMNS:
+        out[n] = F.col(f"{_P}{n}")
     return out
 
 
@@ -223,14 +238,12 @@ def correct(
     raw = F.col(raw_time) if isinstance(raw_time, str) else raw_time
     staged = _stage_lookup(df.withColumn(f"{_P}raw", raw), model, f"{_P}raw", lut_date, lat, lon)
     shifts = _shift_columns()
-    time_ns = F.col(f"{_P}raw") - travel_time_ns(shifts["dtime_ms"])
-    out = {
-        lat: finite(lat) + shifts["dlat"],
-        lon: finite(lon) + shifts["dlon"],
-        "time_ns": time_ns,
-        "time": ns_to_timestamp(time_ns),
-    }
+    staged = staged.withColumns({
+        lat: F.col(f"{_P}la") + shifts["dlat"],
+        lon: F.col(f"{_P}lo") + shifts["dlon"],
+        "time_ns": F.col(f"{_P}raw") - travel_time_ns(shifts["dtime_ms"]),
+    })
+    out = {"time": ns_to_timestamp("time_ns")}
     if keep_shifts:
         out.update(shifts)
-    helper = [f"{_P}{k}" for k in ("raw", "iy", "ix", "m1", "m2", "el", "sp", "src", *SHIFT_COLUMNS)]
-    return staged.withColumns(out).drop(*helper)
+    return staged.withColumns(out).drop(*[f"{_P}{k}" for k in _HELPERS])

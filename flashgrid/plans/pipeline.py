@@ -136,9 +136,12 @@ def selected_granule_rows(
     lo = start + dt.timedelta(milliseconds=pad_ms[0])
     hi = end + dt.timedelta(milliseconds=pad_ms[1])
     selected = select_granules(granule_catalog(listing), PRODUCTS[product].pattern, lo, hi, ordered=False)
-    names = selected.select(F.col("file_name").alias("granule_name"))
-    # The listing side is small; Spark broadcasts it when its size estimate allows.
-    return df.join(names, "granule_name", "left_semi")
+    # The key is a computed copy of the name, so the optimizer does not infer the
+    # listing's parsing predicates (regular expressions, stamp parsing) onto the
+    # observation side and evaluate them for every row.  Spark broadcasts the small
+    # selection when its size estimate allows.
+    names = selected.select(F.concat(F.col("file_name"), F.lit("")).alias("_granule"))
+    return df.join(names, df["granule_name"] == names["_granule"], "left_semi")
 
 
 def corrected_product(
