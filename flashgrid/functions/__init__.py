@@ -4,7 +4,7 @@ All expressions are built-in Spark SQL functions, so they stay inside
 whole-stage code generation and never leave the JVM.
 """
 
-from flashgrid.functions.numeric import finite, idiv
+from flashgrid.functions.numeric import finite, holds, idiv
 from flashgrid.functions.times import (
     NS_PER_DAY,
     NS_PER_HOUR,
@@ -31,6 +31,7 @@ __all__ = [
     "NS_PER_US",
     "date_of_ns",
     "finite",
+    "holds",
     "floor_ns",
     "hour_of_ns",
     "idiv",

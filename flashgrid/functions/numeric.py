@@ -24,3 +24,14 @@ def idiv(c: Column | str, d: int | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     d = F.lit(d) if isinstance(d, int) else d
     return F.call_function("div", c - F.pmod(c, d), d)
+
+
+def holds(cond: Column) -> Column:
+    """True where ``cond`` is true; false where it is false or unknown (NULL).
+
+    Filtering with this form keeps the same rows as ``cond`` but stops the optimizer
+    from deriving not-NULL predicates for every column ``cond`` depends on and
+    copying them, with the expressions behind those columns, down to the scan.
+    Use it for tests on columns computed through joins, such as corrected values.
+    """
+    return F.coalesce(cond, F.lit(False))

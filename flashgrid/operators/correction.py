@@ -4,9 +4,10 @@ A correction model holds small tables derived from the monthly LUTs:
 
 * ``cells``   - covered grid cell ``(iy, ix)`` -> nearest LUT ``source_id``
                 (at most ``ny * nx`` rows, fixed by the grid, not by the data)
-* ``rows``    - the same map stored densely: one row per grid row ``iy`` with an
-                array of ``nx`` source ids (NULL where uncovered); this is what a
-                lookup broadcasts, ``ny`` rows whatever the data volume
+* ``rows``    - the same map stored densely in blocks: one row per grid row ``iy``
+                and block ``ib = ix div 64`` with an array of 64 source ids (NULL
+                where uncovered); this is what a lookup broadcasts, a fixed number
+                of small rows whatever the data volume
 * ``sources`` - ``source_id`` -> 12-element arrays of ``dlat``, ``dlon``, ``dtime_ms``
                 (one row per LUT point)
 
@@ -45,6 +46,8 @@ from flashgrid.operators.regrid import (
 )
 
 _P = "_fg_"  # prefix of helper columns, dropped before returning
+# Source id of the zero-shift row that uncovered cells point to.
+UNCOVERED = -(2 ** 63)
 
 
 @dataclass
@@ -61,7 +64,7 @@ class CorrectionModel:
     travel_bounds_ms: tuple[float, float] = (0.0, 0.0)
 
     def _rows_side(self) -> DataFrame:
-        # ny rows of nx longs; bounded by the grid size.
+        # ny * nx longs in blocks of BLOCK; bounded by the grid size.
         if self.spec.cells * 12 <= self.broadcast_limit_bytes:
             return F.broadcast(self.rows)
         return self.rows
@@ -103,25 +106,39 @@ def build_correction_model(
         checkpoint_root(lut.sparkSession)
         sources = sources.checkpoint(eager=True)
         cells = cells.checkpoint(eager=True)
+    zero = F.array_repeat(F.lit(0.0), 12)
+    sentinel = lut.sparkSession.range(1).select(
+        F.lit(UNCOVERED).cast("long").alias("source_id"), F.lit(None).cast("double").alias("lat"),
+        F.lit(None).cast("double").alias("lon"), *[zero.alias(f"{n}_by_month") for n in SHIFT_COLUMNS],
+    )
+    sources = sources.unionByName(sentinel)
     rows = dense_rows(cells, spec)
     if materialize:
+        sources = sources.checkpoint(eager=True)
         rows = rows.checkpoint(eager=True)
     n_sources = sources.count()
     bounds = travel_time_bounds_ms(lut)
     return CorrectionModel(cells, rows, sources, spec, n_sources, year_wrap, broadcast_limit_bytes, bounds)
 
 
-def dense_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:
-    """The cell map as one row per grid row: ``iy, sources`` with ``nx`` source ids (NULL if uncovered).
+BLOCK = 64  # grid cells per dense block row
+
 
-    Every cell of the grid joins its (possibly missing) source, so each group holds
-    exactly ``nx`` entries, the width of the grid; sorting them by ``ix`` places
-    cell ``ix`` at array position ``ix``.
+def dense_rows(cells: DataFrame, spec: GridSpec, block: int = BLOCK) -> DataFrame:
+    """The cell map in dense blocks: ``iy, ib, sources`` with the source ids of cells
+    ``ib * block .. ib * block + block - 1`` of grid row ``iy`` (``UNCOVERED`` if no
+    LUT point lies within the radius).
+
+    Every cell of the grid joins its (possibly missing) source, so each group holds at
+    most ``block`` entries; sorting them by ``ix`` puts cell ``ix`` at position
+    ``ix % block``.  A lookup joins one small block per observation.
     """
     grid = regular_grid(cells.sparkSession, spec).select("iy", "ix")
     full = grid.join(cells.select("iy", "ix", "source_id"), ["iy", "ix"], "left")
-    by_row = full.groupBy("iy").agg(F.array_sort(F.collect_list(F.struct("ix", "source_id"))).alias("e"))
-    return by_row.select("iy", F.transform("e", lambda x: x["source_id"]).alias("sources"))
+    ib = F.call_function("div", F.col("ix"), F.lit(block)).cast("int")
+    by_block = full.groupBy("iy", ib.alias("ib")).agg(F.array_sort(F.collect_list(F.struct("ix", "source_id"))).alias("e"))
+    ids = F.transform("e", lambda x: F.coalesce(x["source_id"], F.lit(UNCOVERED).cast("long")))
+    return by_block.select("iy", "ib", ids.alias("sources"))
 
 
 def lookup_shifts(
@@ -142,8 +159,7 @@ def lookup_shifts(
     return staged.withColumns(_shift_columns()).drop(*[f"{_P}{k}" for k in _HELPERS])
 
 
-_HELPERS = ("raw", "la", "lo", "d", "iy", "ix", "m1", "m2", "el", "sp", "src", "cov", *SHIFT_COLUMNS,
-            *(f"v_{n}" for n in SHIFT_COLUMNS))
+_HELPERS = ("raw", "la", "lo", "d", "iy", "ix", "m1", "m2", "el", "sp", "src", *SHIFT_COLUMNS)
 
 
 def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
@@ -171,32 +187,34 @@ def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
         f"{_P}m1": bracket["month1"],
         f"{_P}m2": bracket["month2"],
         f"{_P}el": bracket["elapsed_days"],
-        f"{_P}sp": bracket["span_days"],
+        f"{_P}sp": F.when(bracket["span_days"] == 0, F.lit(1)).otherwise(bracket["span_days"]),
     })
-    rows = model._rows_side().select(F.col("iy").alias(f"{_P}iy"), F.col("sources").alias(f"{_P}row"))
+    rows = model._rows_side().select(
+        F.col("iy").alias(f"{_P}iy"), F.col("ib").alias(f"{_P}ib"), F.col("sources").alias(f"{_P}row")
+    )
     sources = model._sources_side().select(
         F.col("source_id").alias(f"{_P}src"), *[F.col(f"{n}_by_month").alias(f"{_P}{n}") for n in SHIFT_COLUMNS]
     )
-    with_row = staged.join(rows, f"{_P}iy", "left")
-    with_src = with_row.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), F.col(f"{_P}ix") + 1)).drop(f"{_P}row")
+    staged = staged.withColumn(f"{_P}ib", F.call_function("div", F.col(f"{_P}ix"), F.lit(BLOCK)).cast("int"))
+    with_row = staged.join(rows, [f"{_P}iy", f"{_P}ib"], "left")
+    pos = F.pmod(F.col(f"{_P}ix"), F.lit(BLOCK)) + 1
+    with_src = with_row.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), pos)).drop(f"{_P}row", f"{_P}ib")
     joined = with_src.join(sources, f"{_P}src", "left")
-    covered = F.when(F.col(f"{_P}iy").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.col(f"{_P}src").isNotNull()
-    )
     m1, m2, el, sp = (F.col(f"{_P}{k}") for k in ("m1", "m2", "el", "sp"))
-    blended = {}
-    for n in SHIFT_COLUMNS:
-        arr = F.col(f"{_P}{n}")
-        blended[f"{_P}v_{n}"] = blend(F.element_at(arr, m1), F.element_at(arr, m2), el, sp)
-    joined = joined.withColumns({f"{_P}cov": covered, **blended})
-    cov = F.col(f"{_P}cov")
+    # Uncovered cells join the zero row, missing positions join nothing (NULL shifts).
+    # On a 15th elapsed is 0 and the span is taken as 1, giving the month's own value.
     return joined.withColumns({
-        f"{_P}{n}": F.when(cov, F.col(f"{_P}v_{n}")).when(~cov, F.lit(0.0)) for n in SHIFT_COLUMNS
+        f"{_P}{n}": F.element_at(F.col(f"{_P}{n}"), m1)
+        + (F.element_at(F.col(f"{_P}{n}"), m2) - F.element_at(F.col(f"{_P}{n}"), m1)) * el / sp
+        for n in SHIFT_COLUMNS
     })
 
 
 def _shift_columns() -> dict[str, Column]:
-    out = {"iy": F.col(f"{_P}iy"), "ix": F.col(f"{_P}ix"), "covered": F.col(f"{_P}cov")}
+    covered = F.when(F.col(f"{_P}iy").isNull(), F.lit(None).cast("boolean")).otherwise(
+        F.col(f"{_P}src") != F.lit(UNCOVERED)
+    )
+    out = {"iy": F.col(f"{_P}iy"), "ix": F.col(f"{_P}ix"), "covered": covered}
     for n in SHIFT_COLUMNS:
         out[n] = F.col(f"{_P}{n}")
     return out
@@ -237,13 +255,12 @@ def correct(
     """
     raw = F.col(raw_time) if isinstance(raw_time, str) else raw_time
     staged = _stage_lookup(df.withColumn(f"{_P}raw", raw), model, f"{_P}raw", lut_date, lat, lon)
-    shifts = _shift_columns()
     staged = staged.withColumns({
-        lat: F.col(f"{_P}la") + shifts["dlat"],
-        lon: F.col(f"{_P}lo") + shifts["dlon"],
-        "time_ns": F.col(f"{_P}raw") - travel_time_ns(shifts["dtime_ms"]),
+        lat: F.col(f"{_P}la") + F.col(f"{_P}dlat"),
+        lon: F.col(f"{_P}lo") + F.col(f"{_P}dlon"),
+        "time_ns": F.col(f"{_P}raw") - travel_time_ns(F.col(f"{_P}dtime_ms")),
     })
     out = {"time": ns_to_timestamp("time_ns")}
     if keep_shifts:
-        out.update(shifts)
+        out.update(_shift_columns())
     return staged.withColumns(out).drop(*[f"{_P}{k}" for k in _HELPERS])

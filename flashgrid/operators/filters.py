@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flashgrid.functions import finite
+from flashgrid.functions import finite, holds
 from flashgrid.operators.products import SECTORS
 
 
 def filter_period(df: DataFrame, start_ns: int, end_ns: int, time_col: str = "time_ns") -> DataFrame:
-    """Keep ``start <= time < end`` (half-open); a NULL time fails."""
+    """Keep ``start <= time < end`` (half-open); a NULL time fails.
+
+    The test is wrapped in ``holds`` (same rows) so the optimizer does not derive
+    not-NULL predicates for every column the time depends on and copy them,
+    expanded, into the scan.
+    """
     t = F.col(time_col)
-    return df.where((t >= F.lit(start_ns)) & (t < F.lit(end_ns)))
+    return df.where(holds((t >= F.lit(start_ns)) & (t < F.lit(end_ns))))
 
 
 def filter_latlon_box(
@@ -24,7 +29,7 @@ def filter_latlon_box(
     """
     north, south, west, east = box
     la, lo = finite(lat), finite(lon)
-    return df.where(la.between(south, north) & lo.between(west, east))
+    return df.where(holds(la.between(south, north) & lo.between(west, east)))
 
 
 def filter_detector_box(
@@ -35,7 +40,7 @@ def filter_detector_box(
 ) -> DataFrame:
     """Keep events whose central detector pixel lies in ``[row_min, row_max, col_min, col_max]``."""
     r0, r1, c0, c1 = box
-    return df.where(F.col(row).between(r0, r1) & F.col(col).between(c0, c1))
+    return df.where(holds(F.col(row).between(r0, r1) & F.col(col).between(c0, c1)))
 
 
 def filter_sectors(df: DataFrame, sectors: tuple[str, ...] = SECTORS, col: str = "sector") -> DataFrame:

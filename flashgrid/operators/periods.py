@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, NS_PER_SECOND, idiv, parse_stamp, timestamp_to_ns
+from flashgrid.functions import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, NS_PER_SECOND, holds, idiv, parse_stamp, timestamp_to_ns
 
 TOKEN = r"^([0-9]{8}|[0-9]{10}|[0-9]{12}|[0-9]{14})$"
 _STEP_US = {8: NS_PER_DAY // 1000, 10: NS_PER_HOUR // 1000, 12: NS_PER_MINUTE // 1000, 14: NS_PER_SECOND // 1000}
@@ -81,6 +81,6 @@ def slice_by_periods(
     )
     rows = df.withColumn("_bucket", idiv(F.col(time_col), bucket_ns))
     joined = rows.join(F.broadcast(p), "_bucket", "inner").where(
-        (F.col(time_col) >= F.col("_ps")) & (F.col(time_col) < F.col("_pe"))
+        holds((F.col(time_col) >= F.col("_ps")) & (F.col(time_col) < F.col("_pe")))
     )
     return joined.drop("_bucket", "_ps", "_pe")

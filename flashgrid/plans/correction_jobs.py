@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, floor_ns, hour_of_ns, idiv, ns_to_timestamp
+from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, floor_ns, holds, hour_of_ns, idiv, ns_to_timestamp
 from flashgrid.operators.aggregate import Bins, grid_totals, great_circle_km, observation_summary
 from flashgrid.operators.correction import lookup_shifts
 from flashgrid.operators.filters import filter_detector_box, filter_latlon_box
@@ -120,7 +120,7 @@ def diurnal_cycle_by_cell(spark: SparkSession, root: str) -> DataFrame:
 
 def top_flash_cells(spark: SparkSession, root: str, k: int = 20, size: float = 0.25) -> DataFrame:
     """The ``k`` 0.25-degree cells with most corrected flashes: ``rank, south, west, total``."""
-    df = corrected_rows(spark, root).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    df = corrected_rows(spark, root).where(holds(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     cells = df.groupBy(
         F.floor(F.col("latitude") / size).alias("cy"), F.floor(F.col("longitude") / size).alias("cx")
     ).agg(F.count(F.lit(1)).alias("total"))
@@ -220,10 +220,10 @@ def corrected_product_all(df: DataFrame, model) -> DataFrame:
 
 def parallax_displacement_stats(spark: SparkSession, root: str, radius_km: float = 6371.0) -> DataFrame:
     """Great-circle displacement by parallax correction per 10-degree band of raw latitude."""
-    df = _corrected_all(spark, root).where(
+    df = _corrected_all(spark, root).where(holds(
         F.col("raw_latitude").isNotNull() & F.col("raw_longitude").isNotNull()
         & F.col("dlat").isNotNull() & F.col("dlon").isNotNull()
-    )
+    ))
     d = great_circle_km(F.col("raw_latitude"), F.col("raw_longitude"), F.col("latitude"), F.col("longitude"), radius_km)
     df = df.select((F.floor(F.col("raw_latitude") / 10) * 10).cast("int").alias("band"), d.alias("km"))
     return df.groupBy("band").agg(
@@ -233,10 +233,10 @@ def parallax_displacement_stats(spark: SparkSession, root: str, radius_km: float
 
 def raw_vs_corrected_cell_migration(spark: SparkSession, root: str) -> DataFrame:
     """Per raw 1-degree cell, rows and how many the correction moves into another cell."""
-    df = _corrected_all(spark, root).where(
+    df = _corrected_all(spark, root).where(holds(
         F.col("raw_latitude").isNotNull() & F.col("raw_longitude").isNotNull()
         & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
+    ))
     rc = (F.floor("raw_latitude"), F.floor("raw_longitude"))
     cc = (F.floor("latitude"), F.floor("longitude"))
     moved = ((rc[0] != cc[0]) | (rc[1] != cc[1])).cast("long")
@@ -247,16 +247,16 @@ def raw_vs_corrected_cell_migration(spark: SparkSession, root: str) -> DataFrame
 
 def day_boundary_shifted_rows(spark: SparkSession, root: str) -> DataFrame:
     """Flashes the travel-time correction moves into the previous UTC day."""
-    df = _corrected_all(spark, root).where(F.col("time_ns").isNotNull())
+    df = _corrected_all(spark, root)
     df = df.withColumns({"raw_day": date_of_ns("raw_time_ns"), "day": date_of_ns("time_ns")})
-    return df.where(F.col("day") < F.col("raw_day")).select(
+    return df.where(holds(F.col("day") < F.col("raw_day"))).select(
         "flash_id", "granule_name", F.col("raw_time_ns"), "time_ns", "raw_day", "day"
     )
 
 
 def travel_time_stats_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """Light travel time removed from events in flashes, per camera (covered cells only)."""
-    df = _looked_up(spark, root, "l2lef").where(F.col("covered") & F.col("dtime_ms").isNotNull())
+    df = _looked_up(spark, root, "l2lef").where(holds(F.col("covered") & F.col("dtime_ms").isNotNull()))
     return df.groupBy("sector").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("dtime_ms").alias("min_ms"),
         F.avg("dtime_ms").alias("mean_ms"), F.max("dtime_ms").alias("max_ms"),
@@ -272,7 +272,7 @@ def lightning_jump_cells(
     row per cycle of the span for each cell, however hot the cell is.
     """
     cycle_ns = 10 * NS_PER_MINUTE
-    df = corrected_rows(spark, root).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    df = corrected_rows(spark, root).where(holds(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     counts = df.groupBy(
         F.floor("latitude").cast("int").alias("lat_cell"),
         F.floor("longitude").cast("int").alias("lon_cell"),
@@ -334,7 +334,7 @@ def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | No
         (F.col("_raw") >= F.col("_ps") + F.lit(lo_ns)) & (F.col("_raw") < F.col("_pe") + F.lit(hi_ns))
     )
     out = correct(j, model, F.col("_raw"), lut_date=date_of_ns(F.col("_ps")))
-    out = out.where((F.col("time_ns") >= F.col("_ps")) & (F.col("time_ns") < F.col("_pe")))
+    out = out.where(holds((F.col("time_ns") >= F.col("_ps")) & (F.col("time_ns") < F.col("_pe"))))
     cols = ["request_id", *PRODUCTS["l2lfl"].columns]
     target = out_root or job_folder(spark, "requests")
     out.select("request_period", *cols).write.mode("overwrite").partitionBy("request_period").parquet(target)

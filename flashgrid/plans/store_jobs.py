@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashgrid.functions import timestamp_to_ns
+from flashgrid.functions import holds, timestamp_to_ns
 from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, utc
 from flashgrid.session import checkpoint_root
 from flashgrid.sources import tables as T
@@ -60,7 +60,7 @@ def merge_granules(
     start, end = span if span else (None, None)
     new = corrected_product(spark, root, product, model, start, end).join(F.broadcast(names), "granule_name", "left_semi")
     if span is None:
-        new = new.where(F.col("time_ns").isNotNull())
+        new = new.where(holds(F.col("time_ns").isNotNull()))
     cols = ["product", "period", *PRODUCTS[product].columns]
     new = new.select(*cols)
     stored = read_corrected(spark, store_root, [product]).select(*cols)
