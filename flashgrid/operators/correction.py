@@ -32,7 +32,6 @@ from flashgrid.operators.lut import (
     blend,
     lut_shifts,
     month_bracket_columns,
-    shared_geometry,
     source_month_arrays,
     travel_time_bounds_ms,
 )
@@ -42,7 +41,6 @@ from flashgrid.operators.regrid import (
     EARTH_RADIUS_M,
     GridSpec,
     nearest_source_map,
-    regular_grid,
 )
 
 _P = "_fg_"  # prefix of helper columns, dropped before returning
@@ -89,33 +87,37 @@ def build_correction_model(
 
     Raises ``ValueError`` when the months do not share one set of source positions,
     since per-row blending after regridding would then be wrong.  With
-    ``materialize`` the two tables are checkpointed into the session's checkpoint
+    ``materialize`` the tables are checkpointed into the session's checkpoint
     folder, so several products reuse them without recomputation.
     """
-    if not shared_geometry(lut):
-        raise ValueError("monthly look-up tables do not share source positions; regrid each month separately")
-    shifts = lut_shifts(lut)
-    sources = source_month_arrays(shifts)
-    cells = nearest_source_map(
-        sources.select("source_id", "lat", "lon"), spec, radius_m, earth_radius_m,
-        broadcast_limit_bytes=broadcast_limit_bytes,
-    ).select("iy", "ix", "source_id")
+    spark = lut.sparkSession
     if materialize:
         from flashgrid.session import checkpoint_root
 
-        checkpoint_root(lut.sparkSession)
+        checkpoint_root(spark)
+    # One aggregation over the LUT gives the per-source arrays and the geometry check.
+    sources = source_month_arrays(lut_shifts(lut), with_checks=True)
+    if materialize:
         sources = sources.checkpoint(eager=True)
-        cells = cells.checkpoint(eager=True)
+    check = sources.agg(F.min(F.col("same_geometry").cast("int")).alias("ok"), F.count(F.lit(1)).alias("n")).first()
+    if not check["n"] or check["ok"] != 1:
+        raise ValueError("monthly look-up tables do not share source positions; regrid each month separately")
+    sources = sources.drop("same_geometry")
+    nearest = nearest_source_map(
+        sources.select("source_id", "lat", "lon"), spec, radius_m, earth_radius_m,
+        include_uncovered=True, broadcast_limit_bytes=broadcast_limit_bytes,
+    )
+    rows = dense_rows(nearest, spec)
     zero = F.array_repeat(F.lit(0.0), 12)
-    sentinel = lut.sparkSession.range(1).select(
+    sentinel = spark.range(1).select(
         F.lit(UNCOVERED).cast("long").alias("source_id"), F.lit(None).cast("double").alias("lat"),
         F.lit(None).cast("double").alias("lon"), *[zero.alias(f"{n}_by_month") for n in SHIFT_COLUMNS],
     )
     sources = sources.unionByName(sentinel)
-    rows = dense_rows(cells, spec)
     if materialize:
         sources = sources.checkpoint(eager=True)
         rows = rows.checkpoint(eager=True)
+    cells = cells_from_rows(rows)
     n_sources = sources.count()
     bounds = travel_time_bounds_ms(lut)
     return CorrectionModel(cells, rows, sources, spec, n_sources, year_wrap, broadcast_limit_bytes, bounds)
@@ -124,23 +126,31 @@ def build_correction_model(
 BLOCK = 64  # grid cells per dense block row
 
 
-def dense_rows(cells: DataFrame, spec: GridSpec, block: int = BLOCK) -> DataFrame:
+def dense_rows(nearest: DataFrame, spec: GridSpec, block: int = BLOCK) -> DataFrame:
     """The cell map in dense blocks: ``iy, ib, sources`` with the source ids of cells
     ``ib * block .. ib * block + block - 1`` of grid row ``iy`` (``UNCOVERED`` if no
     LUT point lies within the radius).
 
-    Every cell of the grid joins its (possibly missing) source, so each group holds at
-    most ``block`` entries; sorting them by ``ix`` puts cell ``ix`` at position
-    ``ix % block``.  A lookup joins one small block per observation.
+    ``nearest`` holds every cell of the grid (``source_id`` NULL when uncovered), so
+    each group holds at most ``block`` entries; sorting them by ``ix`` puts cell
+    ``ix`` at position ``ix % block``.  A lookup joins one small block per observation.
     """
-    grid = regular_grid(cells.sparkSession, spec).select("iy", "ix")
-    full = grid.join(cells.select("iy", "ix", "source_id"), ["iy", "ix"], "left")
     ib = F.call_function("div", F.col("ix"), F.lit(block)).cast("int")
-    by_block = full.groupBy("iy", ib.alias("ib")).agg(F.array_sort(F.collect_list(F.struct("ix", "source_id"))).alias("e"))
+    by_block = nearest.groupBy("iy", ib.alias("ib")).agg(
+        F.array_sort(F.collect_list(F.struct("ix", "source_id"))).alias("e")
+    )
     ids = F.transform("e", lambda x: F.coalesce(x["source_id"], F.lit(UNCOVERED).cast("long")))
     return by_block.select("iy", "ib", ids.alias("sources"))
 
 
+def cells_from_rows(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The covered cells in long form, ``iy, ix, source_id``, unpacked from the dense blocks."""
+    cells = rows.select("iy", "ib", F.posexplode("sources").alias("pos", "source_id"))
+    return cells.where(F.col("source_id") != F.lit(UNCOVERED)).select(
+        "iy", (F.col("ib") * block + F.col("pos")).cast("int").alias("ix"), "source_id"
+    )
+
+
 def lookup_shifts(
     df: DataFrame,
     model: CorrectionModel,

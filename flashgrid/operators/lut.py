@@ -85,14 +85,23 @@ def lut_shifts(lut: DataFrame) -> DataFrame:
     )
 
 
-def source_month_arrays(shifts: DataFrame) -> DataFrame:
+def source_month_arrays(shifts: DataFrame, with_checks: bool = False) -> DataFrame:
     """One row per source: position and 12-element arrays of each shift by month.
 
     Copies of a (month, source) row agree, so any of them gives the value.  A month
     without the source gives a NULL element.  The result has one row per source
     point: its size is that of one monthly LUT, whatever the observation volume.
+    ``with_checks`` adds ``same_geometry``: the source sits at one finite position
+    in all twelve months, once per month.
     """
     aggs = [F.min("lat").alias("lat"), F.min("lon").alias("lon")]
+    if with_checks:
+        same = (
+            (F.count(F.lit(1)) == 12) & (F.countDistinct("month") == 12)
+            & (F.count("lat") == 12) & (F.count("lon") == 12)
+            & (F.min("lat") == F.max("lat")) & (F.min("lon") == F.max("lon"))
+        )
+        aggs.append(same.alias("same_geometry"))
     for name in SHIFT_COLUMNS:
         aggs.append(
             F.array(*[F.max(F.when(F.col("month") == m, F.col(name))) for m in MONTHS]).alias(f"{name}_by_month")
