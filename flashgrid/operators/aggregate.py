@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashgrid.functions import finite, hour_of_ns
+from flashgrid.functions import hour_of_ns
 
 
 @dataclass(frozen=True)

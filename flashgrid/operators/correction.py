@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from flashgrid.functions import NS_PER_MS, date_of_ns, finite, ns_to_timestamp
 from flashgrid.operators.lut import (
     SHIFT_COLUMNS,
-    blend,
     lut_shifts,
     month_bracket_columns,
     source_month_arrays,

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_US, finite, timestamp_to_ns
+from flashgrid.functions import parse_stamp, timestamp_to_ns
 from flashgrid.sources.catalog import stamps
-from flashgrid.functions import parse_stamp
 
 
 def duplicate_granules(df: DataFrame, table: str, granule_col: str = "granule_name") -> DataFrame:
@@ -59,11 +58,3 @@ def declared_vs_found(
     )
     out = declared.join(found, parent_key, "left").withColumn("found", F.coalesce(F.col("found"), F.lit(0)).cast("long"))
     return out.where(~F.col("declared").eqNullSafe(F.col("found"))).select(parent_key, "declared", "found")
-
-
-def finite_min_max(col: str) -> list[Column]:
-    v = finite(col)
-    return [F.min(v), F.max(v)]
-
-
-__all__ = ["declared_vs_found", "duplicate_granules", "granule_start_ns", "late_rows", "NS_PER_US"]

@@ -17,7 +17,6 @@ special case.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -218,8 +217,3 @@ def regrid_average(
         F.coalesce(F.col("n_points"), F.lit(0)).cast("long").alias("n_points"),
         *value_cols,
     )
-
-
-def chord_for_arc(arc_m: float, earth_radius_m: float = EARTH_RADIUS_M) -> float:
-    """Chord length for a great-circle arc, for callers that want arc-distance radii."""
-    return 2 * earth_radius_m * math.sin(arc_m / (2 * earth_radius_m))

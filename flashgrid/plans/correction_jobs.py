@@ -7,14 +7,13 @@ unless a caller passes another one.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, floor_ns, holds, hour_of_ns, idiv, ns_to_timestamp
-from flashgrid.operators.aggregate import Bins, grid_totals, great_circle_km, observation_summary
+from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, holds, hour_of_ns, idiv, ns_to_timestamp, timestamp_to_ns
+from flashgrid.operators.aggregate import Bins, grid_totals, great_circle_km, observation_summary, with_hour
 from flashgrid.operators.correction import lookup_shifts
 from flashgrid.operators.filters import filter_detector_box, filter_latlon_box
 from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_rows, utc
@@ -136,9 +135,7 @@ def top_flash_cells(spark: SparkSession, root: str, k: int = 20, size: float = 0
 
 def hourly_location_map(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected flash with its UTC hour, the data behind an hour-coloured map."""
-    return corrected_rows(spark, root).select(
-        "flash_id", "time_ns", "latitude", "longitude", hour_of_ns("time_ns").alias("hour")
-    )
+    return with_hour(corrected_rows(spark, root)).select("flash_id", "time_ns", "latitude", "longitude", "hour")
 
 
 def observation_summary_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -209,15 +206,12 @@ def _corrected_all(spark: SparkSession, root: str, product: str = "l2lfl") -> Da
     df = df.withColumns({
         "raw_latitude": finite("latitude"), "raw_longitude": finite("longitude"), "raw_time_ns": raw,
     })
-    return corrected_product_all(df, model)
-
-
-def corrected_product_all(df: DataFrame, model) -> DataFrame:
     from flashgrid.operators.correction import correct
 
     return correct(df, model, F.col("raw_time_ns"), keep_shifts=True)
 
 
+
 def parallax_displacement_stats(spark: SparkSession, root: str, radius_km: float = 6371.0) -> DataFrame:
     """Great-circle displacement by parallax correction per 10-degree band of raw latitude."""
     df = _corrected_all(spark, root).where(holds(
@@ -287,9 +281,6 @@ def lightning_jump_cells(
     )
 
 
-def cycle_start(c: str = "time_ns") -> F.Column:
-    return ns_to_timestamp(floor_ns(c, 10 * NS_PER_MINUTE))
-
 
 def _valid_requests(spark: SparkSession, root: str) -> DataFrame:
     from flashgrid.operators.periods import parse_periods
@@ -322,7 +313,7 @@ def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | No
     lo_ns, hi_ns = int(lo_ms * NS_PER_MS) - 1, int(hi_ms * NS_PER_MS) + 1
     req = _valid_requests(spark, root).where("valid").select(
         "request_id", F.col("period").alias("request_period"),
-        timestamp_to_ns_col("start").alias("_ps"), timestamp_to_ns_col("end").alias("_pe"),
+        timestamp_to_ns("start").alias("_ps"), timestamp_to_ns("end").alias("_pe"),
     ).where(F.col("_pe") > F.col("_ps"))
     req = req.withColumn(
         "_day", F.explode(F.sequence(idiv(F.col("_ps") + F.lit(lo_ns), NS_PER_DAY), idiv(F.col("_pe") + F.lit(hi_ns), NS_PER_DAY)))
@@ -339,9 +330,3 @@ def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | No
     target = out_root or job_folder(spark, "requests")
     out.select("request_period", *cols).write.mode("overwrite").partitionBy("request_period").parquet(target)
     return spark.read.parquet(target).select(*cols)
-
-
-def timestamp_to_ns_col(c: str):
-    from flashgrid.functions import timestamp_to_ns
-
-    return timestamp_to_ns(c)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_MS, finite, period_key, timestamp_to_ns
+from flashgrid.functions import NS_PER_MS, period_key
 from flashgrid.operators.correction import CorrectionModel, build_correction_model, correct
 from flashgrid.operators.filters import filter_period, filter_sectors
 from flashgrid.operators.products import (
@@ -196,18 +196,8 @@ def clear_model_cache() -> None:
     _MODELS.clear()
 
 
-def finite_position(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Replace NaN coordinates by NULL."""
-    return df.withColumns({lat: finite(lat), lon: finite(lon)})
 
 
-def ns_bounds(start: dt.datetime, end: dt.datetime) -> tuple[int, int]:
-    return to_ns(start), to_ns(end)
-
-
-def timestamp_ns(c: str) -> Column:
-    return timestamp_to_ns(c)
-
 
 def load_corrected(
     spark: SparkSession,

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from flashgrid.operators.regrid import GridSpec, regrid_nearest
