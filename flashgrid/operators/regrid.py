@@ -17,6 +17,7 @@ special case.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,6 +99,58 @@ def _xyz(lat: Column, lon: Column, radius: float) -> tuple[Column, Column, Colum
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
+def _cube_search(
+    src: DataFrame, cells: DataFrame, radius_m: float, earth_radius_m: float, n_points: int,
+    broadcast_limit_bytes: int,
+) -> DataFrame:
+    """Nearest point within ``radius_m`` for each cell of ``cells`` (``iy, ix``); covered cells only."""
+    edge = float(radius_m)
+    located = src.withColumns({
+        "bx": F.floor(F.col("sx") / edge), "by": F.floor(F.col("sy") / edge), "bz": F.floor(F.col("sz") / edge),
+    })
+    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _OFFSETS])
+    replicated = located.select(
+        "source_id", "sx", "sy", "sz", "bx", "by", "bz", F.explode(offsets).alias("o")
+    ).select(
+        "source_id", "sx", "sy", "sz",
+        (F.col("bx") + F.col("o.a")).alias("kx"),
+        (F.col("by") + F.col("o.b")).alias("ky"),
+        (F.col("bz") + F.col("o.c")).alias("kz"),
+    )
+    # 27 copies of (id, 3 doubles, 3 longs) per point; the LUT is a bounded input.
+    if n_points * len(_OFFSETS) * 64 <= broadcast_limit_bytes:
+        replicated = F.broadcast(replicated)
+    probes = cells.withColumns({
+        "kx": F.floor(F.col("cx") / edge), "ky": F.floor(F.col("cy") / edge), "kz": F.floor(F.col("cz") / edge),
+    })
+    cand = probes.join(replicated, ["kx", "ky", "kz"], "inner")
+    d2 = (F.col("cx") - F.col("sx")) ** 2 + (F.col("cy") - F.col("sy")) ** 2 + (F.col("cz") - F.col("sz")) ** 2
+    cand = cand.select("iy", "ix", F.struct(d2.alias("d2"), F.col("source_id")).alias("best")).where(
+        F.col("best.d2") <= F.lit(radius_m * radius_m)
+    )
+    best = cand.groupBy("iy", "ix").agg(F.min("best").alias("best"))
+    return best.select("iy", "ix", F.col("best.source_id").alias("source_id"), F.col("best.d2").alias("d2"))
+
+
+# Area of the Earth a geostationary imager sees, as a share of the whole sphere.
+_DISK_SHARE = 0.42
+
+
+def search_radii(n_points: int, radius_m: float, earth_radius_m: float = EARTH_RADIUS_M) -> tuple[float, ...]:
+    """Radii for the exact nearest search: a first pass sized to the point spacing, then ``radius_m``.
+
+    With sparse points (spacing above the radius) one pass at ``radius_m`` is best;
+    with dense points most cells find a point within a couple of spacings, and only
+    the rest are searched again at the full radius, which keeps candidates per cell
+    small.
+    """
+    if n_points <= 0:
+        return (radius_m,)
+    spacing = math.sqrt(4 * math.pi * earth_radius_m ** 2 * _DISK_SHARE / n_points)
+    first = 2.0 * spacing
+    return (first, radius_m) if first < radius_m / 2 else (radius_m,)
+
+
 def nearest_source_map(
     points: DataFrame,
     spec: GridSpec = GridSpec(),
@@ -105,65 +158,42 @@ def nearest_source_map(
     earth_radius_m: float = EARTH_RADIUS_M,
     include_uncovered: bool = False,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    radii: tuple[float, ...] | None = None,
 ) -> DataFrame:
     """For each grid cell, the nearest point of ``points`` within ``radius_m`` of its centre.
 
     ``points`` needs ``source_id, lat, lon``.  Returns ``iy, ix, source_id, d2`` with
     ``d2`` the squared chord distance in metres; only covered cells unless
-    ``include_uncovered`` (then ``source_id`` is NULL for the others).
+    ``include_uncovered`` (then ``source_id`` is NULL for the others).  The search
+    runs with increasing ``radii`` (default from :func:`search_radii`); a cell
+    matched within a smaller radius keeps that match, which is its nearest point
+    overall, and only unmatched cells go on to the next radius, so the result is
+    exact whatever the radii.
     """
     spark = points.sparkSession
-    edge = float(radius_m)
     px, py, pz = _xyz(F.col("lat"), F.col("lon"), earth_radius_m)
     src = (
         points.select("source_id", finite("lat").alias("lat"), finite("lon").alias("lon"))
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .select("source_id", px.alias("sx"), py.alias("sy"), pz.alias("sz"))
-        .withColumns({
-            "bx": F.floor(F.col("sx") / edge),
-            "by": F.floor(F.col("sy") / edge),
-            "bz": F.floor(F.col("sz") / edge),
-        })
-    )
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _OFFSETS])
-    replicated = src.select(
-        "source_id", "sx", "sy", "sz", "bx", "by", "bz", F.explode(offsets).alias("o")
-    ).select(
-        "source_id", "sx", "sy", "sz",
-        (F.col("bx") + F.col("o.a")).alias("kx"),
-        (F.col("by") + F.col("o.b")).alias("ky"),
-        (F.col("bz") + F.col("o.c")).alias("kz"),
     )
     n_points = points.count()
-    # 27 copies of (id, 3 doubles, 3 longs) per point; the LUT is a bounded input.
-    if n_points * len(_OFFSETS) * 64 <= broadcast_limit_bytes:
-        replicated = F.broadcast(replicated)
-
+    radii = tuple(r for r in (radii or search_radii(n_points, radius_m)) if r < radius_m) + (radius_m,)
     cx, cy, cz = _xyz(spec.centre_lat(F.col("iy")), spec.centre_lon(F.col("ix")), earth_radius_m)
-    cells = (
-        regular_grid(spark, spec)
-        .select("iy", "ix", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-        .withColumns({
-            "kx": F.floor(F.col("cx") / edge),
-            "ky": F.floor(F.col("cy") / edge),
-            "kz": F.floor(F.col("cz") / edge),
-        })
-    )
-    cand = cells.join(replicated, ["kx", "ky", "kz"], "left" if include_uncovered else "inner")
-    d2 = (
-        (F.col("cx") - F.col("sx")) ** 2 + (F.col("cy") - F.col("sy")) ** 2 + (F.col("cz") - F.col("sz")) ** 2
-    )
-    cand = cand.select("iy", "ix", "source_id", d2.alias("d2"))
-    within = F.col("d2") <= F.lit(radius_m * radius_m)
+    cells = regular_grid(spark, spec).select("iy", "ix", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
+    found = None
+    remaining = cells
+    for r in radii:
+        hit = _cube_search(src, remaining, r, earth_radius_m, n_points, broadcast_limit_bytes)
+        found = hit if found is None else found.unionByName(hit)
+        if r != radii[-1]:
+            remaining = remaining.join(hit.select("iy", "ix"), ["iy", "ix"], "left_anti")
     if include_uncovered:
-        cand = cand.select(
-            "iy", "ix",
-            F.when(within, F.struct("d2", "source_id")).alias("best"),
+        missing = cells.select("iy", "ix").join(found.select("iy", "ix"), ["iy", "ix"], "left_anti").select(
+            "iy", "ix", F.lit(None).cast("long").alias("source_id"), F.lit(None).cast("double").alias("d2")
         )
-    else:
-        cand = cand.where(within).select("iy", "ix", F.struct("d2", "source_id").alias("best"))
-    best = cand.groupBy("iy", "ix").agg(F.min("best").alias("best"))
-    return best.select("iy", "ix", F.col("best.source_id").alias("source_id"), F.col("best.d2").alias("d2"))
+        found = found.unionByName(missing)
+    return found
 
 
 def regrid_nearest(

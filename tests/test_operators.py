@@ -237,3 +237,22 @@ def test_hot_pixels_equal_pandas(spark):
 
 def test_lut_points_table_is_shared_geometry(spark):
     assert shared_geometry(read_table(spark, data_dir("sf0.001"), "lut_points"))
+
+
+def test_multi_pass_nearest_search_is_exact(spark):
+    pts = _points(spark)
+    spec = GridSpec(res=0.25, ny=40, nx=40, north=50.0, west=0.0)
+    one = {(r.iy, r.ix): r.source_id for r in nearest_source_map(pts, spec, 50_000.0, radii=(50_000.0,)).collect()}
+    many = {(r.iy, r.ix): r.source_id
+            for r in nearest_source_map(pts, spec, 50_000.0, radii=(8_000.0, 20_000.0)).collect()}
+    assert one == many
+    full = nearest_source_map(pts, spec, 50_000.0, include_uncovered=True, radii=(10_000.0,)).collect()
+    assert len(full) == 1600 and sum(r.source_id is not None for r in full) == len(one)
+
+
+def test_search_radii_follow_point_density():
+    from flashgrid.operators.regrid import search_radii
+
+    assert search_radii(16_500, 50_000.0) == (50_000.0,)
+    dense = search_radii(5_000_000, 50_000.0)
+    assert len(dense) == 2 and dense[0] < 20_000.0 and dense[1] == 50_000.0
