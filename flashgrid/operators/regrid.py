@@ -101,9 +101,12 @@ _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1
 
 def _cube_search(
     src: DataFrame, cells: DataFrame, radius_m: float, earth_radius_m: float, n_points: int,
-    broadcast_limit_bytes: int,
+    broadcast_limit_bytes: int, keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Nearest point within ``radius_m`` for each cell of ``cells`` (``iy, ix``); covered cells only."""
+    """Nearest point within ``radius_m`` for each cell of ``cells`` (``iy, ix``).
+
+    Covered cells only, unless ``keep_unmatched`` (then the others have NULLs).
+    """
     edge = float(radius_m)
     located = src.withColumns({
         "bx": F.floor(F.col("sx") / edge), "by": F.floor(F.col("sy") / edge), "bz": F.floor(F.col("sz") / edge),
@@ -123,11 +126,14 @@ def _cube_search(
     probes = cells.withColumns({
         "kx": F.floor(F.col("cx") / edge), "ky": F.floor(F.col("cy") / edge), "kz": F.floor(F.col("cz") / edge),
     })
-    cand = probes.join(replicated, ["kx", "ky", "kz"], "inner")
+    cand = probes.join(replicated, ["kx", "ky", "kz"], "left" if keep_unmatched else "inner")
     d2 = (F.col("cx") - F.col("sx")) ** 2 + (F.col("cy") - F.col("sy")) ** 2 + (F.col("cz") - F.col("sz")) ** 2
-    cand = cand.select("iy", "ix", F.struct(d2.alias("d2"), F.col("source_id")).alias("best")).where(
-        F.col("best.d2") <= F.lit(radius_m * radius_m)
-    )
+    within = d2 <= F.lit(radius_m * radius_m)
+    if keep_unmatched:
+        # Cells without a candidate in range keep one row whose struct is NULL.
+        cand = cand.select("iy", "ix", F.when(within, F.struct(d2.alias("d2"), F.col("source_id"))).alias("best"))
+    else:
+        cand = cand.where(within).select("iy", "ix", F.struct(d2.alias("d2"), F.col("source_id")).alias("best"))
     best = cand.groupBy("iy", "ix").agg(F.min("best").alias("best"))
     return best.select("iy", "ix", F.col("best.source_id").alias("source_id"), F.col("best.d2").alias("d2"))
 
@@ -184,15 +190,12 @@ def nearest_source_map(
     found = None
     remaining = cells
     for r in radii:
-        hit = _cube_search(src, remaining, r, earth_radius_m, n_points, broadcast_limit_bytes)
+        last = r == radii[-1]
+        hit = _cube_search(src, remaining, r, earth_radius_m, n_points, broadcast_limit_bytes,
+                           keep_unmatched=last and include_uncovered)
         found = hit if found is None else found.unionByName(hit)
-        if r != radii[-1]:
+        if not last:
             remaining = remaining.join(hit.select("iy", "ix"), ["iy", "ix"], "left_anti")
-    if include_uncovered:
-        missing = cells.select("iy", "ix").join(found.select("iy", "ix"), ["iy", "ix"], "left_anti").select(
-            "iy", "ix", F.lit(None).cast("long").alias("source_id"), F.lit(None).cast("double").alias("d2")
-        )
-        found = found.unionByName(missing)
     return found
 
 
