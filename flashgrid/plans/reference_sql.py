@@ -398,9 +398,99 @@ SELECT sector, CAST((time_ns % 86400000000000) // 3600000000000 AS INTEGER) AS h
 FROM evt GROUP BY 1, 2
 """
 
+_EVENT_OBS = f"""
+  SELECT * EXCLUDE (epoch_time, time_offset), epoch_time + time_offset AS raw,
+    {_f('latitude')} AS la, {_f('longitude')} AS lo FROM flash_events
+  WHERE granule_name IN (
+    SELECT file_name FROM li_files
+    WHERE store = 'local' AND file_name LIKE '%BODY%' AND file_name LIKE '%LI-2-LEF-%')"""
+
+_GROUP_OBS = f"""
+  SELECT *, group_time AS raw, {_f('latitude')} AS la, {_f('longitude')} AS lo FROM lightning_groups
+  WHERE granule_name IN (
+    SELECT file_name FROM li_files
+    WHERE store = 'local' AND file_name LIKE '%BODY%' AND file_name LIKE '%LI-2-LGR-%')"""
+
+# Corrected events in flashes of the campaign, as the corrected store holds them.
+CORRECTED_EVENT_ROWS = "WITH " + _corrected_ctes(_EVENT_OBS) + f""",
+store AS (
+  SELECT 'l2lef' AS product, strftime({_DAY.format(t='time_ns')}, '%Y%m%d') AS period,
+    event_id, granule_name, sector, time_ns, make_timestamp(time_ns // 1000) AS time,
+    clat AS latitude, clon AS longitude, radiance, central_pixel_detector_row, central_pixel_detector_column,
+    group_id, flash_id
+  FROM corr WHERE {_SPAN}
+)
+"""
+
+CORRECT_FLASH_EVENTS_TO_STORE_SQL = CORRECTED_EVENT_ROWS + "SELECT * FROM store"
+
+FILTER_DETECTOR_BOX_SQL = CORRECTED_EVENT_ROWS + """
+SELECT * FROM store
+WHERE central_pixel_detector_row BETWEEN 600 AND 620 AND central_pixel_detector_column BETWEEN 400 AND 430
+"""
+
+
+def _store_times(product: str, obs: str) -> str:
+    return (f"(WITH {_corrected_ctes(obs)} SELECT '{product}' AS product, time_ns FROM corr WHERE {_SPAN})")
+
+
+OBSERVATION_SUMMARY_BY_HOUR_SQL = f"""
+WITH t AS (
+  SELECT * FROM {_store_times('l2lfl', _FLASH_OBS)}
+  UNION ALL SELECT * FROM {_store_times('l2lgr', _GROUP_OBS)}
+  UNION ALL SELECT * FROM {_store_times('l2lef', _EVENT_OBS)})
+SELECT product, CAST((time_ns % 86400000000000) // 3600000000000 AS INTEGER) AS hour, count(*) AS n_rows,
+  min(time_ns) AS first_time_ns, max(time_ns) AS last_time_ns
+FROM t GROUP BY 1, 2
+"""
+
+
+def _coverage(product: str, table: str, raw: str) -> str:
+    obs = f"SELECT {raw} AS raw, {_f('latitude')} AS la, {_f('longitude')} AS lo FROM {table}"
+    return f"""(WITH {_corrected_ctes(obs)}
+  SELECT '{product}' AS product, count(*) AS n_rows,
+    CAST(sum(CASE WHEN iy IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS no_position,
+    CAST(sum(CASE WHEN covered = false THEN 1 ELSE 0 END) AS BIGINT) AS uncovered,
+    CAST(sum(CASE WHEN covered AND (dlat IS NULL OR dlon IS NULL OR dtime_ms IS NULL) THEN 1 ELSE 0 END) AS BIGINT)
+      AS missing_shift
+  FROM corr)"""
+
+
+CORRECTION_COVERAGE_REPORT_SQL = f"""
+WITH c AS (
+  SELECT * FROM {_coverage('l2lfl', 'flashes', 'flash_time')}
+  UNION ALL SELECT * FROM {_coverage('l2lgr', 'lightning_groups', 'group_time')}
+  UNION ALL SELECT * FROM {_coverage('l2lef', 'flash_events', 'epoch_time + time_offset')})
+SELECT product, n_rows, no_position, uncovered, missing_shift,
+  n_rows - no_position - uncovered - missing_shift AS corrected
+FROM c
+"""
+
+_FILTERS = ("preprocessing", "rts_noise", "ghost_noise", "hybrid", "jitter_noise", "stc")
+
+NOISE_FILTER_RATES_SQL = _events_sql() + ",\nlong AS (" + "\n  UNION ALL".join(
+    f"\n  SELECT sector, '{name}' AS filter, p{i + 1} AS p FROM evt" for i, name in enumerate(_FILTERS)
+) + f""")
+SELECT sector, filter, count(*) AS events,
+  CAST(sum(CASE WHEN {_f('p')} > 0 THEN 1 ELSE 0 END) AS BIGINT) AS flagged,
+  CAST(sum(CASE WHEN {_f('p')} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing,
+  sum(CASE WHEN {_f('p')} > 0 THEN 1 ELSE 0 END) / count(*) AS share
+FROM long GROUP BY 1, 2
+"""
+
+RECORD_LENGTH_AMBIGUITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT granule_name, '{s}' AS sector, CAST(len(latitude_{s}_sector) AS INTEGER) AS events FROM le_chunks
+WHERE latitude_{s}_sector IS NOT NULL AND frame_start_time_{s}_sector IS NOT NULL
+  AND len(latitude_{s}_sector) = len(frame_start_time_{s}_sector)"""
+    for s in ("west", "north", "east", "south")
+)
+
+
 REFERENCE_SQL = {
     "accumulation_map_totals": ACCUMULATION_MAP_TOTALS_SQL,
+    "correct_flash_events_to_store": CORRECT_FLASH_EVENTS_TO_STORE_SQL,
     "correct_flashes_to_store": CORRECT_FLASHES_TO_STORE_SQL,
+    "correction_coverage_report": CORRECTION_COVERAGE_REPORT_SQL,
     "daily_flash_totals_grid": DAILY_FLASH_TOTALS_GRID_SQL,
     "day_boundary_shifted_rows": DAY_BOUNDARY_SHIFTED_ROWS_SQL,
     "detector_block_counts": DETECTOR_BLOCK_COUNTS_SQL,
@@ -408,6 +498,7 @@ REFERENCE_SQL = {
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "events_per_flash_distribution": EVENTS_PER_FLASH_DISTRIBUTION_SQL,
     "events_seen_by_two_cameras": EVENTS_SEEN_BY_TWO_CAMERAS_SQL,
+    "filter_detector_box": FILTER_DETECTOR_BOX_SQL,
     "filter_latlon_box": FILTER_LATLON_BOX_SQL,
     "flash_density_per_km2": FLASH_DENSITY_PER_KM2_SQL,
     "flash_duration_histogram": FLASH_DURATION_HISTOGRAM_SQL,
@@ -424,10 +515,13 @@ REFERENCE_SQL = {
     "lookup_shifts": LOOKUP_SHIFTS_SQL,
     "lut_month_geometry_check": LUT_MONTH_GEOMETRY_CHECK_SQL,
     "month_bracket": MONTH_BRACKET_SQL,
+    "noise_filter_rates": NOISE_FILTER_RATES_SQL,
+    "observation_summary_by_hour": OBSERVATION_SUMMARY_BY_HOUR_SQL,
     "orphan_events": ORPHAN_EVENTS_SQL,
     "orphan_groups": ORPHAN_GROUPS_SQL,
     "parallax_displacement_stats": PARALLAX_DISPLACEMENT_STATS_SQL,
     "raw_vs_corrected_cell_migration": RAW_VS_CORRECTED_CELL_MIGRATION_SQL,
+    "record_length_ambiguity": RECORD_LENGTH_AMBIGUITY_SQL,
     "sector_event_summary": SECTOR_EVENT_SUMMARY_SQL,
     "top_flash_cells": TOP_FLASH_CELLS_SQL,
     "travel_time_stats_by_sector": TRAVEL_TIME_STATS_BY_SECTOR_SQL,

@@ -256,3 +256,19 @@ def test_search_radii_follow_point_density():
     assert search_radii(16_500, 50_000.0) == (50_000.0,)
     dense = search_radii(5_000_000, 50_000.0)
     assert len(dense) == 2 and dense[0] < 20_000.0 and dense[1] == 50_000.0
+
+
+def test_noise_filter_rates_treat_nan_as_missing(spark):
+    from flashgrid.plans import event_jobs
+
+    # A made-up chunk: one event with a NaN, one with NULL, one flagged, one passing.
+    cols = {f"{f}_filter_probability_west_sector": "ARRAY<DOUBLE>"
+            for f in ("preprocessing", "rts_noise", "ghost_noise", "hybrid", "jitter_noise", "stc")}
+    schema = "granule_name STRING, latitude_west_sector ARRAY<DOUBLE>, " + ", ".join(f"{k} {v}" for k, v in cols.items())
+    row = ("g", [1.0, 2.0, 3.0, 4.0]) + tuple([float("nan"), None, 0.5, 0.0] for _ in cols)
+    df = spark.createDataFrame([row], schema)
+    ev = event_jobs.explode_event_chunks(df, ("west",))
+    assert ev.count() == 4
+    rates = {r.filter: r for r in event_jobs.filter_rates(ev).collect()}
+    assert len(rates) == 6
+    assert all((r.events, r.flagged, r.missing, r.share) == (4, 1, 2, 0.25) for r in rates.values())
