@@ -486,6 +486,35 @@ WHERE latitude_{s}_sector IS NOT NULL AND frame_start_time_{s}_sector IS NOT NUL
 )
 
 
+_STAMPS = "list_filter(regexp_extract_all(file_name, '[0-9]+'), lambda x: length(x) = 14)"
+
+GRANULE_COMPLETENESS_SQL = rf"""
+WITH parsed AS (
+  SELECT file_name,
+    regexp_extract(file_name, '^[^+]*\+(.*?)--', 1) AS product,
+    try_strptime({_STAMPS}[1], '%Y%m%d%H%M%S') AS created,
+    try_strptime({_STAMPS}[2], '%Y%m%d%H%M%S') AS start,
+    try_strptime({_STAMPS}[3], '%Y%m%d%H%M%S') AS "end",
+    CASE WHEN regexp_matches(file_name, '_([0-9]{{4}})_([0-9]{{4}})(\.nc)?$')
+         THEN CAST(regexp_extract(file_name, '_([0-9]{{4}})_([0-9]{{4}})(\.nc)?$', 1) AS INTEGER) END AS counter
+  FROM li_files
+  WHERE store = 'local' AND contains(file_name, 'BODY') AND contains(file_name, '--')),
+valid AS (
+  SELECT * FROM parsed
+  WHERE created IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND counter IS NOT NULL
+    AND product IN ('LI-2-LFL', 'LI-2-LGR', 'LI-2-LEF', 'LI-1B-LE')),
+found AS (
+  SELECT product, CAST(start AS DATE) AS day, count(DISTINCT counter) AS present, count(DISTINCT file_name) AS files
+  FROM valid GROUP BY 1, 2),
+grid AS (
+  SELECT p.product, CAST(DATE '2025-07-14' + CAST(d.i AS INTEGER) AS DATE) AS day
+  FROM (VALUES ('LI-2-LFL'), ('LI-2-LGR'), ('LI-2-LEF'), ('LI-1B-LE')) p(product), range(7) d(i))
+SELECT g.product, g.day, CAST(coalesce(present, 0) AS INTEGER) AS cycles_present,
+  CAST(144 - coalesce(present, 0) AS INTEGER) AS cycles_missing, CAST(coalesce(files, 0) AS BIGINT) AS files
+FROM grid g LEFT JOIN found f ON f.product = g.product AND f.day = g.day
+"""
+
+
 REFERENCE_SQL = {
     "accumulation_map_totals": ACCUMULATION_MAP_TOTALS_SQL,
     "correct_flash_events_to_store": CORRECT_FLASH_EVENTS_TO_STORE_SQL,
@@ -506,6 +535,7 @@ REFERENCE_SQL = {
     "flash_group_consistency": FLASH_GROUP_CONSISTENCY_SQL,
     "flash_group_time_alignment": FLASH_GROUP_TIME_ALIGNMENT_SQL,
     "flash_radiance_check": FLASH_RADIANCE_CHECK_SQL,
+    "granule_completeness": GRANULE_COMPLETENESS_SQL,
     "group_event_consistency": GROUP_EVENT_CONSISTENCY_SQL,
     "hourly_location_map": HOURLY_LOCATION_MAP_SQL,
     "interpolate_lut_for_date": INTERPOLATE_LUT_FOR_DATE_SQL,
