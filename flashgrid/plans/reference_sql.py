@@ -488,8 +488,8 @@ WHERE latitude_{s}_sector IS NOT NULL AND frame_start_time_{s}_sector IS NOT NUL
 
 _STAMPS = "list_filter(regexp_extract_all(file_name, '[0-9]+'), lambda x: length(x) = 14)"
 
-GRANULE_COMPLETENESS_SQL = rf"""
-WITH parsed AS (
+_LOCAL_BODIES = rf"""
+parsed AS (
   SELECT file_name,
     regexp_extract(file_name, '^[^+]*\+(.*?)--', 1) AS product,
     try_strptime({_STAMPS}[1], '%Y%m%d%H%M%S') AS created,
@@ -499,10 +499,18 @@ WITH parsed AS (
          THEN CAST(regexp_extract(file_name, '_([0-9]{{4}})_([0-9]{{4}})(\.nc)?$', 1) AS INTEGER) END AS counter
   FROM li_files
   WHERE store = 'local' AND contains(file_name, 'BODY') AND contains(file_name, '--')),
-valid AS (
+bodies AS (
   SELECT * FROM parsed
-  WHERE created IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND counter IS NOT NULL
-    AND product IN ('LI-2-LFL', 'LI-2-LGR', 'LI-2-LEF', 'LI-1B-LE')),
+  WHERE created IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND counter IS NOT NULL)"""
+
+SELECT_GRANULES_SQL = "WITH " + _LOCAL_BODIES + """
+SELECT DISTINCT file_name, start, "end" FROM bodies
+WHERE contains(file_name, 'LI-2-LFL-')
+  AND start <= TIMESTAMP '2025-07-15 00:00:00' AND "end" >= TIMESTAMP '2025-07-14 00:00:00'
+"""
+
+GRANULE_COMPLETENESS_SQL = "WITH " + _LOCAL_BODIES + """,
+valid AS (SELECT * FROM bodies WHERE product IN ('LI-2-LFL', 'LI-2-LGR', 'LI-2-LEF', 'LI-1B-LE')),
 found AS (
   SELECT product, CAST(start AS DATE) AS day, count(DISTINCT counter) AS present, count(DISTINCT file_name) AS files
   FROM valid GROUP BY 1, 2),
@@ -553,6 +561,7 @@ REFERENCE_SQL = {
     "raw_vs_corrected_cell_migration": RAW_VS_CORRECTED_CELL_MIGRATION_SQL,
     "record_length_ambiguity": RECORD_LENGTH_AMBIGUITY_SQL,
     "sector_event_summary": SECTOR_EVENT_SUMMARY_SQL,
+    "select_granules": SELECT_GRANULES_SQL,
     "top_flash_cells": TOP_FLASH_CELLS_SQL,
     "travel_time_stats_by_sector": TRAVEL_TIME_STATS_BY_SECTOR_SQL,
 }
