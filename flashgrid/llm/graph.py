@@ -1,0 +1,37 @@
+"""Connected components of a link table, as Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from flashgrid.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (columns ``a``, ``b``, both long).
+
+    The component is its smallest node.  Each round points the larger neighbours of every
+    node, then the smaller ones, at the smallest of them, until nothing changes; no node's
+    neighbours are gathered in one row.  Links with a null end are ignored and an empty
+    table gives an empty result.  Rounds are cut by checkpoints in the shared folder.
+    """
+    checkpoint_root(links.sparkSession)
+    ends = links.where("a is not null and b is not null")
+    loops = ends.where("a = b").select(F.col("a").alias("u"), F.col("b").alias("v"))
+    stars = ends.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    stars = stars.union(loops).distinct().checkpoint()
+    alone = stars.where("u = v").select("u")
+    stars, before = stars.where("u <> v"), None
+    while True:
+        both = stars.union(stars.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        stars = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        lowest = stars.groupBy("u").agg(F.min("v").alias("m"))
+        moved = stars.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = moved.union(lowest).distinct().checkpoint()
+        now = stars.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before or not now[0]:
+            break
+        before = now
+    roots = stars.select("v").union(alone).distinct()
+    return stars.union(roots.select("v", "v")).groupBy("u").agg(F.min("v")).toDF("node", "component")
