@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ class PartEncoder:
     full, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
         self._encode, self._split, self._limit = encode, regex.compile(SPLIT).findall, limit
         self._known: dict[str, bytes] = {}
 
@@ -48,26 +49,41 @@ class PartEncoder:
         rows = [self._cut(text) for text in texts]
         if len(self._known) > self._limit:
             self._known.clear()
+        known, keys = self._known, list(chain.from_iterable(rows))
+        found = list(map(known.get, keys))
+        fresh = {key for key, ids in zip(keys, found) if ids is None}
+        if fresh:
+            self._learn(fresh)
+            found = [known[key] if ids is None else ids for key, ids in zip(keys, found)]
+            for key in fresh:
+                if len(key) > _LONG:
+                    del known[key]
+        ends = list(accumulate(map(len, rows), initial=0))
+        return [b"".join(found[a:b]) for a, b in pairwise(ends)]
+
+    def _learn(self, keys: set[str]) -> None:
+        """Add the ids of new stretches; letters alone are one part, others are split."""
         known = self._known
-        fresh = set().union(*rows).difference(known)
-        words = {s for s in fresh if s.removeprefix(" ").isalpha()}
-        split = {s: self._split(s) for s in fresh - words}
-        new = list(words.union(*split.values()).difference(known))
-        known.update(zip(new, self._encode(new)))
-        known.update([(s, b"".join(map(known.__getitem__, parts))) for s, parts in split.items()])
-        out = [b"".join(map(known.__getitem__, row)) for row in rows]
-        for s in fresh.union(new):
-            if len(s) > _LONG:
-                del known[s]
-        return out
+        words = {key for key in keys if key.isalpha()}
+        split = {key: self._split(key[1:] if key[:1] == " " else " " + key) for key in keys - words}
+        # A part is looked up like a stretch: with its blank dropped, or one added.
+        parts = {part: part[1:] if part[:1] == " " and " " not in part[1:] else " " + part for part in set().union(*split.values())}
+        new = {key: " " + key for key in words} | {key: part for part, key in parts.items() if key not in known}
+        known.update(zip(new, self._encode(list(new.values()))))
+        whole = [(key, b"".join([known[parts[part]] for part in own])) for key, own in split.items()]
+        for key in parts.values():
+            if len(key) > _LONG:
+                known.pop(key, None)
+        known.update(whole)
 
     @staticmethod
     def _cut(text: str) -> list[str]:
+        """The stretches of a text, each without the blank before it; the first, which has none, gets one."""
         if _IN_RUN.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        rest = [" " + r for r in rest]
-        return [first, *rest] if first else rest
+            return [" " + text]
+        stretches = text.split(" ")
+        stretches[0] = " " + stretches[0]
+        return stretches
 
 
 def id_array(rows: list[bytes]) -> pa.Array:

@@ -134,11 +134,8 @@ def count_ids(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                data = ids.as_buffer()
-                if data:
-                    found, n = np.unique(np.frombuffer(data, kind), return_counts=True)
-                    total[found] += n
+            ids = b"".join(batch.column(0).drop_null().to_pylist())
+            total += np.bincount(np.frombuffer(ids, kind), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
 
