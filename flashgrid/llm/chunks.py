@@ -15,7 +15,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: A blank inside a longer run of white space; there the text can't be cut.
 _IN_RUN = re.compile(r"\x20(?!\S)(?<=\s\x20)")
-_GROUP = 1 << 20
+_GROUP = 1 << 17
 _LONG = 100
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +27,8 @@ def _loaded(name: str) -> PartEncoder:
 
     def encode(parts: list[str]) -> Iterator[bytes]:
         for part in parts:
-            found = tokenize(part.encode().decode("latin-1").translate(_CHARACTERS))
-            yield np.array([t.id for t in found], "<u4").tobytes()
+            ids = [token.id for token in tokenize(part.encode().decode("latin-1").translate(_CHARACTERS))]
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     return PartEncoder(encode)
 
