@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import os
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,7 +36,7 @@ def _open(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         bad = zf.testzip()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as e:
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError) as e:
         return None, f"{type(e).__name__}: {e}"
     if bad is not None:
         return None, f"bad CRC in member {bad}"
@@ -43,34 +44,28 @@ def _open(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
 
 
 def _expand(with_content: bool, body_only: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {f.name: [] for f in MEMBER_SCHEMA.fields}
+    schema = pa.schema([
+        ("path", pa.string()), ("readable", pa.bool_()), ("member", pa.string()),
+        ("size", pa.int64()), ("content", pa.binary()), ("error", pa.string()),
+    ])
 
-            def emit(path, readable, member, size, content, error):
-                for k, v in zip(out, (path, readable, member, size, content, error)):
-                    out[k].append(v)
+    def row(*values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({f.name: [v] for f, v in zip(schema, values)}, schema=schema)
 
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                zf, error = _open(contents[i].as_py())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One member at a time, so a task holds one archive and one expanded member.
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                zf, error = _open(content.as_py())
                 if zf is None:
-                    emit(path, False, None, None, None, error)
+                    yield row(path, False, None, None, None, error)
                     continue
                 with zf:
                     for info in zf.infolist():
-                        if info.is_dir():
-                            continue
                         name = info.filename
-                        if body_only and ("BODY" not in name or "/" in name):
+                        if info.is_dir() or body_only and ("BODY" not in name or "/" in name):
                             continue
-                        data = zf.read(info) if with_content else None
-                        emit(path, True, name, info.file_size, data, None)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("path", pa.string()), ("readable", pa.bool_()), ("member", pa.string()),
-                ("size", pa.int64()), ("content", pa.binary()), ("error", pa.string()),
-            ]))
+                        yield row(path, True, name, info.file_size, zf.read(info) if with_content else None, None)
     return run
 
 
