@@ -153,6 +153,7 @@ def corrected_product(
     end: dt.datetime | None = None,
     sectors: tuple[str, ...] = SECTORS,
     select_files: bool = True,
+    granules_until: dt.datetime | None = None,
     lut_date: dt.date | None = None,
     keep_shifts: bool = False,
 ) -> DataFrame:
@@ -165,7 +166,9 @@ def corrected_product(
     if start is not None and end is not None:
         lo_ms, hi_ms = model.travel_bounds_ms
         if select_files:
-            df = selected_granule_rows(spark, root, product, df, start, end, (lo_ms, hi_ms))
+            # Rows can be older than the granule that carries them; a caller who wants all of
+            # them selects granules beyond the period's end.
+            df = selected_granule_rows(spark, root, product, df, start, granules_until or end, (lo_ms, hi_ms))
         # Raw-time pre-filter: corrected = raw - shift with shift in [lo, hi] ms.
         s_ns, e_ns = to_ns(start), to_ns(end)
         df = df.where((raw >= F.lit(s_ns + int(lo_ms * NS_PER_MS) - 1)) & (raw < F.lit(e_ns + int(hi_ms * NS_PER_MS) + 1)))

@@ -24,12 +24,12 @@ def reprocess_day(spark: SparkSession, root: str, store_root: str, day: dt.date,
     """Recompute one UTC day of a product and replace only that day's partition.
 
     The day holds every row whose corrected time falls on it, including rows
-    recorded just after the next midnight; granules are selected by raw time
-    widened by the largest travel-time shift.  Returns the rows written.
+    recorded just after the next midnight and late rows that a later granule carries,
+    up to a year after.  Returns the rows written.
     """
     model = correction_model(spark, root)
     start = utc(day.year, day.month, day.day)
-    rows = corrected_product(spark, root, product, model, start, start + dt.timedelta(days=1))
+    rows = corrected_product(spark, root, product, model, start, start + dt.timedelta(days=1), granules_until=start + dt.timedelta(days=366))
     checkpoint_root(spark)
     rows = rows.checkpoint()
     write_corrected(rows, store_root, mode="overwrite")

@@ -39,13 +39,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flash
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test), a fresh folder is created and
+    When a local session has none (a laptop or a test), a fresh folder is created and
     registered as the checkpoint directory, so later ``checkpoint()`` calls work too.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="flashgrid-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
