@@ -75,7 +75,7 @@ class ByteBpe:
         self.tokens = tokens
         self.ranks = {t: k for k, t in enumerate(tokens)}
         self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.encoder = PartEncoder(self._encode)
+        self.encoder = PartEncoder(self._encode, limit=400_000)
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         """The ids of each part; a part that is a token itself isn't merged."""
@@ -90,13 +90,22 @@ class ByteBpe:
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return joined(self.tokens, ids)
+
+
+def joined(tokens: list[bytes], ids: list[int]) -> bytes:
+    """The bytes of the tokens with these ids."""
+    return b"".join(map(tokens.__getitem__, ids))
+
+
+def _tokens(name: str) -> list[bytes]:
+    with open(SparkFiles.get(name), "rb") as file:
+        return read_ranks(file.read())
 
 
 @lru_cache(2)
 def _loaded(name: str) -> ByteBpe:
-    with open(SparkFiles.get(name), "rb") as file:
-        return ByteBpe(read_ranks(file.read()))
+    return ByteBpe(_tokens(name))
 
 
 def encode(spark: SparkSession, rank_file: str, text: str = "text") -> Column:
@@ -123,8 +132,8 @@ def decode(spark: SparkSession, rank_file: str, ids: str = "ids") -> Column:
 
     @arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(name)
+        tokens = _tokens(name)  # decoding needs no model, which saves memory
         for rows in batches:
-            yield pa.array([bpe.decode(r.values.to_pylist() if r.is_valid else []) for r in rows], pa.binary())
+            yield pa.array([joined(tokens, r.values.to_pylist() if r.is_valid else []) for r in rows], pa.binary())
 
     return to_bytes(ids)
