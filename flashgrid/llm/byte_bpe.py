@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
@@ -90,12 +91,13 @@ class ByteBpe:
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
-        return joined(self.tokens, ids)
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def joined(tokens: list[bytes], ids: list[int]) -> bytes:
-    """The bytes of the tokens with these ids."""
-    return b"".join(map(tokens.__getitem__, ids))
+def decoded(tokens: pa.BinaryArray, rows: pa.ListArray) -> pa.BinaryArray:
+    """The joined bytes of each row's tokens; null rows give none."""
+    parts = pa.ListArray.from_arrays(rows.offsets, tokens.take(rows.values))
+    return pc.if_else(rows.is_valid(), pc.binary_join(parts, b""), b"")
 
 
 def _tokens(name: str) -> list[bytes]:
@@ -132,8 +134,8 @@ def decode(spark: SparkSession, rank_file: str, ids: str = "ids") -> Column:
 
     @arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _tokens(name)  # decoding needs no model, which saves memory
+        tokens = pa.array(_tokens(name), pa.binary())  # decoding needs no model, which saves memory
         for rows in batches:
-            yield pa.array([joined(tokens, r.values.to_pylist() if r.is_valid else []) for r in rows], pa.binary())
+            yield decoded(tokens, rows)
 
     return to_bytes(ids)

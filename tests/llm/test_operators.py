@@ -135,6 +135,15 @@ def test_byte_bpe_equals_rank_merging(spark):
         assert bpe.decode(bpe.encode(text)).decode() == text
 
 
+def test_decoding_by_batches_keeps_rows_apart():
+    tokens = pa.array([b"a", b"bc", b"\xff"], pa.binary())
+    ids = pa.array([[0, 1], None, [], [2, 2, 0], [1]], pa.list_(pa.int32()))
+    want = [b"abc", b"", b"", b"\xff\xffa", b"bc"]
+    assert byte_bpe.decoded(tokens, ids).to_pylist() == want
+    assert byte_bpe.decoded(tokens, ids[1:4]).to_pylist() == want[1:4]
+    assert byte_bpe.decoded(tokens, ids[:0]).to_pylist() == []
+
+
 def test_token_blocks_round_trip_and_find_damage():
     ids = np.random.default_rng(1).zipf(1.3, 1_200_000).clip(max=999).astype(np.uint32)
     coder = token_files.Coder(token_files.frequency_table(np.bincount(ids, minlength=1000)))
