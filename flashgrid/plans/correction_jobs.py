@@ -19,7 +19,7 @@ from flashgrid.operators.filters import filter_detector_box, filter_latlon_box
 from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_rows, utc
 from flashgrid.session import job_folder
 from flashgrid.sources import tables as T
-from flashgrid.sources.store import read_corrected, write_corrected
+from flashgrid.sources.store import partitions_between, read_corrected, with_period, write_corrected
 
 SPAN = (utc(2025, 7, 14), utc(2025, 7, 21))
 SPAN_DAYS = 7
@@ -31,10 +31,16 @@ def corrected_rows(spark: SparkSession, root: str, product: str = "l2lfl", span=
     return corrected_product(spark, root, product, model, span[0], span[1])
 
 
-def correct_to_store(spark: SparkSession, root: str, product: str, store_root: str | None = None, span=SPAN) -> DataFrame:
-    """Correct one product over ``span``, save it partitioned by product and period, read it back."""
+def correct_to_store(spark: SparkSession, root: str, product: str, store_root: str | None = None, span=SPAN,
+                     granularity: str = "day") -> DataFrame:
+    """Correct one product over ``span``, save it partitioned by product and period, read it back.
+
+    ``span`` should cover whole periods (days, or hours or minutes by ``granularity``):
+    those it touches are replaced in an existing store.
+    """
     store = store_root or job_folder(spark, "corrected-store")
-    write_corrected(corrected_rows(spark, root, product, span), store)
+    rows = with_period(corrected_rows(spark, root, product, span), granularity)
+    write_corrected(rows, store, replaces=partitions_between(spark, store, product, *span, granularity))
     cols = ["product", "period", *PRODUCTS[product].columns]
     return read_corrected(spark, store, [product]).select(*cols)
 

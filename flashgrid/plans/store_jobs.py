@@ -1,7 +1,8 @@
 """Maintenance of the corrected store: reprocessing a day and merging late granules.
 
 Both jobs recompute only the rows concerned and replace only the store
-partitions those rows touch (dynamic partition overwrite).  The replacement rows
+partitions concerned, whether batch jobs or streams wrote them.  A stream must have
+taken in the files that a maintenance job reads, or it adds their rows again.  The replacement rows
 are checkpointed first, so the write never reads from the partitions it replaces.
 """
 
@@ -17,7 +18,7 @@ from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_produ
 from flashgrid.session import checkpoint_root
 from flashgrid.sources import tables as T
 from flashgrid.sources.catalog import granule_catalog
-from flashgrid.sources.store import read_corrected, write_corrected
+from flashgrid.sources.store import partitions_between, read_corrected, stored_partitions, write_corrected
 
 
 def reprocess_day(spark: SparkSession, root: str, store_root: str, day: dt.date, product: str = "l2lfl") -> DataFrame:
@@ -25,14 +26,15 @@ def reprocess_day(spark: SparkSession, root: str, store_root: str, day: dt.date,
 
     The day holds every row whose corrected time falls on it, including rows
     recorded just after the next midnight and late rows that a later granule carries,
-    up to a year after.  Returns the rows written.
+    up to a year after.  A day without rows is emptied.  Returns the rows written.
     """
     model = correction_model(spark, root)
     start = utc(day.year, day.month, day.day)
-    rows = corrected_product(spark, root, product, model, start, start + dt.timedelta(days=1), granules_until=start + dt.timedelta(days=366))
+    end = start + dt.timedelta(days=1)
+    rows = corrected_product(spark, root, product, model, start, end, granules_until=start + dt.timedelta(days=366))
     checkpoint_root(spark)
     rows = rows.checkpoint()
-    write_corrected(rows, store_root, mode="overwrite")
+    write_corrected(rows, store_root, replaces=partitions_between(spark, store_root, product, start, end).checkpoint())
     return rows
 
 
@@ -58,7 +60,7 @@ def merge_granules(
     model = correction_model(spark, root)
     names = granules.select("granule_name").distinct()
     start, end = span if span else (None, None)
-    new = corrected_product(spark, root, product, model, start, end).join(F.broadcast(names), "granule_name", "left_semi")
+    new = corrected_product(spark, root, product, model, start, end).join(names, "granule_name", "left_semi")
     if span is None:
         new = new.where(holds(F.col("time_ns").isNotNull()))
     cols = ["product", "period", *PRODUCTS[product].columns]
@@ -66,13 +68,12 @@ def merge_granules(
     stored = read_corrected(spark, store_root, [product]).select(*cols)
     touched = (
         new.select("product", "period")
-        .unionByName(stored.join(F.broadcast(names), "granule_name", "left_semi").select("product", "period"))
+        .unionByName(stored.join(names, "granule_name", "left_semi").select("product", "period"))
         .distinct()
     )
-    kept = stored.join(F.broadcast(touched), ["product", "period"], "left_semi").join(
-        F.broadcast(names), "granule_name", "left_anti"
-    ).select(*cols)
     checkpoint_root(spark)
+    replaced = stored_partitions(spark, store_root).join(touched, ["product", "period"], "left_semi").checkpoint()
+    kept = stored.join(touched, ["product", "period"], "left_semi").join(names, "granule_name", "left_anti").select(*cols)
     merged = kept.unionByName(new).checkpoint()
-    write_corrected(merged, store_root, mode="overwrite")
+    write_corrected(merged, store_root, replaces=replaced)
     return merged

@@ -1,20 +1,27 @@
-"""The corrected store: Parquet partitioned by ``product`` and ``period`` (UTC day ``yyyyMMdd``).
-
-Writes replace only the partitions they contain (dynamic partition overwrite), so
-reprocessing one day leaves every other day's files untouched.  Rows are
+"""The corrected store: Parquet partitioned by ``product``, ``period`` (UTC day ``yyyyMMdd``) and ``part``.
+
+``part`` is ``base`` for batch jobs and names the micro-batch for streams, so a repeated
+micro-batch replaces its own files.  Writes replace only the partitions they contain
+(dynamic partition overwrite) and those named to be replaced, so reprocessing one day
+leaves every other day's files untouched.  Spark can't write an empty partition: one that
+is replaced gets a placeholder, a row without a time, which ``read_corrected`` leaves out.
+Rows are
 rebalanced by 10-minute cycle and sorted by ``time_ns`` within each written file,
 so no single task has to hold a whole day of events.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flashgrid.functions import NS_PER_HOUR, NS_PER_MINUTE, hour_of_ns, idiv, period_key
 
-PARTITION_COLUMNS = ("product", "period")
+PARTITION_COLUMNS = ("product", "period", "part")
 
 # Store period keys: a whole UTC day, hour or minute per partition.
 PERIOD_FORMATS = {"day": "yyyyMMdd", "hour": "yyyyMMddHH", "minute": "yyyyMMddHHmm"}
@@ -38,12 +45,38 @@ def with_period(df: DataFrame, granularity: str = "day", time_col: str = "time_n
     return df.withColumn("period", key)
 
 
-def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", keep_arrays: bool = False) -> None:
-    """Save corrected rows below ``store_root`` partitioned by product and period.
+def stored_partitions(spark: SparkSession, store_root: str) -> DataFrame:
+    """``product, period, part`` of every stored partition; none if there is no store yet."""
+    schema = "product string, period string, part string"
+    try:
+        return spark.read.schema(schema).parquet(store_root).distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def partitions_between(spark: SparkSession, store_root: str, product: str, start: dt.datetime, end: dt.datetime,
+                       granularity: str = "day") -> DataFrame:
+    """The stored partitions of a product that hold times in ``[start, end)`` (UTC)."""
+    form = {"day": "%Y%m%d", "hour": "%Y%m%d%H", "minute": "%Y%m%d%H%M"}[granularity]
+    last = end - dt.timedelta(microseconds=1)
+    return stored_partitions(spark, store_root).where(
+        (F.col("product") == product) & F.col("period").between(start.strftime(form), last.strftime(form))
+    )
 
-    ``mode="overwrite"`` replaces only the partitions present in ``df``;
+
+def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", keep_arrays: bool = False,
+                    replaces: DataFrame | None = None, part: str = "base") -> None:
+    """Save corrected rows below ``store_root`` partitioned by product, period and part.
+
+    ``mode="overwrite"`` replaces the partitions present in ``df`` and all those in
+    ``replaces`` (rows of ``stored_partitions``), also where ``df`` has no rows for them;
     ``mode="append"`` adds files.  Array columns are dropped unless ``keep_arrays``.
     """
+    df = df.withColumn("part", F.lit(part))
+    if replaces is not None:
+        df = df.unionByName(replaces, allowMissingColumns=True)
     if not keep_arrays:
         df = df.drop(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)])
     # Rebalance by partition and 10-minute cycle: rows of one store partition meet in
@@ -51,8 +84,8 @@ def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", kee
     # much larger than the advisory size, so a hot cycle never lands in one task.
     staged = df.withColumn("_cycle", idiv(F.col("time_ns"), 10 * NS_PER_MINUTE))
     clustered = (
-        staged.hint("rebalance", "product", "period", "_cycle")
-        .sortWithinPartitions("product", "period", "time_ns")
+        staged.hint("rebalance", *PARTITION_COLUMNS, "_cycle")
+        .sortWithinPartitions(*PARTITION_COLUMNS, "time_ns")
         .drop("_cycle")
     )
     (
@@ -74,16 +107,12 @@ def read_corrected(
 
     ``period`` is read back as a string.
     """
-    # Partition values stay strings, so a period such as 20250714 is not read as a number.
-    reader = spark.read.option("basePath", store_root)
-    prev = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
-        df = reader.parquet(store_root)
-        df = df.select(*df.columns)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", prev)
-    df = df.withColumn("period", F.col("period").cast("string"))
+    # With a schema, partition values stay strings: a period such as 20250714 is not read as a number.
+    found = spark.read.parquet(store_root).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in PARTITION_COLUMNS else f.dataType) for f in found])
+    df = spark.read.schema(schema).parquet(store_root)
+    # Rows without a time have no period, so a row with a period alone is a placeholder.
+    df = df.where(F.col("time_ns").isNotNull() | F.col("period").isNull()).drop("part")
     if products:
         df = df.where(F.col("product").isin(products))
     if periods:
