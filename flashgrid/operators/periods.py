@@ -11,18 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, NS_PER_SECOND, holds, idiv, parse_stamp, timestamp_to_ns
+from flashgrid.functions import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, NS_PER_SECOND, holds, idiv, parse_stamp
 
 TOKEN = r"^([0-9]{8}|[0-9]{10}|[0-9]{12}|[0-9]{14})$"
 _STEP_US = {8: NS_PER_DAY // 1000, 10: NS_PER_HOUR // 1000, 12: NS_PER_MINUTE // 1000, 14: NS_PER_SECOND // 1000}
 
 
 def _token_time(tok: Column) -> Column:
-    ok = tok.rlike(TOKEN)
-    parsed = F.coalesce(*[
-        F.when(F.length(tok) == k, parse_stamp(tok, k)) for k in (8, 10, 12, 14)
-    ])
-    return F.when(ok, parsed)
+    return F.when(tok.rlike(TOKEN), parse_stamp(F.rpad(tok, 14, "0")))
 
 
 def _token_step_us(tok: Column) -> Column:
@@ -39,48 +35,58 @@ def parse_periods(requests: DataFrame, period_col: str = "period") -> DataFrame:
     is kept and simply matches nothing.  NULL, empty and malformed text give
     ``valid = false`` with NULL bounds.
     """
-    p = F.col(period_col)
-    parts = F.split(p, r"\.\.", -1)
-    is_range = F.size(parts) == 2
-    single = F.size(parts) == 1
-    a, b = F.get(parts, 0), F.get(parts, 1)
-    ta, tb = _token_time(a), _token_time(b)
-    start_single = ta
-    end_single = F.timestamp_micros(F.unix_micros(ta) + _token_step_us(a))
-    start = F.when(single, start_single).when(is_range & ta.isNotNull() & tb.isNotNull(), ta)
-    end = F.when(single & ta.isNotNull(), end_single).when(is_range & ta.isNotNull() & tb.isNotNull(), tb)
-    valid = F.coalesce(start.isNotNull() & end.isNotNull(), F.lit(False))
-    return requests.withColumns({
+    # Each step has its own column, so the generated code holds every expression once.
+    parts, first, last = F.col("_parts"), F.col("_first"), F.col("_last")
+    out = requests.withColumn("_parts", F.split(F.col(period_col), r"\.\.", -1))
+    out = out.withColumns({"_first": _token_time(F.get(parts, 0)), "_last": _token_time(F.get(parts, 1))})
+    single_end = F.timestamp_micros(F.unix_micros(first) + _token_step_us(F.get(parts, 0)))
+    out = out.withColumn("_last", F.when(F.size(parts) == 1, single_end).when(F.size(parts) == 2, last))
+    valid = first.isNotNull() & last.isNotNull()
+    return out.withColumns({
         "valid": valid,
-        "start": F.when(valid, start),
-        "end": F.when(valid, end),
-    })
+        "start": F.when(valid, first),
+        "end": F.when(valid, last),
+    }).drop("_parts", "_first", "_last")
+
+
+def time_bounds(df: DataFrame, time: Column | str = "time_ns") -> tuple[int, int]:
+    """The least and greatest time of the rows, in nanoseconds; zeros if there are none."""
+    low, high = df.agg(F.min(time), F.max(time)).first()
+    return low or 0, high or 0
+
+
+def period_days(periods: DataFrame, within: tuple[int, int], *columns: str, before_ns: int = 0, after_ns: int = 0) -> DataFrame:
+    """``columns, _ps, _pe, _bucket``: a row for each valid period and UTC day that it touches.
+
+    Periods are cut to ``within``, the least and greatest time of the data, so an open end
+    such as the year 9999 adds no days.  ``before_ns`` and ``after_ns`` widen the days.
+    """
+    low, high = F.lit(within[0] // 1000), F.lit(within[1] // 1000 + 1)
+
+    def cut(bound: str) -> Column:
+        return F.greatest(low, F.least(high, F.unix_micros(bound))) * F.lit(1000)
+
+    p = periods.where("valid").select(*columns, cut("start").alias("_ps"), cut("end").alias("_pe")).where("_pe > _ps")
+    first, last = F.col("_ps") + F.lit(before_ns), F.col("_pe") + F.lit(after_ns - 1)
+    return p.withColumn("_bucket", F.explode(F.sequence(idiv(first, NS_PER_DAY), idiv(last, NS_PER_DAY))))
 
 
 def slice_by_periods(
     df: DataFrame,
     periods: DataFrame,
     time_col: str = "time_ns",
-    bucket_ns: int = NS_PER_DAY,
     id_col: str = "request_id",
+    within: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Pair each row with every valid period ``[start, end)`` holding its time.
 
     Periods are expanded to the day buckets they touch (a small table), rows join
     on their own bucket by equality, and the exact range test follows; rows in no
     period drop out and rows in overlapping periods repeat.  No cartesian product.
+    ``within`` holds the least and greatest time of the rows, if the caller knows them.
     """
-    p = periods.where("valid").select(
-        id_col,
-        timestamp_to_ns("start").alias("_ps"),
-        timestamp_to_ns("end").alias("_pe"),
-    ).where(F.col("_pe") > F.col("_ps"))
-    p = p.withColumn(
-        "_bucket",
-        F.explode(F.sequence(idiv(F.col("_ps"), bucket_ns), idiv(F.col("_pe") - F.lit(1), bucket_ns))),
-    )
-    rows = df.withColumn("_bucket", idiv(F.col(time_col), bucket_ns))
-    joined = rows.join(F.broadcast(p), "_bucket", "inner").where(
+    days = period_days(periods, within or time_bounds(df, time_col), id_col)
+    joined = df.withColumn("_bucket", idiv(F.col(time_col), NS_PER_DAY)).join(days, "_bucket").where(
         holds((F.col(time_col) >= F.col("_ps")) & (F.col(time_col) < F.col("_pe")))
     )
     return joined.drop("_bucket", "_ps", "_pe")

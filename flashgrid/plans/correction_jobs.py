@@ -2,31 +2,37 @@
 
 Every job reads the input tables below ``root`` and returns a DataFrame.  The
 observation period is the seven-day campaign ``[2025-07-14, 2025-07-21)`` UTC
-unless a caller passes another one.
+unless a caller passes another one.  Maps and summaries also take the root of a saved
+daily store, and then correct nothing again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, holds, hour_of_ns, idiv, ns_to_timestamp, timestamp_to_ns
+from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, holds, hour_of_ns, idiv, ns_to_timestamp
 from flashgrid.operators.aggregate import Bins, grid_totals, great_circle_km, observation_summary, with_hour
 from flashgrid.operators.correction import lookup_shifts
-from flashgrid.operators.filters import filter_detector_box, filter_latlon_box
-from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_rows, utc
+from flashgrid.operators.filters import filter_detector_box, filter_latlon_box, filter_period
+from flashgrid.operators.periods import parse_periods, period_days, slice_by_periods, time_bounds
+from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_rows, to_ns, utc
 from flashgrid.session import job_folder
 from flashgrid.sources import tables as T
 from flashgrid.sources.store import partitions_between, read_corrected, with_period, write_corrected
 
 SPAN = (utc(2025, 7, 14), utc(2025, 7, 21))
-SPAN_DAYS = 7
 
 
-def corrected_rows(spark: SparkSession, root: str, product: str = "l2lfl", span=SPAN) -> DataFrame:
-    """The rows a corrected-store job saves for ``product`` over ``span`` (lazy, not written)."""
+def corrected_rows(spark: SparkSession, root: str, product: str = "l2lfl", span=SPAN, store: str | None = None) -> DataFrame:
+    """Corrected rows of ``product`` over ``span``: from a saved daily ``store``, or corrected now."""
+    if store:
+        last = span[1] - dt.timedelta(microseconds=1)
+        rows = read_corrected(spark, store, [product]).where(F.col("period").between(f"{span[0]:%Y%m%d}", f"{last:%Y%m%d}"))
+        return filter_period(rows, to_ns(span[0]), to_ns(span[1])).select("product", "period", *PRODUCTS[product].columns)
     model = correction_model(spark, root)
     return corrected_product(spark, root, product, model, span[0], span[1])
 
@@ -78,15 +84,15 @@ def corrected_store_summary(spark: SparkSession, root: str) -> DataFrame:
     return observation_summary(read_corrected(spark, store, columns=["product", "time_ns"]), ["product"])
 
 
-def accumulation_map_totals(spark: SparkSession, root: str) -> DataFrame:
+def accumulation_map_totals(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected flashes per 1-degree cell over +/-85 degrees, empty cells included (28,900 rows)."""
-    return grid_totals(corrected_rows(spark, root), dense=True)
+    return grid_totals(corrected_rows(spark, root, span=span, store=store), dense=True)
 
 
-def approx_distinct_flashes_per_cell(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_flashes_per_cell(spark: SparkSession, root: str, rsd: float = 0.01, span=SPAN, store: str | None = None) -> DataFrame:
     """Exact rows and HyperLogLog++ distinct flash ids per non-empty 1-degree cell."""
     lat_bins = lon_bins = Bins(-85.0, 85.0, 1.0)
-    df = corrected_rows(spark, root).select(
+    df = corrected_rows(spark, root, span=span, store=store).select(
         lat_bins.index(F.col("latitude")).alias("ky"), lon_bins.index(F.col("longitude")).alias("kx"), "flash_id"
     )
     agg = df.groupBy("ky", "kx").agg(
@@ -98,34 +104,34 @@ def approx_distinct_flashes_per_cell(spark: SparkSession, root: str, rsd: float
     )
 
 
-def daily_flash_totals_grid(spark: SparkSession, root: str) -> DataFrame:
+def daily_flash_totals_grid(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected flashes per UTC day and 1-degree cell, non-empty cells only."""
-    df = corrected_rows(spark, root).withColumn("day", date_of_ns("time_ns"))
+    df = corrected_rows(spark, root, span=span, store=store).withColumn("day", date_of_ns("time_ns"))
     return grid_totals(df, dense=False, by=["day"])
 
 
-def flash_density_per_km2(spark: SparkSession, root: str, radius_km: float = 6371.0) -> DataFrame:
+def flash_density_per_km2(spark: SparkSession, root: str, radius_km: float = 6371.0, span=SPAN, store: str | None = None) -> DataFrame:
     """Mean daily corrected flashes per square kilometre in each non-empty 1-degree cell."""
-    t = grid_totals(corrected_rows(spark, root), dense=False)
+    t = grid_totals(corrected_rows(spark, root, span=span, store=store), dense=False)
     north = F.radians(F.col("latitude") + 0.5)
     south = F.radians(F.col("latitude") - 0.5)
     area = F.lit(radius_km * radius_km * math.pi / 180.0) * F.abs(F.sin(north) - F.sin(south))
     return t.withColumn("area_km2", area).withColumn(
-        "density", F.col("total") / F.col("area_km2") / F.lit(float(SPAN_DAYS))
+        "density", F.col("total") / F.col("area_km2") / F.lit((span[1] - span[0]) / dt.timedelta(days=1))
     )
 
 
-def diurnal_cycle_by_cell(spark: SparkSession, root: str) -> DataFrame:
+def diurnal_cycle_by_cell(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected flashes per 5-degree cell and UTC hour of day."""
     bins = Bins(-85.0, 85.0, 5.0)
-    df = corrected_rows(spark, root).withColumn("hour", hour_of_ns("time_ns"))
+    df = corrected_rows(spark, root, span=span, store=store).withColumn("hour", hour_of_ns("time_ns"))
     t = grid_totals(df, lat_bins=bins, lon_bins=bins, dense=False, by=["hour"])
     return t.select("latitude", "longitude", "hour", "total")
 
 
-def top_flash_cells(spark: SparkSession, root: str, k: int = 20, size: float = 0.25) -> DataFrame:
+def top_flash_cells(spark: SparkSession, root: str, k: int = 20, size: float = 0.25, span=SPAN, store: str | None = None) -> DataFrame:
     """The ``k`` 0.25-degree cells with most corrected flashes: ``rank, south, west, total``."""
-    df = corrected_rows(spark, root).where(holds(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+    df = corrected_rows(spark, root, span=span, store=store).where(holds(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     cells = df.groupBy(
         F.floor(F.col("latitude") / size).alias("cy"), F.floor(F.col("longitude") / size).alias("cx")
     ).agg(F.count(F.lit(1)).alias("total"))
@@ -139,26 +145,26 @@ def top_flash_cells(spark: SparkSession, root: str, k: int = 20, size: float = 0
     )
 
 
-def hourly_location_map(spark: SparkSession, root: str) -> DataFrame:
+def hourly_location_map(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Every corrected flash with its UTC hour, the data behind an hour-coloured map."""
-    return with_hour(corrected_rows(spark, root)).select("flash_id", "time_ns", "latitude", "longitude", "hour")
+    return with_hour(corrected_rows(spark, root, span=span, store=store)).select("flash_id", "time_ns", "latitude", "longitude", "hour")
 
 
-def observation_summary_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def observation_summary_by_hour(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Rows, first and last corrected time per product (flashes, groups, events) and UTC hour."""
-    parts = [corrected_rows(spark, root, p).select("product", "time_ns") for p in ("l2lfl", "l2lgr", "l2lef")]
+    parts = [corrected_rows(spark, root, p, span=span, store=store).select("product", "time_ns") for p in ("l2lfl", "l2lgr", "l2lef")]
     df = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("hour", hour_of_ns("time_ns"))
     return observation_summary(df, ["product", "hour"])
 
 
-def filter_latlon_box_flashes(spark: SparkSession, root: str, box=(20.0, 5.0, 0.0, 15.0)) -> DataFrame:
+def filter_latlon_box_flashes(spark: SparkSession, root: str, box=(20.0, 5.0, 0.0, 15.0), span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected flashes whose corrected position lies in ``[north, south, west, east]``."""
-    return filter_latlon_box(corrected_rows(spark, root), box)
+    return filter_latlon_box(corrected_rows(spark, root, span=span, store=store), box)
 
 
-def filter_detector_box_events(spark: SparkSession, root: str, box=(600, 620, 400, 430)) -> DataFrame:
+def filter_detector_box_events(spark: SparkSession, root: str, box=(600, 620, 400, 430), span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected events in flashes whose central detector pixel lies in the row/column box."""
-    return filter_detector_box(corrected_rows(spark, root, "l2lef"), box)
+    return filter_detector_box(corrected_rows(spark, root, "l2lef", span=span, store=store), box)
 
 
 def _looked_up(spark: SparkSession, root: str, product: str) -> DataFrame:
@@ -264,7 +270,8 @@ def travel_time_stats_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lightning_jump_cells(
-    spark: SparkSession, root: str, min_flashes: int = 10, factor: float = 3.0, history: int = 3
+    spark: SparkSession, root: str, min_flashes: int = 10, factor: float = 3.0, history: int = 3, span=SPAN,
+    store: str | None = None,
 ) -> DataFrame:
     """1-degree cells whose flash count in a 10-minute cycle jumps above the previous half hour.
 
@@ -272,7 +279,7 @@ def lightning_jump_cells(
     row per cycle of the span for each cell, however hot the cell is.
     """
     cycle_ns = 10 * NS_PER_MINUTE
-    df = corrected_rows(spark, root).where(holds(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+    df = corrected_rows(spark, root, span=span, store=store).where(holds(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     counts = df.groupBy(
         F.floor("latitude").cast("int").alias("lat_cell"),
         F.floor("longitude").cast("int").alias("lon_cell"),
@@ -289,17 +296,13 @@ def lightning_jump_cells(
 
 
 def _valid_requests(spark: SparkSession, root: str) -> DataFrame:
-    from flashgrid.operators.periods import parse_periods
-
     return parse_periods(T.read_table(spark, root, T.PERIOD_REQUESTS))
 
 
-def slice_by_periods_job(spark: SparkSession, root: str) -> DataFrame:
+def slice_by_periods_job(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected flashes tagged with every valid requested period holding their corrected time."""
-    from flashgrid.operators.periods import slice_by_periods
-
-    rows = corrected_rows(spark, root).select("flash_id", "granule_name", "time_ns")
-    tagged = slice_by_periods(rows, _valid_requests(spark, root))
+    rows = corrected_rows(spark, root, span=span, store=store).select("flash_id", "granule_name", "time_ns")
+    tagged = slice_by_periods(rows, _valid_requests(spark, root), within=(to_ns(span[0]), to_ns(span[1])))
     return tagged.select("request_id", "flash_id", "granule_name", "time_ns")
 
 
@@ -317,20 +320,16 @@ def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | No
     model = correction_model(spark, root)
     lo_ms, hi_ms = model.travel_bounds_ms
     lo_ns, hi_ns = int(lo_ms * NS_PER_MS) - 1, int(hi_ms * NS_PER_MS) + 1
-    req = _valid_requests(spark, root).where("valid").select(
-        "request_id", F.col("period").alias("request_period"),
-        timestamp_to_ns("start").alias("_ps"), timestamp_to_ns("end").alias("_pe"),
-    ).where(F.col("_pe") > F.col("_ps"))
-    req = req.withColumn(
-        "_day", F.explode(F.sequence(idiv(F.col("_ps") + F.lit(lo_ns), NS_PER_DAY), idiv(F.col("_pe") + F.lit(hi_ns), NS_PER_DAY)))
-    )
     df, raw = raw_rows(spark, root, "l2lfl")
-    df = df.withColumns({"_raw": raw, "_day": idiv(raw, NS_PER_DAY)})
-    # The request side holds one row per request and day: small and bounded by the requests.
-    j = df.join(F.broadcast(req), "_day").where(
+    low, high = time_bounds(df, raw)
+    # A request's grid is that of its own start, also where the data begin later.
+    start_day = F.date_from_unix_date(idiv(F.unix_micros("start"), NS_PER_DAY // 1000).cast("int"))
+    req = _valid_requests(spark, root).withColumns({"request_period": F.col("period"), "_date": start_day})
+    req = period_days(req, (low - hi_ns, high - lo_ns), "request_id", "request_period", "_date", before_ns=lo_ns, after_ns=hi_ns)
+    j = df.withColumns({"_raw": raw, "_bucket": idiv(raw, NS_PER_DAY)}).join(req, "_bucket").where(
         (F.col("_raw") >= F.col("_ps") + F.lit(lo_ns)) & (F.col("_raw") < F.col("_pe") + F.lit(hi_ns))
     )
-    out = correct(j, model, F.col("_raw"), lut_date=date_of_ns(F.col("_ps")))
+    out = correct(j, model, F.col("_raw"), lut_date=F.col("_date"))
     out = out.where(holds((F.col("time_ns") >= F.col("_ps")) & (F.col("time_ns") < F.col("_pe"))))
     cols = ["request_id", *PRODUCTS["l2lfl"].columns]
     target = out_root or job_folder(spark, "requests")

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_MS, period_key
+from flashgrid.functions import NS_PER_MS, parse_stamp, period_key
 from flashgrid.operators.correction import CorrectionModel, build_correction_model, correct
-from flashgrid.operators.filters import filter_period, filter_sectors
+from flashgrid.operators.filters import filter_detector_box, filter_latlon_box, filter_period, filter_sectors
 from flashgrid.operators.products import (
+    FILTER_COLUMNS,
     SECTORS,
     center_radiance,
     drop_filter_columns,
@@ -29,7 +30,7 @@ from flashgrid.operators.products import (
 )
 from flashgrid.operators.regrid import GridSpec
 from flashgrid.sources import tables as T
-from flashgrid.sources.catalog import granule_catalog, select_granules
+from flashgrid.sources.catalog import granule_catalog, require_granules, select_granules, stamps
 
 UTC = dt.timezone.utc
 
@@ -80,12 +81,14 @@ def to_ns(t: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000_000 + delta.microseconds * 1_000
 
 
-def prepare_rows(df: DataFrame, product: str, sectors: tuple[str, ...] = SECTORS) -> tuple[DataFrame, Column]:
+def prepare_rows(df: DataFrame, product: str, sectors: tuple[str, ...] = SECTORS, keep_filters: bool = False,
+                 keep_windows: bool = False) -> tuple[DataFrame, Column]:
     """Shape decoded input rows (a table or a stream) of a product and return their raw-time expression.
 
     Flashes and groups carry their own time; events in flashes add epoch and
     offset; raw event chunks are flattened per camera.  L1B keeps only events that
-    pass the six noise filters, before any filter column is dropped.
+    pass the six noise filters, before any filter column is dropped.  ``keep_filters``
+    keeps the filter columns of raw events, ``keep_windows`` their 3 x 3 windows.
     """
     if product == "l2lfl":
         return df, F.col("flash_time")
@@ -98,8 +101,9 @@ def prepare_rows(df: DataFrame, product: str, sectors: tuple[str, ...] = SECTORS
         ev = explode_event_chunks(df, sectors).drop("position").withColumnRenamed("time_ns", "_raw_time")
         if product == "l1ble":
             ev = filter_quality(ev)
-        ev = drop_time_helpers(center_radiance(drop_filter_columns(ev)), product)
-        return ev, F.col("_raw_time")
+        ev = ev if keep_filters else drop_filter_columns(ev)
+        ev = ev if keep_windows else center_radiance(ev)
+        return drop_time_helpers(ev, product), F.col("_raw_time")
     raise ValueError(f"unknown product {product!r}")
 
 
@@ -199,57 +203,36 @@ def clear_model_cache() -> None:
     _MODELS.clear()
 
 
-
-
-
-def load_corrected(
-    spark: SparkSession,
-    root: str,
-    product: str,
-    start: dt.datetime,
-    end: dt.datetime,
-    sectors: tuple[str, ...] = SECTORS,
-    rad_win: bool = False,
-    l1b_filt: bool = False,
-    rc_box: tuple[int, int, int, int] | None = None,
-    ll_box: tuple[float, float, float, float] | None = None,
-    model: CorrectionModel | None = None,
+def load_raw_events(
+    spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime, product: str = "l0le",
+    sectors: tuple[str, ...] = SECTORS, detector_box: tuple[int, int, int, int] | None = None,
+    latlon_box: tuple[float, float, float, float] | None = None, keep_filters: bool = False, keep_windows: bool = False,
+    lut_date: dt.date | None = None,
 ) -> DataFrame:
-    """The whole read-correct-filter pipeline of one product over ``[start, end)``.
+    """Corrected raw events of ``[start, end)`` in time order, whichever granule carries them.
 
-    ``rad_win`` keeps the 3 x 3 radiance windows of raw events instead of their
-    centre; ``l1b_filt`` keeps the noise-filter probabilities (the L1B quality filter
-    still applies first); ``rc_box`` keeps events whose central detector pixel lies in
-    ``[row_min, row_max, col_min, col_max]``; ``ll_box`` keeps corrected positions in
-    ``[north, south, west, east]``.  Rows are not sorted; callers sort when needed.
+    ``detector_box`` is ``[row_min, row_max, col_min, col_max]``, ``latlon_box`` is
+    ``[north, south, west, east]`` on corrected positions.  With ``lut_date`` one grid serves
+    all rows.  Granules that ended before the period are not flattened; without any granule
+    in the period this is a ``FileNotFoundError``.
     """
-    from flashgrid.operators.filters import filter_detector_box, filter_latlon_box
-
-    model = model or correction_model(spark, root)
-    table = T.read_table(spark, root, PRODUCTS[product].table)
-    if product in ("l1ble", "l0le") and (rad_win or l1b_filt):
-        ev = explode_event_chunks(table, sectors).drop("position").withColumnRenamed("time_ns", "_raw_time")
-        if product == "l1ble":
-            ev = filter_quality(ev)
-        if not l1b_filt:
-            ev = drop_filter_columns(ev)
-        if not rad_win:
-            ev = center_radiance(ev)
-        df, raw = drop_time_helpers(ev, product), F.col("_raw_time")
-    else:
-        df, raw = prepare_rows(table, product, sectors)
-    lo_ms, hi_ms = model.travel_bounds_ms
-    df = selected_granule_rows(spark, root, product, df, start, end, (lo_ms, hi_ms))
-    s_ns, e_ns = to_ns(start), to_ns(end)
-    df = df.where((raw >= F.lit(s_ns + int(lo_ms * NS_PER_MS) - 1)) & (raw < F.lit(e_ns + int(hi_ms * NS_PER_MS) + 1)))
-    if rc_box is not None:
-        df = filter_detector_box(df, rc_box)
-    extra = [c for c in df.columns if c.endswith("_filter_probability")] if l1b_filt else []
-    out = correct(df, model, raw)
-    out = filter_period(out, s_ns, e_ns)
-    if ll_box is not None:
-        out = filter_latlon_box(out, ll_box)
-    return out.select(
-        F.lit(product).alias("product"), period_key("time_ns").alias("period"),
-        *PRODUCTS[product].columns, *extra,
-    )
+    model = correction_model(spark, root)
+    low, high = model.travel_bounds_ms
+    found = stamps(F.col("granule_name"))
+    first, last = (parse_stamp(F.get(found, k)) for k in (1, 2))
+    reaches = last >= F.lit(start + dt.timedelta(milliseconds=low))
+    chunks = T.read_table(spark, root, PRODUCTS[product].table)
+    require_granules(chunks.select("granule_name").where(reaches & (first < F.lit(end))), f"{start} to {end}")
+    # A name without stamps says nothing about its events, so these are read.
+    df, raw = prepare_rows(chunks.where(F.coalesce(reaches, F.lit(True))), product, sectors, keep_filters, keep_windows)
+    df = df.where((raw >= to_ns(start) + int(low * NS_PER_MS) - 1) & (raw < to_ns(end) + int(high * NS_PER_MS) + 1))
+    if detector_box:
+        df = filter_detector_box(df, detector_box)
+    out = filter_period(correct(df, model, raw, lut_date=lut_date), to_ns(start), to_ns(end))
+    if latlon_box:
+        out = filter_latlon_box(out, latlon_box)
+    columns = list(RAW_EVENT_COLUMNS)
+    if keep_filters:
+        at = columns.index("pixel_radiance")
+        columns[at:at] = FILTER_COLUMNS
+    return out.select(*columns).orderBy("time_ns")

@@ -108,7 +108,8 @@ def read_corrected(
     ``period`` is read back as a string.
     """
     # With a schema, partition values stay strings: a period such as 20250714 is not read as a number.
-    found = spark.read.parquet(store_root).schema
+    # Products have columns of their own, so the files' schemas are merged.
+    found = spark.read.option("mergeSchema", "true").parquet(store_root).schema
     schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in PARTITION_COLUMNS else f.dataType) for f in found])
     df = spark.read.schema(schema).parquet(store_root)
     # Rows without a time have no period, so a row with a period alone is a placeholder.

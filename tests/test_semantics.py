@@ -160,10 +160,11 @@ def test_slice_by_periods_overlaps_and_bounds(spark):
     day = to_ns(_ts(2025, 7, 15))
     rows = spark.createDataFrame([(1, day - 1), (2, day), (3, day + 12 * 3600 * 10**9), (4, None)], "id INT, time_ns LONG")
     req = parse_periods(spark.createDataFrame(
-        [(1, "20250715"), (2, "2025071512"), (3, "20250716..20250715"), (4, "bad"), (5, "20250714..20250716")],
+        [(1, "20250715"), (2, "2025071512"), (3, "20250716..20250715"), (4, "bad"), (5, "20250714..20250716"),
+         (6, "20250715..99991231"), (7, "00010101..00010103"), (8, "99991231")],
         "request_id INT, period STRING"))
     got = sorted((r.request_id, r.id) for r in slice_by_periods(rows, req).collect())
-    assert got == [(1, 2), (1, 3), (2, 3), (5, 1), (5, 2), (5, 3)]
+    assert got == [(1, 2), (1, 3), (2, 3), (5, 1), (5, 2), (5, 3), (6, 2), (6, 3)]
 
 
 def test_to_ns_matches_spark(spark):
