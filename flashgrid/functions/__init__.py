@@ -15,7 +15,6 @@ from flashgrid.functions.times import (
     date_of_ns,
     floor_ns,
     hour_of_ns,
-    micros_to_ns,
     ns_to_timestamp,
     parse_stamp,
     period_key,
@@ -35,7 +34,6 @@ __all__ = [
     "floor_ns",
     "hour_of_ns",
     "idiv",
-    "micros_to_ns",
     "ns_to_timestamp",
     "parse_stamp",
     "period_key",

@@ -34,10 +34,6 @@ def ns_to_timestamp(c: Column | str) -> Column:
     return F.timestamp_micros(idiv(_col(c), NS_PER_US))
 
 
-def micros_to_ns(c: Column | str) -> Column:
-    return _col(c) * F.lit(NS_PER_US)
-
-
 def timestamp_to_ns(c: Column | str) -> Column:
     """Nanoseconds from a TIMESTAMP (an instant, so no time zone is involved)."""
     return F.unix_micros(_col(c)) * F.lit(NS_PER_US)

@@ -66,7 +66,12 @@ class CorrectionModel:
             return F.broadcast(self.rows)
         return self.rows
 
-    def _sources_side(self) -> DataFrame:
+    def cells_side(self) -> DataFrame:
+        """The covered cells, marked for broadcasting if the whole grid would fit."""
+        return F.broadcast(self.cells) if self.spec.cells * 32 <= self.broadcast_limit_bytes else self.cells
+
+    def sources_side(self) -> DataFrame:
+        """The monthly shifts of each source, marked for broadcasting if they fit."""
         # 36 doubles per LUT point.
         if self.n_sources * 400 <= self.broadcast_limit_bytes:
             return F.broadcast(self.sources)
@@ -201,7 +206,7 @@ def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
     rows = model._rows_side().select(
         F.col("iy").alias(f"{_P}iy"), F.col("ib").alias(f"{_P}ib"), F.col("sources").alias(f"{_P}row")
     )
-    sources = model._sources_side().select(
+    sources = model.sources_side().select(
         F.col("source_id").alias(f"{_P}src"), *[F.col(f"{n}_by_month").alias(f"{_P}{n}") for n in SHIFT_COLUMNS]
     )
     staged = staged.withColumn(f"{_P}ib", F.call_function("div", F.col(f"{_P}ix"), F.lit(BLOCK)).cast("int"))
@@ -229,25 +234,11 @@ def _shift_columns() -> dict[str, Column]:
     return out
 
 
-def apply_parallax(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Add the shifts to the position, with no wrap or clip; missing inputs give NULL."""
-    return df.withColumns({
-        lat: finite(lat) + F.col("dlat"),
-        lon: finite(lon) + F.col("dlon"),
-    })
-
-
 def travel_time_ns(dtime_ms: Column) -> Column:
     """The travel time in whole nanoseconds, truncated toward zero."""
     return (dtime_ms * F.lit(float(NS_PER_MS))).cast("long")
 
 
-def apply_travel_time(df: DataFrame, raw_time: str | Column, out: str = "time_ns") -> DataFrame:
-    """Subtract the light travel time from the raw time: ``time_ns = raw - trunc(dtime_ms * 1e6)``."""
-    raw = F.col(raw_time) if isinstance(raw_time, str) else raw_time
-    return df.withColumn(out, raw - travel_time_ns(F.col("dtime_ms")))
-
-
 def correct(
     df: DataFrame,
     model: CorrectionModel,

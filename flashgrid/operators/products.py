@@ -123,33 +123,6 @@ def explode_event_chunks(
     return out.select(*cols)
 
 
-def explode_records(granules: DataFrame, variables: list[str], keys: list[str] | None = None) -> DataFrame:
-    """Align equal-length per-record arrays of a granule row into one row per record.
-
-    Only the listed ``variables`` are zipped; per-frame arrays must be left out
-    (``arrays_zip`` would pad shorter arrays with NULL).  ``keys`` are copied to
-    every record.
-    """
-    keys = keys or ["granule_name"]
-    zipped = F.arrays_zip(*[F.col(v) for v in variables])
-    return granules.select(*keys, F.posexplode(zipped).alias("position", "rec")).select(
-        *keys, "position", *[F.col(f"rec.{v}").alias(v) for v in variables]
-    )
-
-
-def normalize_time(df: DataFrame, time_col: str | None = None) -> DataFrame:
-    """Make a product's own time variable the canonical ``time_ns``.
-
-    Without ``time_col`` the first column whose name contains ``time`` is used.
-    """
-    if time_col is None:
-        candidates = [c for c in df.columns if "time" in c]
-        if not candidates:
-            raise ValueError("no column name contains 'time'")
-        time_col = candidates[0]
-    return df.withColumnRenamed(time_col, "time_ns")
-
-
 def center_radiance(df: DataFrame, columns: tuple[str, ...] = ("pixel_radiance", "pixel_background_radiance")) -> DataFrame:
     """Replace each 3 x 3 radiance window by its centre element ``[1][1]`` (NULL if absent)."""
     return df.withColumns({c: F.get(F.get(F.col(c), 1), 1) for c in columns if c in df.columns})

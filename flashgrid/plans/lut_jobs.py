@@ -33,9 +33,8 @@ def _grid_with_sources(spark: SparkSession, root: str, spec: GridSpec) -> DataFr
     """Every grid cell with its nearest source's monthly arrays (NULL source when uncovered)."""
     model = correction_model(spark, root, spec)
     grid = regular_grid(spark, spec)
-    # Both small tables are bounded: cells by the grid size, sources by the LUT size.
-    cells = grid.join(F.broadcast(model.cells), ["iy", "ix"], "left")
-    return cells.join(F.broadcast(model.sources.drop("lat", "lon")), "source_id", "left")
+    cells = grid.join(model.cells_side(), ["iy", "ix"], "left")
+    return cells.join(model.sources_side().drop("lat", "lon"), "source_id", "left")
 
 
 def correction_grid_for_date(
