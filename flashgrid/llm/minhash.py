@@ -36,6 +36,16 @@ class NearCopies:
     width: int = 3
     #: Shingles compared in one task; larger groups are compared in blocks.
     block: int = 2_000_000
+    #: Sketches compared in one task; tables with more of them are compared in blocks.
+    sketches: int = 16_384
+
+    @property
+    def agreement(self) -> float:
+        """The least share of equal minhashes of a pair whose full sets are compared.
+
+        Sketches that agree in far fewer places than the least similar link only met by chance.
+        """
+        return self.percent / 100 - 0.35
 
 
 _SKETCH = "n long, print binary, left array<long>, right array<long>, sketch binary"
@@ -101,6 +111,62 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(axis=1))
 
 
+def linked_sketches(sketches: np.ndarray, label: np.ndarray, least: float) -> np.ndarray:
+    """Labels of the classes that links of sketches with ``least`` agreement or more make.
+
+    ``sketches`` has a column for each document; documents with one ``label`` are linked
+    already.  Every document is compared with all later ones of other classes.
+    """
+    label, kind = label.copy(), np.min_scalar_type(len(sketches))
+    for k in range(len(label) - 1):
+        other = np.flatnonzero(label != label[k])
+        if not len(other):
+            break
+        later = other[np.searchsorted(other, k) :]
+        rest = sketches[:, k + 1 :] if 2 * len(later) > len(label) - k else sketches[:, later]
+        equal = np.add.reduce((rest == sketches[:, k : k + 1]).view(np.uint8), axis=0, dtype=kind)
+        near = np.flatnonzero(equal >= least * len(sketches))
+        if len(near):
+            near = near + k + 1 if rest.shape[1] == len(label) - k - 1 else later[near]
+            label[np.isin(label, label[near])] = label[k]
+    return label
+
+
+def _remaining_links(rest: DataFrame, prints: DataFrame, options: NearCopies) -> DataFrame:
+    """Links ``a, b`` among the members of tables whose centre resembles only some of them.
+
+    ``rest`` has ``key, id, linked``: the members of each table but its centre and those
+    nearly equal to it, and whether a link to the centre was found.
+    """
+    tables = rest.groupBy("key").agg(F.count("id").alias("n"), F.min("linked").alias("all"))
+    tables = tables.where("n > 1 and not all").select("key", F.ceil(F.col("n") / options.sketches).alias("parts"))
+    rest = rest.join(tables, "key").checkpoint()
+    # Each two parts of a large table meet in one task; small tables share tasks.
+    part, parts = F.pmod(F.xxhash64("id"), F.col("parts")), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    meet = F.transform(parts, lambda other: F.xxhash64("key", F.least(part, other), F.greatest(part, other)))
+    rest = rest.select("id", "linked", F.explode(meet).alias("place"))
+    tasks = rest.count() // options.sketches + 1
+    rest = rest.join(prints, "id").withColumn("task", F.pmod("place", F.lit(tasks)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place").combine_chunks()
+        ids, places = (table.column(name).to_numpy() for name in ("id", "place"))
+        linked = table.column("linked").to_numpy()
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        cuts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1], [True]]))
+        found = np.arange(len(ids))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if b - a > 1:
+                label = np.where(linked[a:b], -1, np.arange(b - a))
+                label = linked_sketches(np.ascontiguousarray(sketches[a:b].T), label, options.agreement)
+                _, first, of = np.unique(label, return_index=True, return_inverse=True)
+                found[a:b] = a + first[of]
+        links = np.flatnonzero(found != np.arange(len(ids)))
+        return pa.table({"a": ids[links], "b": ids[found[links]]})
+
+    return rest.groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+
+
 def linked_sets(sets: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """For each set the index of the first set of its class, by links of ``percent`` or more.
 
@@ -164,9 +230,10 @@ def near_copy_classes(docs: DataFrame, options: NearCopies = NearCopies()) -> Da
     ``doc_id`` stand alone with a null class and are kept; rows that repeat a ``doc_id``
     share its class.
 
-    Equal sets are compared once.  Candidates that share a table form groups through one
-    pseudo-randomly chosen centre of each table, never through all pairs, and each group
-    is compared on full sets in one task or, when it is large, in blocks.
+    Equal sets are compared once.  Candidates that share a table form groups: sketches of
+    all members are compared with a pseudo-randomly chosen centre of the table, and those
+    that don't resemble it with one another.  Each group is compared on full sets in one
+    task or, when it is large, in blocks.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _sketches(options)("text").alias("s"))
@@ -187,12 +254,16 @@ def near_copy_classes(docs: DataFrame, options: NearCopies = NearCopies()) -> Da
     tables = tables.select("id", F.xxhash64("i", "x", "j", "y").alias("key"))
     centres = tables.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id")).alias("c"), F.count("id").alias("n"))
     near = tables.join(centres.where("n > 1").select("key", F.col("c.id").alias("c")), "key").where("id <> c")
-    near = near.select("id", "c").distinct()
+    near = near.groupBy("id", "c").agg(F.collect_list("key").alias("keys"))
     prints = sets.select("id", "sketch")
     near = near.join(prints, "id").join(prints.toDF("c", "other"), "c")
-    # Sketches that agree in far fewer places than the least similar link only met by chance.
-    near = near.where(_agreement("sketch", "other") >= options.percent / 100 - 0.35)
-    groups = connected_components(near.select(F.col("id").alias("a"), F.col("c").alias("b")))
+    near = near.select("id", "c", "keys", _agreement("sketch", "other").alias("agreement"))
+    # What resembles a document that is nearly equal to the centre also resembles the centre.
+    near = near.withColumn("keys", F.when(F.col("agreement") < 0.8, F.col("keys"))).checkpoint()
+    linked = F.col("agreement") >= options.agreement
+    rest = near.select(F.explode("keys").alias("key"), "id", linked.alias("linked"))
+    near = near.where(linked).select(F.col("id").alias("a"), F.col("c").alias("b"))
+    groups = connected_components(near.union(_remaining_links(rest, prints, options)))
     sizes = rows.select("doc_id", "n").groupBy("doc_id").agg(F.max("n").alias("n"))
     groups = groups.join(sizes, groups["node"] == sizes["doc_id"]).select(F.col("node").alias("id"), F.col("component").alias("grp"), "n")
     totals = groups.groupBy("grp").agg(F.sum("n").alias("total"), F.count("id").alias("members"))

@@ -58,6 +58,16 @@ def test_near_copies_equal_brute_force(spark, block):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(plain_classes(texts, 2, 80)))
 
 
+@pytest.mark.parametrize("sketches", [16_384, 20])
+def test_near_copies_among_many_texts_of_common_words(spark, sketches):
+    some = random.Random(8)
+    texts = [some.sample(WORDS[:220], 40) for _ in range(4000)]
+    texts += [[*text, "more"] for text in texts[:60]]
+    options = minhash.NearCopies(words=1, percent=95, keys=4, width=1, sketches=sketches)
+    found = minhash.near_copy_classes(documents(spark, [" ".join(t) for t in texts]), options).where("not kept").collect()
+    assert {r.doc_id: r.component_id for r in found} == {4000 + k: k for k in range(60)}
+
+
 def test_one_copy_stays_with_its_columns(spark):
     text = prose(50)
     docs = documents(spark, [text, text, text, None, "", text], [4, 2, 2, 7, 8, None])
