@@ -24,7 +24,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Za-z])30[0-9A-Fa-f]{46,}")
-_BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,}(?==|\r?\n|$))*={0,2}")
+#: The first line of a key: Base64 of a DER sequence or of OpenSSH's mark, also after a written-out line end.
+_BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-P]|b3BlbnNz)[A-Za-z0-9+/]{40,}")
+#: A further line, after white space or line ends written as \n or \r\n, in strings within strings as \\n.
+_BASE64_LINE = re.compile(r"(?:\\+[nrt]|\s)+([A-Za-z0-9+/]+)")
+_PADDING = re.compile("={0,2}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{9,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -73,6 +77,40 @@ def is_private_key(data: bytes) -> bool:
     return tags[:2] == [0x30, 4] or tags[:8] == [2] * 8 or tags[:1] == [4]
 
 
+def _needed(data: bytes) -> int:
+    """Bytes of the private key that ``data`` begins with, as far as it tells; 0 for other data."""
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
+        for size in (0, 0, 0, 4, 0):  # cipher, key derivation, its options, number of keys and public part, private part
+            at += size
+            if at + 4 > len(data):
+                return at + 4
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        return at
+    try:
+        tag, at, end = _field(data, 0, 1 << 40)
+        version, start, stop = _field(data, at, end)
+    except ValueError:
+        return 0
+    return end if tag == 0x30 and version == 2 and stop - start == 1 and data[start] <= 1 else 0
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each Base64 private key, however its lines are parted."""
+    at = 0
+    while first := _BASE64_KEY.search(text, at):
+        at = end = first.end()
+        lines, size, needed = [first[0]], len(first[0]), 0
+        while needed < (needed := _needed(_decoded("".join(lines)))):
+            while 3 * size < 4 * needed and (line := _BASE64_LINE.match(text, end)):
+                lines.append(line[1])
+                size += len(line[1])
+                end = line.end()
+        if needed and is_private_key(_decoded("".join(lines))):
+            at = _PADDING.match(text, end).end()
+            yield first.start(), at
+
+
 def is_signed_token(header: str) -> bool:
     """Whether the first part of a dotted token is a JSON header that names its algorithm."""
     try:
@@ -83,7 +121,6 @@ def is_signed_token(header: str) -> bool:
 
 
 def _decoded(text: str) -> bytes:
-    text = "".join(text.split()).rstrip("=")
     if len(text) % 4 == 1:
         text = text[:-1]
     return base64.b64decode(text + "=" * (-len(text) % 4))
@@ -103,7 +140,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         for m in _HEX_KEY.finditer(text):
             if is_private_key(binascii.unhexlify(m[0][: len(m[0]) & ~1])):
                 spans.append(("private_key", *m.span()))
-        spans += [("private_key", *m.span()) for m in _BASE64_KEY.finditer(text) if is_private_key(_decoded(m[0]))]
+        spans += [("private_key", *span) for span in _base64_keys(text)]
         spans += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[1])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -207,6 +207,22 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert [r.text for r in secret_scan.redact_secrets(docs).collect()] == ["é [secret]!", None, "", "plain"]
 
 
+def test_private_keys_are_found_however_their_lines_are_parted():
+    # Made-up keys: the structure of real ones around zeros or counted bytes.
+    text = lambda data: len(data).to_bytes(4, "big") + data
+    openssh = b"openssh-key-v1\0" + text(b"none") + text(b"none") + text(b"") + b"\0\0\0\1" + text(bytes(51)) + text(bytes(range(136)))
+    keys = [der(0x30, der(2, b"\0") + der(0x30, der(6, b"*\x86H")) + der(4, bytes(size))) for size in (170, 171, 172, 1200)]
+    for key in [*keys, openssh]:
+        code = base64.b64encode(key).decode()
+        lines = [code[k : k + 64] for k in range(0, len(code), 64)]
+        for end in ("", "\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t", " ", "  \n"):
+            body = end.join(lines)
+            for before, after in ((f"-----BEGIN PRIVATE KEY-----{end}", f"{end}-----END PRIVATE KEY-----"), ("key: ", " and more words"), (f"{'MA' * 30} ", f" {body}")):
+                whole = before + body + after
+                spans = [whole[a:b] for kind, a, b in secret_scan.find_secrets(whole) if kind == "private_key"]
+                assert spans == [body] * whole.count(body)
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     items = [prose(30) for _ in range(5)]
     changed = items[1].split()
