@@ -56,9 +56,9 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Score all documents by a model of word pairs, learned from six sevenths of them."""
+    """Score all documents by a model of runs of three words, learned from six sevenths of them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", F.coalesce(_crc32_of_id(7) == 2, F.lit(False)).alias("held_out"))
-    model = ngram_lm.train(docs.where("not held_out"), f"{job_folder(spark, 'word-pairs')}")
+    model = ngram_lm.train(docs.where("not held_out"), job_folder(spark, "word-runs"), order=3)
     rows = docs.select("doc_id", "held_out", ngram_lm.score(model).alias("s"))
     return rows.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
 

@@ -1,7 +1,7 @@
-"""An interpolated modified Kneser-Ney model of word pairs, for scoring text.
+"""An interpolated modified Kneser-Ney model of runs of words, for scoring text.
 
-Spark counts words and pairs, and tasks store them as sorted hash arrays in files that the
-scoring workers map into memory.  A pair's key has half of the hash of each of its words.
+Spark counts words and runs, and tasks store them as sorted hash arrays in files that the
+scoring workers map into memory.  Words, runs and contexts have hashes of 64 bits.
 """
 
 from __future__ import annotations
@@ -17,52 +17,87 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from flashgrid.llm.words import slices, word_hashes
+from flashgrid.llm.words import mix, slices, word_hashes
 from flashgrid.session import checkpoint_root, local_path
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_HALF = np.uint64(32)
 #: Tokens counted in a task before it passes its counts on.
 _COUNTED = 3_000_000
 #: Text for each file of the model, in bytes.
 _TEXT_PER_BUCKET = 1 << 24
-_CONTEXT = np.dtype([("word", "<u4"), ("one", "<u4"), ("two", "<u4"), ("more", "<u4"), ("total", "<u8")])
+_CONTEXT = np.dtype([("key", "<u8"), ("one", "<u4"), ("two", "<u4"), ("more", "<u4"), ("total", "<u8")])
+#: The kind of plain word counts; runs of ``k`` words have the kind ``k``.
+_WORDS = 0
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's words and its end, what stands before each, and where texts start."""
+def _runs(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each word and each text's end, with the words before it above it, and where texts start."""
     words, bounds = word_hashes(texts)
-    return np.insert(words, bounds[1:], _END), np.insert(words, bounds[:-1], _START), bounds[:-1] + np.arange(len(texts))
+    tokens, starts = np.insert(words, bounds[1:], _END), bounds[:-1] + np.arange(len(texts))
+    place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
+    return np.stack([np.where(place < k, _START, np.roll(tokens, k)) for k in range(order - 1, -1, -1)]), starts
 
 
-def _keys(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (before >> _HALF << _HALF) | (tokens >> _HALF)
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """The hash of each column's words in their order."""
+    out = np.zeros(runs.shape[1], np.uint64)
+    for words in runs:
+        out = mix(out + words)
+    return out
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of each one's counts."""
-    if not len(keys):
-        return keys, counts
+def _keys(runs: np.ndarray, bits: int) -> np.ndarray:
+    """A key for each column, with the bucket of its context in the first bits."""
+    if len(runs) == 1:
+        return _joined(runs)
+    rest = np.uint64(64 - bits)
+    return (_joined(runs[:-1]) >> rest << rest) | (_joined(runs) >> np.uint64(bits))
+
+
+def _summed(runs: np.ndarray, counts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, their runs, and the sum of each one's counts."""
+    keys = _keys(runs, bits)
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order].astype(np.int64), first)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sums = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else counts
+    return keys[first], runs[:, order[first]], sums
+
+
+def _cuts(keys: np.ndarray, bits: int) -> list[int]:
+    """Where each bucket begins among sorted keys, and their end."""
+    return [0, *np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist(), len(keys)]
+
 
+def _packed(runs: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """Runs and their counts in few bytes: the different words once, and their numbers in place of them."""
+    words, places = np.unique(runs, return_inverse=True)
+    return {
+        "words": words.tobytes(), "places": places.astype(np.min_scalar_type(len(words))).tobytes(),
+        "counts": counts.astype(np.min_scalar_type(counts.max())).tobytes(),
+    }
 
-def _rows(kind: str, keys: np.ndarray, counts: np.ndarray, bits: int, width: int = 64) -> pa.RecordBatch:
-    """Sorted keys and their counts, in a row for each bucket."""
-    cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=keys.dtype) << keys.dtype.type(width - bits))
-    cuts = [0, *cuts.tolist(), len(keys)]
+
+def _unpacked(words: bytes, places: bytes, counts: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    words = np.frombuffer(words, np.uint64)
+    runs = words[np.frombuffer(places, np.min_scalar_type(len(words)))].reshape(length, -1)
+    return runs, np.frombuffer(counts, f"<u{len(counts) // runs.shape[1]}").astype(np.int64)
+
+
+def _rows(kind: int, runs: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Distinct runs and their counts, in a row for each bucket."""
+    keys, runs, counts = _summed(runs, counts, bits)
+    cuts = _cuts(keys, bits)
     used = [k for k in range(1 << bits) if cuts[k] < cuts[k + 1]]
+    packed = [_packed(runs[:, cuts[k] : cuts[k + 1]], counts[cuts[k] : cuts[k + 1]]) for k in used]
     return pa.RecordBatch.from_pydict({
-        "kind": pa.array([kind] * len(used), pa.string()), "bucket": pa.array(used, pa.int32()),
-        "keys": pa.array([keys[cuts[k] : cuts[k + 1]].tobytes() for k in used], pa.binary()),
-        "counts": pa.array([counts[cuts[k] : cuts[k + 1]].astype("<u4").tobytes() for k in used], pa.binary()),
+        "kind": pa.array([kind] * len(used), pa.int32()), "bucket": pa.array(used, pa.int32()),
+        **{name: pa.array([row[name] for row in packed], pa.binary()) for name in ("words", "places", "counts")},
         "stats": pa.nulls(len(used), pa.list_(pa.int64())),
     })
 
 
-_SCHEMA = "kind string, bucket int, keys binary, counts binary, stats array<long>"
+_SCHEMA = "kind int, bucket int, words binary, places binary, counts binary, stats array<long>"
 
 
 def _save(path: str, name: str, array: np.ndarray) -> None:
@@ -84,16 +119,17 @@ def _discounts(counts: list[int]) -> list[float]:
 
 
 @dataclass(frozen=True)
-class PairModel:
-    """A stored model: its folder, bits of the bucket number, and totals."""
+class NgramModel:
+    """A stored model: its folder, longest run of words, bits of the bucket number, and totals."""
 
     path: str
+    order: int
     bits: int
     #: All training tokens and how many differ.
     tokens: int
     distinct: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    #: For runs of 1, 2 and more words, what is taken from their counts.
+    discounts: tuple[tuple[float, ...], ...]
     #: Distinct pairs, and how many words follow 1, 2, or more different words.
     pairs: int
     followers: tuple[int, ...]
@@ -102,54 +138,52 @@ class PairModel:
     def _files(self) -> dict[str, np.ndarray]:
         return {name[:-4]: np.load(f"{self.path}/{name}", mmap_mode="r") for name in os.listdir(self.path) if name[0] != "."}
 
-    def _find(self, kind: str, keys: np.ndarray, width: int = 64) -> np.ndarray:
-        """The values of sorted keys; 0 where there is none."""
-        bits = self.bits
-        cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=keys.dtype) << keys.dtype.type(width - bits))
-        cuts = [0, *cuts.tolist(), len(keys)]
-        out = np.zeros(len(keys), _CONTEXT if kind == "context" else np.int64)
-        for k in range(1 << bits):
-            if cuts[k] < cuts[k + 1] and f"{kind}-{k}" in self._files:
-                known, own = self._files[f"{kind}-{k}"], keys[cuts[k] : cuts[k + 1]]
-                words = known["word"] if kind == "context" else known
+    def _find(self, kind: int, keys: np.ndarray, context: bool = False) -> np.ndarray:
+        """The counts of keys, or what is known of them as contexts; 0 where there is none."""
+        keys, places = np.unique(keys, return_inverse=True)
+        cuts = _cuts(keys, self.bits)
+        out = np.zeros(len(keys), _CONTEXT if context else np.int64)
+        for k in range(1 << self.bits):
+            name = f"{kind}-context-{k}" if context else f"{kind}-{k}"
+            if cuts[k] < cuts[k + 1] and name in self._files:
+                known, own = self._files[name], keys[cuts[k] : cuts[k + 1]]
+                words = known["key"] if context else known
                 at = np.minimum(np.searchsorted(words, own), len(words) - 1)
                 hit = words[at] == own
-                values = known if kind == "context" else self._files[f"{kind}-counts-{k}"]
+                values = known if context else self._files[f"{kind}-counts-{k}"]
                 out[cuts[k] : cuts[k + 1]][hit] = values[at[hit]]
-        return out
+        return out[places]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, those known from training, and log10 probabilities of the
         add-one word model (``base_score``) and of this one (``score``)."""
-        tokens, before, starts = _tokens(texts)
-        words, of_word = np.unique(tokens, return_inverse=True)
-        seen = self._find("word", words)
+        runs, starts = _runs(texts, self.order)
+        words = _joined(runs[-1:])
+        seen = self._find(_WORDS, words)
         base = np.log10((seen + 1) / (self.tokens + self.distinct + 1))
-        follows = self._find("follow", (words >> _HALF).astype(np.uint32), 32)
-        taken = np.array(self.word_discounts)
+        follows, taken = self._find(1, words), np.array(self.discounts[0])
         rest = taken[1:] @ np.array(self.followers) / self.pairs if self.pairs else 1.0
-        alone = np.maximum(follows - taken[np.minimum(follows, 3)], 0) / max(1, self.pairs) + rest / (self.distinct + 1)
-        contexts, of_context = np.unique((before >> _HALF).astype(np.uint32), return_inverse=True)
-        context = self._find("context", contexts, 32)
-        taken = np.array(self.pair_discounts)
-        total = np.maximum(context["total"], 1).astype(np.float64)
-        back = np.where(context["total"] > 0, (taken[1] * context["one"] + taken[2] * context["two"] + taken[3] * context["more"]) / total, 1.0)
-        pairs, of_pair = np.unique(_keys(tokens, before), return_inverse=True)
-        count = self._find("pair", pairs)
-        count = np.maximum(count - taken[np.minimum(count, 3)], 0)[of_pair]
-        chance = np.log10(count / total[of_context] + back[of_context] * alone[of_word])
-        known = (seen > 0).astype(np.int64)
-        sums = [np.add.reduceat(x, starts) if len(starts) else x[:0] for x in (known[of_word], base[of_word], chance)]
-        return dict(zip(("n_tokens", "n_known", "base_score", "score"), [np.diff(np.append(starts, len(tokens))), *sums]))
-
-
-def train(docs: DataFrame, path: str) -> PairModel:
-    """Learn from all rows of ``docs.text`` and store the model below ``path``.
+        chance = np.maximum(follows - taken[np.minimum(follows, 3)], 0) / max(1, self.pairs) + rest / (self.distinct + 1)
+        for k in range(2, self.order + 1):
+            taken = np.array(self.discounts[k - 1])
+            context = self._find(k, _joined(runs[-k:-1]), context=True)
+            total = np.maximum(context["total"], 1).astype(np.float64)
+            back = np.where(context["total"] > 0, (taken[1] * context["one"] + taken[2] * context["two"] + taken[3] * context["more"]) / total, 1.0)
+            count = self._find(k, _keys(runs[-k:], self.bits))
+            chance = np.maximum(count - taken[np.minimum(count, 3)], 0) / total + back * chance
+        sums = [np.add.reduceat(x, starts) if len(starts) else x[:0] for x in ((seen > 0).astype(np.int64), base, np.log10(chance))]
+        return dict(zip(("n_tokens", "n_known", "base_score", "score"), [np.diff(np.append(starts, len(words))), *sums]))
+
+
+def train(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
+    """Learn runs of up to ``order`` words (2 or more) from all rows of ``docs.text``; store the model below ``path``.
 
     ``path`` is a new folder that the driver and all workers mount.  Words are lower-cased
     (A-Z) and parted by white space; each text ends with one more token, and null texts
     are empty.  The number of files grows with the text, so that each stays small.
     """
+    if order < 2:
+        raise ValueError("a model needs runs of two words or more")
     checkpoint_root(docs.sparkSession)
     if ":" in path.split("/")[0] and not path.startswith("file:"):
         raise ValueError("the model's folder must be one that workers mount, to map its files into memory")
@@ -161,8 +195,8 @@ def train(docs: DataFrame, path: str) -> PairModel:
         held, size = [], 0
         for batch in batches:
             for texts in slices(batch.column(0)):
-                held.append(_tokens(texts)[:2])
-                size += len(held[-1][0])
+                held.append(_runs(texts, order)[0])
+                size += held[-1].shape[1]
                 if size >= _COUNTED:
                     yield from passed_on(held)
                     held, size = [], 0
@@ -170,47 +204,53 @@ def train(docs: DataFrame, path: str) -> PairModel:
             yield from passed_on(held)
 
     def passed_on(held: list) -> Iterator[pa.RecordBatch]:
-        tokens, before = (np.concatenate([h[k] for h in held]) for k in (0, 1))
-        yield _rows("pair", *np.unique(_keys(tokens, before), return_counts=True), bits)
-        yield _rows("word", *np.unique(tokens, return_counts=True), bits)
+        runs = np.concatenate(held, axis=1)
+        held.clear()
+        once = np.ones(runs.shape[1], np.int64)
+        yield _rows(order, runs, once, bits)
+        yield _rows(_WORDS, runs[-1:], once, bits)
 
     def merge(table: pa.Table) -> pa.Table:
         kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
-        width = "<u4" if kind == "follow" else "<u8"
-        keys = np.concatenate([np.frombuffer(k.as_buffer(), width) for k in table.column("keys")])
-        keys, counts = _summed(keys, np.concatenate([np.frombuffer(k.as_buffer(), "<u4") for k in table.column("counts")]))
+        columns = [table.column(name).to_pylist() for name in ("words", "places", "counts")]
+        parts = [_unpacked(*row, max(kind, 1)) for row in zip(*columns)]
+        keys, runs, counts = _summed(np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[1] for p in parts]), bits)
         _save(path, f"{kind}-{bucket}", keys)
-        _save(path, f"{kind}-counts-{bucket}", counts.astype("<u4" if counts.max() < 1 << 32 else "<u8"))
+        _save(path, f"{kind}-counts-{bucket}", counts.astype(np.min_scalar_type(counts.max())))
         out = []
-        if kind == "pair":
-            first = np.flatnonzero(np.append(True, keys[1:] >> _HALF != keys[:-1] >> _HALF))
+        if kind > 1:
+            contexts = _joined(runs[:-1])
+            by = np.argsort(contexts)
+            contexts, sorted_counts = contexts[by], counts[by]
+            first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
             context = np.zeros(len(first), _CONTEXT)
-            context["word"] = keys[first] >> _HALF
-            context["total"] = np.add.reduceat(counts, first)
-            for name, has in (("one", counts == 1), ("two", counts == 2), ("more", counts > 2)):
+            context["key"] = contexts[first]
+            context["total"] = np.add.reduceat(sorted_counts, first)
+            for name, has in (("one", sorted_counts == 1), ("two", sorted_counts == 2), ("more", sorted_counts > 2)):
                 context[name] = np.add.reduceat(has.astype(np.int64), first)
-            _save(path, f"context-{bucket}", context)
-            out.append(_rows("follow", *np.unique(keys.astype(np.uint32), return_counts=True), bits, 32))
+            _save(path, f"{kind}-context-{bucket}", context)
+            # A shorter run counts the different words before it; at a text's start there are none, and it counts itself.
+            out.append(_rows(kind - 1, runs[1:], np.where(runs[1] == _START, counts, 1), bits))
         stats = [int((counts == k).sum()) for k in (1, 2, 3, 4)] + [len(counts), int(counts.sum())]
         out.append(pa.RecordBatch.from_pydict({
-            "kind": [f"{kind} stats"], "bucket": pa.array([bucket], pa.int32()), "keys": pa.nulls(1, pa.binary()),
-            "counts": pa.nulls(1, pa.binary()), "stats": pa.array([stats], pa.list_(pa.int64())),
+            "kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()),
+            **{name: pa.nulls(1, pa.binary()) for name in ("words", "places", "counts")}, "stats": pa.array([stats], pa.list_(pa.int64())),
         }))
         return pa.Table.from_batches(out)
 
-    counts = docs.select("text").mapInArrow(count, _SCHEMA)
-    merged = counts.groupBy("kind", "bucket").applyInArrow(merge, _SCHEMA).checkpoint()
-    follows = merged.where("kind = 'follow'").groupBy("kind", "bucket").applyInArrow(merge, _SCHEMA).checkpoint()
-    totals = {k: np.zeros(6, np.int64) for k in ("pair stats", "word stats", "follow stats")}
-    for kind, stats in merged.union(follows).where("stats is not null").select("kind", "stats").collect():
-        totals[kind] += stats
-    pair, word, follow = (totals[f"{k} stats"].tolist() for k in ("pair", "word", "follow"))
+    rows, totals = docs.select("text").mapInArrow(count, _SCHEMA), np.zeros((order + 1, 6), np.int64)
+    for _ in range(order):
+        rows = rows.where("stats is null").groupBy("kind", "bucket").applyInArrow(merge, _SCHEMA).checkpoint()
+        for kind, stats in rows.where("stats is not null").select("kind", "stats").collect():
+            totals[kind] += stats
+    words, follow = totals[_WORDS].tolist(), totals[1].tolist()
     followers = (follow[0], follow[1], follow[4] - follow[0] - follow[1])
     os.makedirs(path, exist_ok=True)
-    return PairModel(path, bits, word[5], word[4], tuple(_discounts(pair[:4])), tuple(_discounts(follow[:4])), follow[5], followers)
+    discounts = tuple(tuple(_discounts(t[:4])) for t in totals[1:].tolist())
+    return NgramModel(path, order, bits, words[5], words[4], discounts, follow[5], followers)
 
 
-def score(model: PairModel, text: str = "text") -> Column:
+def score(model: NgramModel, text: str = "text") -> Column:
     """A column with ``n_tokens, n_known, base_score, score`` of a text column; null texts are empty."""
 
     @arrow_udf("n_tokens long, n_known long, base_score double, score double")

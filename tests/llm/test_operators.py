@@ -8,6 +8,7 @@ import gzip
 import json
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -180,6 +181,41 @@ def test_pair_model_sums_to_one(spark, tmp_path):
     assert model.score(pa.array([own]))["score"][0] > model.score(pa.array([" ".join(sorted(own.split()))]))["score"][0]
 
 
+def plain_model(texts, order):
+    """The chance of a word after others, by counts in dictionaries."""
+    texts = [["<s>"] * (order - 1) + (t or "").split() + ["</s>"] for t in texts]
+    counts = {order: Counter(tuple(t[k : k + order]) for t in texts for k in range(len(t) - order + 1))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter()
+        for run, count in counts[k + 1].items():
+            counts[k][run[1:]] += count if run[1] == "<s>" else 1
+    taken = {k: ngram_lm._discounts([list(c.values()).count(n) for n in (1, 2, 3, 4)]) for k, c in counts.items()}
+
+    def chance(run):
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        known, less = counts[len(run)], taken[len(run)]
+        after = [c for r, c in known.items() if r[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        own = max(known[run] - less[min(known[run], 3)], 0)
+        return (own + sum(less[min(c, 3)] for c in after) * chance(run[1:])) / sum(after)
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_a_plain_model(spark, tmp_path, order):
+    texts = [" ".join(RANDOM.choices("abcdefg", [9, 7, 5, 3, 2, 1, 1], k=RANDOM.randrange(9))) for _ in range(60)] + [None]
+    model = ngram_lm.train(documents(spark, texts), str(tmp_path / "model"), order=order)
+    chance = plain_model(texts, order)
+    assert sum(chance((*"abc"[: order - 1], w)) for w in [*"abcdefg", "</s>", "unseen"]) == pytest.approx(1)
+    asked = [*texts[:20], "", "unseen a b", "g g g g a"]
+    for text, found in zip(asked, model.score(pa.array(asked))["score"]):
+        words = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        assert found == pytest.approx(sum(np.log10(chance(tuple(words[k : k + order]))) for k in range(len(words) - order + 1)))
+
+
 def test_languages(spark):
     rows = [(f"{a} {b} {a}", lang) for lang, words in (("xx", "kola mila tola"), ("yy", "éstre dröm wyk")) for a in words.split() for b in words.split()]
     docs = spark.createDataFrame(rows + [(None, "xx"), ("mila", None), ("12 !", "yy")], "text string, lang string")
