@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flashgrid.llm import byte_bpe, cover_tree, decontaminate, language_id, minhash, ngram_lm, secret_scan, sharding, token_files, tokenizer_json, warc
+from flashgrid.llm import (
+    byte_bpe, cover_tree, decontaminate, language_id, license_scan, minhash, ngram_lm, orchard, secret_scan, sharding, token_files, tokenizer_json, warc,
+)
 from flashgrid.session import job_folder
 from flashgrid.sources.tables import read_table
 
@@ -100,3 +103,28 @@ def write_token_files(spark: SparkSession, root: str, tokenizers: str | None = N
     rows = token_files.read_files(spark, f"{path}/files")
     rows = rows.select("file", "first", "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
     return token_files.with_starts(rows.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 centroids of every embedding, with the squared distances summed by cluster and over all."""
+    found, centroids = orchard.cluster_vectors(read_table(spark, root, "embeddings"))
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids.tolist())]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).checkpoint()
+    total = sums.agg(F.sum("cluster_inertia")).first()[0]
+    # One row for each centroid.
+    clusters = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The license wording in every document: places that name a license, and labels of all wording."""
+    docs = read_table(spark, root, "documents").select("doc_id", license_scan.licenses().alias("s")).select("doc_id", "s.*")
+    named = F.filter("found", lambda f: f["phrase"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda f: f["label"]))), ",")
+
+    return docs.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(named["first"]).alias("first_word"),
+        F.array_max(named["first"]).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("found")).alias("labels"), "score")
