@@ -21,6 +21,7 @@ no shuffle of the observations, no Python, and one lazy plan whatever the period
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from flashgrid.functions import NS_PER_MS, date_of_ns, finite, ns_to_timestamp
 from flashgrid.operators.lut import (
+    MONTHS,
     SHIFT_COLUMNS,
     lut_shifts,
     month_bracket_columns,
@@ -86,13 +88,15 @@ def build_correction_model(
     year_wrap: str = "calendar",
     materialize: bool = True,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    months: Sequence[int] | None = None,
 ) -> CorrectionModel:
     """Regrid the LUT geometry once and gather per-source monthly shifts.
 
     Raises ``ValueError`` when the months do not share one set of source positions,
     since per-row blending after regridding would then be wrong.  With
     ``materialize`` the tables are checkpointed into the session's checkpoint
-    folder, so several products reuse them without recomputation.
+    folder, so several products reuse them without recomputation.  With ``months``, the
+    ones that ``lut`` holds, the model serves only dates that need no other.
     """
     spark = lut.sparkSession
     if materialize:
@@ -100,7 +104,7 @@ def build_correction_model(
 
         checkpoint_root(spark)
     # One aggregation over the LUT gives the per-source arrays and the geometry check.
-    sources = source_month_arrays(lut_shifts(lut), with_checks=True)
+    sources = source_month_arrays(lut_shifts(lut), with_checks=True, months=months or MONTHS)
     if materialize:
         sources = sources.checkpoint(eager=True)
     check = sources.agg(F.min(F.col("same_geometry").cast("int")).alias("ok"), F.count(F.lit(1)).alias("n")).first()
@@ -123,7 +127,7 @@ def build_correction_model(
         rows = rows.checkpoint(eager=True)
     cells = cells_from_rows(rows)
     n_sources = sources.count()
-    bounds = travel_time_bounds_ms(lut)
+    bounds = travel_time_bounds_ms(lut, year_wrap)
     return CorrectionModel(cells, rows, sources, spec, n_sources, year_wrap, broadcast_limit_bytes, bounds)
 
 

@@ -9,6 +9,7 @@ surrounding months linearly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,16 @@ def month_bracket(df: DataFrame, date_col: str = "date", year_wrap: str = "calen
     return df.withColumns(month_bracket_columns(date_col, year_wrap))
 
 
+def months_for_dates(dates: list[dt.date]) -> list[int]:
+    """The LUT months that the blend of each date needs (one on a 15th, else two)."""
+    out: set[int] = set()
+    for d in dates:
+        other = d.month if d.day == 15 else d.month - 1 if d.day < 15 else d.month + 1
+        # Both ways to cross the year's end take the same two months.
+        out |= {d.month, (other - 1) % 12 + 1}
+    return sorted(out)
+
+
 def blend(v1: Column, v2: Column, elapsed: Column, span: Column) -> Column:
     """Linear blend of two monthly values: ``v1 + (v2 - v1) * elapsed / span``; ``v1`` on a 15th."""
     return F.when(span == 0, v1).otherwise(v1 + (v2 - v1) * elapsed / span)
@@ -85,20 +96,20 @@ def lut_shifts(lut: DataFrame) -> DataFrame:
     )
 
 
-def source_month_arrays(shifts: DataFrame, with_checks: bool = False) -> DataFrame:
+def source_month_arrays(shifts: DataFrame, with_checks: bool = False, months: Sequence[int] = MONTHS) -> DataFrame:
     """One row per source: position and 12-element arrays of each shift by month.
 
     Copies of a (month, source) row agree, so any of them gives the value.  A month
     without the source gives a NULL element.  The result has one row per source
     point: its size is that of one monthly LUT, whatever the observation volume.
     ``with_checks`` adds ``same_geometry``: the source sits at one finite position
-    in all twelve months, once per month.
+    in all ``months``, once per month.
     """
     aggs = [F.min("lat").alias("lat"), F.min("lon").alias("lon")]
     if with_checks:
         same = (
-            (F.count(F.lit(1)) == 12) & (F.countDistinct("month") == 12)
-            & (F.count("lat") == 12) & (F.count("lon") == 12)
+            (F.count(F.lit(1)) == len(months)) & (F.countDistinct("month") == len(months))
+            & (F.count("lat") == len(months)) & (F.count("lon") == len(months))
             & (F.min("lat") == F.max("lat")) & (F.min("lon") == F.max("lon"))
         )
         aggs.append(same.alias("same_geometry"))
@@ -177,12 +188,15 @@ def interpolate_lut(lut: DataFrame, date: dt.date, year_wrap: str = "calendar")
     )
 
 
-def travel_time_bounds_ms(lut: DataFrame) -> tuple[float, float]:
+def travel_time_bounds_ms(lut: DataFrame, year_wrap: str = "calendar") -> tuple[float, float]:
     """Smallest and largest time shift any row can receive, in ms (uncovered cells shift by 0).
 
     Used to pre-filter raw times before correction; it reads one aggregate of the LUT.
+    ``year_wrap="legacy"`` extrapolates around the year's end, by less than a tenth of the
+    difference between two months.
     """
     row = lut.select(finite("temporal_shift").alias("t")).agg(F.min("t"), F.max("t")).first()
     lo = 0.0 if row[0] is None else min(0.0, float(row[0]))
     hi = 0.0 if row[1] is None else max(0.0, float(row[1]))
-    return lo, hi
+    beyond = (row[1] - row[0]) / 10 if year_wrap == "legacy" and row[1] is not None else 0.0
+    return lo - beyond, hi + beyond

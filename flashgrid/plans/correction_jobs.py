@@ -22,31 +22,36 @@ from flashgrid.operators.periods import parse_periods, period_days, slice_by_per
 from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_rows, to_ns, utc
 from flashgrid.session import job_folder
 from flashgrid.sources import tables as T
-from flashgrid.sources.store import partitions_between, read_corrected, with_period, write_corrected
+from flashgrid.sources.store import SLICE_HOURS, partitions_between, read_corrected, with_period, write_corrected
 
 SPAN = (utc(2025, 7, 14), utc(2025, 7, 21))
 
 
-def corrected_rows(spark: SparkSession, root: str, product: str = "l2lfl", span=SPAN, store: str | None = None) -> DataFrame:
-    """Corrected rows of ``product`` over ``span``: from a saved daily ``store``, or corrected now."""
+def corrected_rows(spark: SparkSession, root: str, product: str = "l2lfl", span=SPAN, store: str | None = None,
+                   granules: str | None = None) -> DataFrame:
+    """Corrected rows of ``product`` over ``span``: from a saved daily ``store``, or corrected now.
+
+    They are corrected from the product's table, or from the folder ``granules`` of its files.
+    """
     if store:
         last = span[1] - dt.timedelta(microseconds=1)
         rows = read_corrected(spark, store, [product]).where(F.col("period").between(f"{span[0]:%Y%m%d}", f"{last:%Y%m%d}"))
         return filter_period(rows, to_ns(span[0]), to_ns(span[1])).select("product", "period", *PRODUCTS[product].columns)
     model = correction_model(spark, root)
-    return corrected_product(spark, root, product, model, span[0], span[1])
+    return corrected_product(spark, root, product, model, span[0], span[1], granules=granules)
 
 
 def correct_to_store(spark: SparkSession, root: str, product: str, store_root: str | None = None, span=SPAN,
-                     granularity: str = "day") -> DataFrame:
+                     granularity: str = "day", granules: str | None = None) -> DataFrame:
     """Correct one product over ``span``, save it partitioned by product and period, read it back.
 
     ``span`` should cover whole periods (days, or hours or minutes by ``granularity``):
     those it touches are replaced in an existing store.
     """
     store = store_root or job_folder(spark, "corrected-store")
-    rows = with_period(corrected_rows(spark, root, product, span), granularity)
-    write_corrected(rows, store, replaces=partitions_between(spark, store, product, *span, granularity))
+    rows = with_period(corrected_rows(spark, root, product, span, granules=granules), granularity)
+    replaced = partitions_between(spark, store, product, *span, granularity)
+    write_corrected(rows, store, replaces=replaced, span=span, slice_hours=SLICE_HOURS.get(product, 1))
     cols = ["product", "period", *PRODUCTS[product].columns]
     return read_corrected(spark, store, [product]).select(*cols)
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flashgrid.functions import finite
 from flashgrid.operators.lut import (
     SHIFT_COLUMNS,
     blend,
@@ -29,6 +30,20 @@ def interpolate_lut_for_date(spark: SparkSession, root: str, date: dt.date = GRI
     return interpolate_lut(T.read_table(spark, root, T.LUT_POINTS), date)
 
 
+def shifts_for_dates(spark: SparkSession, luts: str, dates: DataFrame) -> DataFrame:
+    """The monthly shifts that the days in ``dates`` (one DATE column) need, from the store ``luts`` of monthly parts.
+
+    One row per month and source point, neither blended nor regridded.  Other months' parts
+    aren't opened.
+    """
+    both = month_bracket_columns(F.col(dates.columns[0]))
+    months = dates.select(F.explode(F.array(both["month1"], both["month2"])).alias("month")).where("month IS NOT NULL").distinct()
+    table = T.scan_luts(spark, luts, sorted(row.month for row in months.collect()) or [0])
+    return table.select(
+        "month", "source_id", "lat", "lon", (finite("new_lat_ice") - finite("lat")).alias("dlat"),
+        (finite("new_lon_ice") - finite("lon")).alias("dlon"), finite("temporal_shift").alias("dtime_ms"))
+
+
 def _grid_with_sources(spark: SparkSession, root: str, spec: GridSpec) -> DataFrame:
     """Every grid cell with its nearest source's monthly arrays (NULL source when uncovered)."""
     model = correction_model(spark, root, spec)

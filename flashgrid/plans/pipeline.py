@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flashgrid.functions import NS_PER_MS, parse_stamp, period_key
 from flashgrid.operators.correction import CorrectionModel, build_correction_model, correct
 from flashgrid.operators.filters import filter_detector_box, filter_latlon_box, filter_period, filter_sectors
+from flashgrid.operators.lut import months_for_dates
 from flashgrid.operators.products import (
     FILTER_COLUMNS,
     SECTORS,
@@ -31,6 +32,8 @@ from flashgrid.operators.products import (
 from flashgrid.operators.regrid import GridSpec
 from flashgrid.sources import tables as T
 from flashgrid.sources.catalog import granule_catalog, require_granules, select_granules, stamps
+from flashgrid.sources.granules import scan_granules
+from flashgrid.sources.store import stored_columns
 
 UTC = dt.timezone.utc
 
@@ -43,27 +46,12 @@ class Product:
     columns: tuple      # output columns after product and period
 
 
-FLASH_COLUMNS = (
-    "flash_id", "granule_name", "time_ns", "time", "latitude", "longitude", "radiance",
-    "flash_duration", "flash_footprint", "number_of_groups", "number_of_events", "flash_filter_confidence",
-)
-GROUP_COLUMNS = (
-    "group_id", "flash_id", "granule_name", "time_ns", "time", "latitude", "longitude", "radiance",
-    "number_of_events", "group_filter_confidence",
-)
-FLASH_EVENT_COLUMNS = (
-    "event_id", "granule_name", "sector", "time_ns", "time", "latitude", "longitude", "radiance",
-    "central_pixel_detector_row", "central_pixel_detector_column", "group_id", "flash_id",
-)
-RAW_EVENT_COLUMNS = (
-    "granule_name", "sector", "time_ns", "time", "latitude", "longitude", "radiance",
-    "central_pixel_detector_row", "central_pixel_detector_column", "pixel_radiance", "pixel_background_radiance",
-)
+RAW_EVENT_COLUMNS = stored_columns("l0le")
 
 PRODUCTS = {
-    "l2lfl": Product("l2lfl", T.FLASHES, "LI-2-LFL-", FLASH_COLUMNS),
-    "l2lgr": Product("l2lgr", T.GROUPS, "LI-2-LGR-", GROUP_COLUMNS),
-    "l2lef": Product("l2lef", T.FLASH_EVENTS, "LI-2-LEF-", FLASH_EVENT_COLUMNS),
+    "l2lfl": Product("l2lfl", T.FLASHES, "LI-2-LFL-", stored_columns("l2lfl")),
+    "l2lgr": Product("l2lgr", T.GROUPS, "LI-2-LGR-", stored_columns("l2lgr")),
+    "l2lef": Product("l2lef", T.FLASH_EVENTS, "LI-2-LEF-", stored_columns("l2lef")),
     "l1ble": Product("l1ble", T.EVENT_CHUNKS, "LI-1B-LE-", RAW_EVENT_COLUMNS),
     "l0le": Product("l0le", T.EVENT_CHUNKS, "LI-1B-LE-", RAW_EVENT_COLUMNS),
 }
@@ -160,16 +148,26 @@ def corrected_product(
     granules_until: dt.datetime | None = None,
     lut_date: dt.date | None = None,
     keep_shifts: bool = False,
+    granules: str | None = None,
 ) -> DataFrame:
     """Corrected rows of ``product`` whose corrected time lies in ``[start, end)``.
 
     Without a period every row is returned (NULL times included).  Output columns:
-    ``product, period`` then the product's columns (and the shifts if asked).
+    ``product, period`` then the product's columns (and the shifts if asked).  With
+    ``granules``, a folder of granule files, only the period's files are opened; otherwise
+    the rows come from the product's table, and the file listing says which to take.
     """
-    df, raw = raw_rows(spark, root, product, sectors)
+    lo_ms, hi_ms = model.travel_bounds_ms
+    if granules:
+        if start is None or end is None:
+            raise ValueError("reading granule files needs a period")
+        until = (granules_until or end) + dt.timedelta(milliseconds=hi_ms)
+        files = scan_granules(spark, granules, PRODUCTS[product].pattern, start + dt.timedelta(milliseconds=lo_ms), until)
+        df, raw = prepare_rows(files, product, sectors)
+    else:
+        df, raw = raw_rows(spark, root, product, sectors)
     if start is not None and end is not None:
-        lo_ms, hi_ms = model.travel_bounds_ms
-        if select_files:
+        if select_files and not granules:
             # Rows can be older than the granule that carries them; a caller who wants all of
             # them selects granules beyond the period's end.
             df = selected_granule_rows(spark, root, product, df, start, granules_until or end, (lo_ms, hi_ms))
@@ -182,18 +180,23 @@ def corrected_product(
 _MODELS: dict[tuple, CorrectionModel] = {}
 
 
-def correction_model(spark: SparkSession, root: str, spec: GridSpec = GridSpec(), **kw) -> CorrectionModel:
+def correction_model(spark: SparkSession, root: str, spec: GridSpec = GridSpec(), dates: list[dt.date] | None = None,
+                     luts: str | None = None, **kw) -> CorrectionModel:
     """The correction model of the LUT table below ``root``, built once per session.
 
     Building regrids the LUT geometry (one pass over the grid) and checkpoints the
     two small result tables into the session's checkpoint folder; later jobs of the
     same session and LUT files reuse them, as stored correction grids would be.
+    With ``dates`` it serves these dates alone and reads only the months that they need;
+    ``luts`` is a store of monthly parts (see ``write_luts``) to read instead of the table.
     """
-    lut = T.read_table(spark, root, T.LUT_POINTS)
-    key = (id(spark._jsparkSession), tuple(sorted(lut.inputFiles())), spec, tuple(sorted(kw.items())))
+    months = months_for_dates(dates) if dates else None
+    source = luts or T.table_path(root, T.LUT_POINTS)
+    files = () if luts else tuple(sorted(spark.read.parquet(source).inputFiles()))
+    key = (id(spark._jsparkSession), source, files, spec, tuple(months or ()), tuple(sorted(kw.items())))
     model = _MODELS.get(key)
     if model is None:
-        model = build_correction_model(lut, spec, **kw)
+        model = build_correction_model(T.scan_luts(spark, source, months), spec, months=months, **kw)
         _MODELS[key] = model
     return model
 
@@ -207,16 +210,20 @@ def load_raw_events(
     spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime, product: str = "l0le",
     sectors: tuple[str, ...] = SECTORS, detector_box: tuple[int, int, int, int] | None = None,
     latlon_box: tuple[float, float, float, float] | None = None, keep_filters: bool = False, keep_windows: bool = False,
-    lut_date: dt.date | None = None,
+    lut_date: dt.date | None = None, luts: str | None = None,
 ) -> DataFrame:
     """Corrected raw events of ``[start, end)`` in time order, whichever granule carries them.
 
     ``detector_box`` is ``[row_min, row_max, col_min, col_max]``, ``latlon_box`` is
     ``[north, south, west, east]`` on corrected positions.  With ``lut_date`` one grid serves
-    all rows.  Granules that ended before the period are not flattened; without any granule
-    in the period this is a ``FileNotFoundError``.
+    all rows.  Only the look-up months that ``lut_date`` or the period's days need are read, from
+    the monthly store ``luts`` if given.  Granules that ended before the period are not
+    flattened; without any granule in the period this is a ``FileNotFoundError``.
     """
-    model = correction_model(spark, root)
+    # Light travels for less than a second, so raw times end that much later.
+    last = (end + dt.timedelta(seconds=1)).date()
+    days = [lut_date] if lut_date else [start.date() + dt.timedelta(days=k) for k in range((last - start.date()).days + 1)]
+    model = correction_model(spark, root, dates=days, luts=luts)
     low, high = model.travel_bounds_ms
     found = stamps(F.col("granule_name"))
     first, last = (parse_stamp(F.get(found, k)) for k in (1, 2))

@@ -18,23 +18,24 @@ from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_produ
 from flashgrid.session import checkpoint_root
 from flashgrid.sources import tables as T
 from flashgrid.sources.catalog import granule_catalog
-from flashgrid.sources.store import partitions_between, read_corrected, stored_partitions, write_corrected
+from flashgrid.sources.store import SLICE_HOURS, partitions_between, read_corrected, stored_partitions, write_corrected
 
 
 def reprocess_day(spark: SparkSession, root: str, store_root: str, day: dt.date, product: str = "l2lfl") -> DataFrame:
     """Recompute one UTC day of a product and replace only that day's partition.
 
     The day holds every row whose corrected time falls on it, including rows
-    recorded just after the next midnight and late rows that a later granule carries,
-    up to a year after.  A day without rows is emptied.  Returns the rows written.
+    recorded just after the next midnight and late rows, whichever later granule carries
+    them.  A day without rows is emptied.  Returns the rows written.
     """
     model = correction_model(spark, root)
     start = utc(day.year, day.month, day.day)
     end = start + dt.timedelta(days=1)
-    rows = corrected_product(spark, root, product, model, start, end, granules_until=start + dt.timedelta(days=366))
+    rows = corrected_product(spark, root, product, model, start, end, granules_until=utc(9999, 1, 1))
     checkpoint_root(spark)
     rows = rows.checkpoint()
-    write_corrected(rows, store_root, replaces=partitions_between(spark, store_root, product, start, end).checkpoint())
+    write_corrected(rows, store_root, replaces=partitions_between(spark, store_root, product, start, end).checkpoint(),
+                    span=(start, end), slice_hours=SLICE_HOURS.get(product, 1))
     return rows
 
 

@@ -5,9 +5,10 @@ micro-batch replaces its own files.  Writes replace only the partitions they con
 (dynamic partition overwrite) and those named to be replaced, so reprocessing one day
 leaves every other day's files untouched.  Spark can't write an empty partition: one that
 is replaced gets a placeholder, a row without a time, which ``read_corrected`` leaves out.
-Rows are
-rebalanced by 10-minute cycle and sorted by ``time_ns`` within each written file,
-so no single task has to hold a whole day of events.
+
+A batch job that knows its period deals the rows to tasks by slices of time, so the files of
+a partition follow each other in time and don't overlap; no task holds a whole day of events.
+Row groups are small: whoever wants a few minutes of a day skips the rest of the file.
 """
 
 from __future__ import annotations
@@ -21,6 +22,28 @@ from pyspark.sql import types as T
 
 from flashgrid.functions import NS_PER_HOUR, NS_PER_MINUTE, hour_of_ns, idiv, period_key
 
+#: What each product's rows hold in the store, beside the partition columns.
+STORED_COLUMNS = {
+    "l2lfl": """flash_id bigint, granule_name string, time_ns bigint, time timestamp, latitude double, longitude double, radiance double,
+        flash_duration int, flash_footprint double, number_of_groups int, number_of_events int, flash_filter_confidence double""",
+    "l2lgr": """group_id bigint, flash_id bigint, granule_name string, time_ns bigint, time timestamp, latitude double, longitude double,
+        radiance double, number_of_events int, group_filter_confidence double""",
+    "l2lef": """event_id bigint, granule_name string, sector string, time_ns bigint, time timestamp, latitude double, longitude double,
+        radiance double, central_pixel_detector_row int, central_pixel_detector_column int, group_id bigint, flash_id bigint""",
+}
+STORED_COLUMNS["l1ble"] = STORED_COLUMNS["l0le"] = """granule_name string, sector string, time_ns bigint, time timestamp, latitude double,
+    longitude double, radiance double, central_pixel_detector_row int, central_pixel_detector_column int, pixel_radiance double,
+    pixel_background_radiance double"""
+
+#: Hours of one slice, by how many rows a product has in a day: millions of flashes, tens of millions of groups, more events.
+SLICE_HOURS = {"l2lfl": 24, "l2lgr": 4}
+ROW_GROUP_BYTES = 16 << 20
+
+
+def stored_columns(product: str) -> tuple[str, ...]:
+    """The names of a product's columns in the store."""
+    return tuple(column.split()[0] for column in STORED_COLUMNS[product].split(","))
+
 PARTITION_COLUMNS = ("product", "period", "part")
 
 # Store period keys: a whole UTC day, hour or minute per partition.
@@ -66,31 +89,41 @@ def partitions_between(spark: SparkSession, store_root: str, product: str, start
     )
 
 
+def _in_slices(df: DataFrame, span: tuple[dt.datetime, dt.datetime], hours: int) -> DataFrame:
+    """Deal the rows to tasks by slices of the period, in time order."""
+    start, end = (round(t.timestamp()) * 10**9 for t in span)
+    slices = max(1, -(-(end - start) // (hours * NS_PER_HOUR)))
+    tasks = min(slices, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    place = F.greatest(F.lit(0), F.least(F.lit(slices - 1), idiv(F.col("time_ns") - start, hours * NS_PER_HOUR)))
+    return df.repartitionById(tasks, F.call_function("div", place * tasks, F.lit(slices)).cast("int"))
+
+
 def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", keep_arrays: bool = False,
-                    replaces: DataFrame | None = None, part: str = "base") -> None:
+                    replaces: DataFrame | None = None, part: str = "base", span: tuple[dt.datetime, dt.datetime] | None = None,
+                    slice_hours: int = 1) -> None:
     """Save corrected rows below ``store_root`` partitioned by product, period and part.
 
     ``mode="overwrite"`` replaces the partitions present in ``df`` and all those in
     ``replaces`` (rows of ``stored_partitions``), also where ``df`` has no rows for them;
-    ``mode="append"`` adds files.  Array columns are dropped unless ``keep_arrays``.
+    ``mode="append"`` adds files.  Array columns are dropped unless ``keep_arrays``.  With
+    ``span``, the whole hours that the rows cover, files don't overlap in time; without it,
+    as for the small batches of a stream, only the rows of each file are in time order.
     """
     df = df.withColumn("part", F.lit(part))
     if replaces is not None:
         df = df.unionByName(replaces, allowMissingColumns=True)
     if not keep_arrays:
         df = df.drop(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)])
-    # Rebalance by partition and 10-minute cycle: rows of one store partition meet in
-    # few tasks (few files), and adaptive execution splits any partition that is
-    # much larger than the advisory size, so a hot cycle never lands in one task.
-    staged = df.withColumn("_cycle", idiv(F.col("time_ns"), 10 * NS_PER_MINUTE))
-    clustered = (
-        staged.hint("rebalance", *PARTITION_COLUMNS, "_cycle")
-        .sortWithinPartitions(*PARTITION_COLUMNS, "time_ns")
-        .drop("_cycle")
-    )
+    if span:
+        dealt = _in_slices(df, span, slice_hours)
+    else:
+        # Rows of one partition meet in few tasks, and adaptive execution splits what is too much for one.
+        cycle = idiv(F.col("time_ns"), 10 * NS_PER_MINUTE)
+        dealt = df.withColumn("_cycle", cycle).hint("rebalance", *PARTITION_COLUMNS, "_cycle").drop("_cycle")
     (
-        clustered.write.mode(mode)
+        dealt.sortWithinPartitions(*PARTITION_COLUMNS, "time_ns").write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
+        .option("parquet.block.size", ROW_GROUP_BYTES)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(store_root)
     )
@@ -105,27 +138,19 @@ def read_corrected(
 ) -> DataFrame:
     """Load saved outputs as one table; partition filters prune directories, duplicates stay.
 
-    ``period`` is read back as a string.
+    The columns are those of ``products`` (of all products, if none are named), without
+    opening a file; a column that a row's product doesn't have is NULL.  ``period`` is a string.
     """
+    fields = {f.name: f for p in products or STORED_COLUMNS for f in T.StructType.fromDDL(STORED_COLUMNS[p])}
     # With a schema, partition values stay strings: a period such as 20250714 is not read as a number.
-    # Products have columns of their own, so the files' schemas are merged.
-    found = spark.read.option("mergeSchema", "true").parquet(store_root).schema
-    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in PARTITION_COLUMNS else f.dataType) for f in found])
+    schema = T.StructType([*(T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS), *fields.values()])
     df = spark.read.schema(schema).parquet(store_root)
     # Rows without a time have no period, so a row with a period alone is a placeholder.
     df = df.where(F.col("time_ns").isNotNull() | F.col("period").isNull()).drop("part")
     if products:
         df = df.where(F.col("product").isin(products))
-    if periods:
+    if periods is not None:
         df = df.where(F.col("period").isin(periods))
     if columns:
         df = df.select(*columns)
     return df
-
-
-def merge_by_time(frames: list[DataFrame], tie_breakers: tuple[str, ...] = ()) -> DataFrame:
-    """Concatenate frames by name (missing columns as NULL), keep duplicates, sort by time."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.orderBy("time_ns", *tie_breakers)

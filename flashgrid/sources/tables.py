@@ -8,6 +8,7 @@ they can be composed and tested on their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FLASHES = "flashes"
 GROUPS = "lightning_groups"
@@ -28,47 +29,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_granules(
-    spark: SparkSession,
-    paths: list[str],
-    decoder=None,
-    schema=None,
-) -> DataFrame:
-    """Read all variables of the selected granule files as one dataset.
+#: The look-up tables' columns.
+LUT_COLUMNS = "month int, source_id bigint, lat double, lon double, new_lat_ice double, new_lon_ice double, temporal_shift double"
 
-    Parquet granules are read directly (schemas merged, so files missing a variable
-    give NULL).  Other formats pass ``decoder``, a function from an iterator of Arrow
-    batches of ``path, content`` rows to Arrow batches of ``schema``; it runs inside
-    tasks through ``mapInArrow`` on a binary-file scan of the paths.
-    """
-    if decoder is None:
-        return spark.read.option("mergeSchema", "true").parquet(*paths)
-    if schema is None:
-        raise ValueError("a decoder needs the schema of the rows it produces")
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInArrow(decoder, schema)
+
+def write_luts(lut: DataFrame, path: str) -> None:
+    """Save look-up tables as a store with one part for each month; months that exist are replaced."""
+    names = [c.split()[0] for c in LUT_COLUMNS.split(", ")]
+    lut.select(*names).repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 def scan_luts(spark: SparkSession, path: str, months: list[int] | None = None) -> DataFrame:
     """Read the monthly look-up tables, only the ``months`` asked for.
 
-    The month filter is pushed to the Parquet scan (and prunes partitions when the
-    LUT store is partitioned by ``month``).
+    ``path`` is one table, or a store of monthly parts.  Parts of other months aren't
+    opened, so these can be damaged or missing.
     """
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(path)
+    df = spark.read.schema(LUT_COLUMNS).parquet(path)
     return df.where(F.col("month").isin(months)) if months else df
-
-
-def months_for_dates(dates: list, year_wrap: str = "calendar") -> list[int]:
-    """The LUT months the blend of each date needs (one on a 15th, else two)."""
-    out: set[int] = set()
-    for d in dates:
-        if d.day == 15:
-            out.add(d.month)
-        elif d.day < 15:
-            out.update({12 if d.month == 1 else d.month - 1, d.month})
-        else:
-            out.update({d.month, 1 if d.month == 12 else d.month + 1})
-    return sorted(out)

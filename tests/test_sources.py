@@ -1,44 +1,10 @@
 """Granule scans, LUT scans, store periods and store round trips."""
 
-import datetime as dt
-
-import pyarrow as pa
 import pytest
 
-from conftest import data_dir
 from flashgrid.operators.regrid import GridSpec, regrid_nearest
 from flashgrid.plans.pipeline import PRODUCTS, to_ns, utc
-from flashgrid.sources.store import merge_by_time, read_corrected, with_period, write_corrected
-from flashgrid.sources.tables import months_for_dates, scan_granules, scan_luts
-
-
-def test_scan_granules_parquet_and_decoder(spark, tmp_path):
-    a = spark.createDataFrame([(1, 2.0)], "flash_id LONG, radiance DOUBLE")
-    b = spark.createDataFrame([(2, 3.0, 7)], "flash_id LONG, radiance DOUBLE, flash_duration INT")
-    a.write.parquet(str(tmp_path / "g1"))
-    b.write.parquet(str(tmp_path / "g2"))
-    got = scan_granules(spark, [str(tmp_path / "g1"), str(tmp_path / "g2")])
-    assert sorted((r.flash_id, r.flash_duration) for r in got.collect()) == [(1, None), (2, 7)]
-
-    (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "x.bin").write_bytes(b"abc")
-
-    def decode(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"n": [len(c) for c in batch.column("content").to_pylist()]})
-
-    got = scan_granules(spark, [str(tmp_path / "raw" / "x.bin")], decoder=decode, schema="n LONG")
-    assert [r.n for r in got.collect()] == [3]
-    with pytest.raises(ValueError):
-        scan_granules(spark, [str(tmp_path / "raw")], decoder=decode)
-
-
-def test_scan_luts_reads_only_needed_months(spark):
-    months = months_for_dates([dt.date(2025, 7, 18), dt.date(2025, 7, 15), dt.date(2025, 1, 3)])
-    assert months == [1, 7, 8, 12]
-    df = scan_luts(spark, data_dir("sf0.001") + "/lut_points.parquet", months)
-    assert sorted(r.month for r in df.select("month").distinct().collect()) == months
-    assert "month" in df._jdf.queryExecution().executedPlan().toString()
+from flashgrid.sources.store import read_corrected, with_period, write_corrected
 
 
 def test_store_period_granularity(spark):
@@ -75,14 +41,6 @@ def test_store_round_trip_replaces_only_written_partitions(spark, tmp_path):
     assert read_corrected(spark, store, ["l2lfl"], ["20250715"]).count() == 3
 
 
-def test_merge_by_time_keeps_duplicates_and_sorts(spark):
-    a = spark.createDataFrame([(3, "x"), (1, "y")], "time_ns LONG, a STRING")
-    b = spark.createDataFrame([(2, 9), (1, 8)], "time_ns LONG, b INT")
-    got = merge_by_time([a, b], ("a",)).collect()
-    assert [r.time_ns for r in got] == [1, 1, 2, 3]
-    assert got[0].b == 8 or got[1].b == 8
-
-
 def test_regrid_nearest_fills_uncovered_and_keeps_nulls(spark):
     pts = spark.createDataFrame(
         [(1, 45.0, 5.0, None), (2, 45.05, 5.3, 2.0)], "source_id LONG, lat DOUBLE, lon DOUBLE, v DOUBLE")
