@@ -16,6 +16,10 @@ months of each row afterwards equals blending first and regridding for the date,
 provided all months share one geometry; the model checks that on build.  A row is
 corrected with two hash joins on small, size-bounded tables and pure expressions:
 no shuffle of the observations, no Python, and one lazy plan whatever the period.
+
+A LUT of millions of points is too large to broadcast by source.  Then the model has
+``tiles``: the blocks of ``rows`` with the shifts of their own cells, for the model's months
+alone.  Their size follows from the grid, not from the LUT.
 """
 
 from __future__ import annotations
@@ -44,6 +48,7 @@ from flashgrid.operators.regrid import (
     nearest_source_map,
 )
 
+SOURCE_BYTES = 400  # one LUT point with 36 doubles
 _P = "_fg_"  # prefix of helper columns, dropped before returning
 # Source id of the zero-shift row that uncovered cells point to.
 UNCOVERED = -(2 ** 63)
@@ -61,6 +66,8 @@ class CorrectionModel:
     year_wrap: str = "calendar"
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
     travel_bounds_ms: tuple[float, float] = (0.0, 0.0)
+    months: Sequence[int] = MONTHS
+    tiles: DataFrame | None = None
 
     def _rows_side(self) -> DataFrame:
         # ny * nx longs in blocks of BLOCK; bounded by the grid size.
@@ -74,8 +81,7 @@ class CorrectionModel:
 
     def sources_side(self) -> DataFrame:
         """The monthly shifts of each source, marked for broadcasting if they fit."""
-        # 36 doubles per LUT point.
-        if self.n_sources * 400 <= self.broadcast_limit_bytes:
+        if self.n_sources * SOURCE_BYTES <= self.broadcast_limit_bytes:
             return F.broadcast(self.sources)
         return self.sources
 
@@ -89,6 +95,7 @@ def build_correction_model(
     materialize: bool = True,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     months: Sequence[int] | None = None,
+    cell_maps: dict | None = None,
 ) -> CorrectionModel:
     """Regrid the LUT geometry once and gather per-source monthly shifts.
 
@@ -96,7 +103,8 @@ def build_correction_model(
     since per-row blending after regridding would then be wrong.  With
     ``materialize`` the tables are checkpointed into the session's checkpoint
     folder, so several products reuse them without recomputation.  With ``months``, the
-    ones that ``lut`` holds, the model serves only dates that need no other.
+    ones that ``lut`` holds, the model serves only dates that need no other.  ``cell_maps``
+    keeps the regridded geometries, so further months of the same points aren't searched again.
     """
     spark = lut.sparkSession
     if materialize:
@@ -107,15 +115,24 @@ def build_correction_model(
     sources = source_month_arrays(lut_shifts(lut), with_checks=True, months=months or MONTHS)
     if materialize:
         sources = sources.checkpoint(eager=True)
-    check = sources.agg(F.min(F.col("same_geometry").cast("int")).alias("ok"), F.count(F.lit(1)).alias("n")).first()
+    check = sources.agg(
+        F.min(F.col("same_geometry").cast("int")).alias("ok"), F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("source_id", "lat", "lon")).alias("points"),
+    ).first()
     if not check["n"] or check["ok"] != 1:
         raise ValueError("monthly look-up tables do not share source positions; regrid each month separately")
     sources = sources.drop("same_geometry")
-    nearest = nearest_source_map(
-        sources.select("source_id", "lat", "lon"), spec, radius_m, earth_radius_m,
-        include_uncovered=True, broadcast_limit_bytes=broadcast_limit_bytes,
-    )
-    rows = dense_rows(nearest, spec)
+    maps = {} if cell_maps is None else cell_maps
+    key = (check["points"], check["n"], spec, radius_m, earth_radius_m)
+    if key not in maps:
+        nearest = nearest_source_map(
+            sources.select("source_id", "lat", "lon"), spec, radius_m, earth_radius_m,
+            include_uncovered=True, broadcast_limit_bytes=broadcast_limit_bytes,
+        )
+        maps[key] = dense_rows(nearest, spec)
+        if materialize:
+            maps[key] = maps[key].checkpoint(eager=True)
+    rows = maps[key]
     zero = F.array_repeat(F.lit(0.0), 12)
     sentinel = spark.range(1).select(
         F.lit(UNCOVERED).cast("long").alias("source_id"), F.lit(None).cast("double").alias("lat"),
@@ -124,11 +141,26 @@ def build_correction_model(
     sources = sources.unionByName(sentinel)
     if materialize:
         sources = sources.checkpoint(eager=True)
-        rows = rows.checkpoint(eager=True)
-    cells = cells_from_rows(rows)
-    n_sources = sources.count()
+    months, tiles, n_sources = tuple(months or MONTHS), None, check["n"] + 1
+    # A cell of a tile has its source and three shifts a month.
+    if n_sources * SOURCE_BYTES > broadcast_limit_bytes >= spec.cells * 8 * (1 + 3 * len(months)):
+        tiles = shift_tiles(rows, sources, months)
+        tiles = tiles.checkpoint(eager=True) if materialize else tiles
     bounds = travel_time_bounds_ms(lut, year_wrap)
-    return CorrectionModel(cells, rows, sources, spec, n_sources, year_wrap, broadcast_limit_bytes, bounds)
+    return CorrectionModel(cells_from_rows(rows), rows, sources, spec, n_sources, year_wrap, broadcast_limit_bytes, bounds, months, tiles)
+
+
+def shift_tiles(rows: DataFrame, sources: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The blocks ``iy, ib, sources`` with the shifts of each cell: for each of ``months`` an array by cell."""
+    cells = rows.select("iy", "ib", F.posexplode("sources").alias("pos", "source_id"))
+    values = [f"{n}_by_month" for n in SHIFT_COLUMNS]
+    tiles = cells.join(sources.select("source_id", *values), "source_id").groupBy("iy", "ib").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "source_id", *values))).alias("e"))
+
+    def by_cell(name: str, month: int) -> Column:
+        return F.transform("e", lambda cell: F.element_at(cell[name], month))
+
+    return tiles.select("iy", "ib", F.col("e")["source_id"].alias("sources"), *[F.array(*[by_cell(n, m) for m in months]).alias(n) for n in values])
 
 
 BLOCK = 64  # grid cells per dense block row
@@ -207,25 +239,32 @@ def _stage_lookup(df: DataFrame, model: CorrectionModel, time_ns: str | Column,
         f"{_P}el": bracket["elapsed_days"],
         f"{_P}sp": F.when(bracket["span_days"] == 0, F.lit(1)).otherwise(bracket["span_days"]),
     })
-    rows = model._rows_side().select(
-        F.col("iy").alias(f"{_P}iy"), F.col("ib").alias(f"{_P}ib"), F.col("sources").alias(f"{_P}row")
-    )
-    sources = model.sources_side().select(
-        F.col("source_id").alias(f"{_P}src"), *[F.col(f"{n}_by_month").alias(f"{_P}{n}") for n in SHIFT_COLUMNS]
-    )
     staged = staged.withColumn(f"{_P}ib", F.call_function("div", F.col(f"{_P}ix"), F.lit(BLOCK)).cast("int"))
-    with_row = staged.join(rows, [f"{_P}iy", f"{_P}ib"], "left")
     pos = F.pmod(F.col(f"{_P}ix"), F.lit(BLOCK)) + 1
-    with_src = with_row.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), pos)).drop(f"{_P}row", f"{_P}ib")
-    joined = with_src.join(sources, f"{_P}src", "left")
+    values = {n: F.col(f"{n}_by_month").alias(f"{_P}{n}") for n in SHIFT_COLUMNS}
+    block = [F.col("iy").alias(f"{_P}iy"), F.col("ib").alias(f"{_P}ib"), F.col("sources").alias(f"{_P}row")]
+    if model.tiles is None:
+        with_row = staged.join(model._rows_side().select(*block), [f"{_P}iy", f"{_P}ib"], "left")
+        with_src = with_row.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), pos))
+        joined = with_src.join(model.sources_side().select(F.col("source_id").alias(f"{_P}src"), *values.values()), f"{_P}src", "left")
+
+        def shift(n: str, month: Column) -> Column:
+            return F.element_at(F.col(f"{_P}{n}"), month)
+    else:
+        joined = staged.join(F.broadcast(model.tiles.select(*block, *values.values())), [f"{_P}iy", f"{_P}ib"], "left")
+        joined = joined.withColumn(f"{_P}src", F.element_at(F.col(f"{_P}row"), pos))
+        places = F.array(*[F.lit(m) for m in model.months])
+
+        def shift(n: str, month: Column) -> Column:
+            # A month that the model doesn't have is at place 0, which no array has.
+            place = F.nullif(F.array_position(places, month).cast("int"), F.lit(0))
+            return F.element_at(F.element_at(F.col(f"{_P}{n}"), place), pos)
+
+    joined = joined.drop(f"{_P}row", f"{_P}ib")
     m1, m2, el, sp = (F.col(f"{_P}{k}") for k in ("m1", "m2", "el", "sp"))
-    # Uncovered cells join the zero row, missing positions join nothing (NULL shifts).
+    # Uncovered cells have zero shifts, missing positions join nothing (NULL shifts).
     # On a 15th elapsed is 0 and the span is taken as 1, giving the month's own value.
-    return joined.withColumns({
-        f"{_P}{n}": F.element_at(F.col(f"{_P}{n}"), m1)
-        + (F.element_at(F.col(f"{_P}{n}"), m2) - F.element_at(F.col(f"{_P}{n}"), m1)) * el / sp
-        for n in SHIFT_COLUMNS
-    })
+    return joined.withColumns({f"{_P}{n}": shift(n, m1) + (shift(n, m2) - shift(n, m1)) * el / sp for n in SHIFT_COLUMNS})
 
 
 def _shift_columns() -> dict[str, Column]:

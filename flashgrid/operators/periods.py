@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flashgrid.functions import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, NS_PER_SECOND, holds, idiv, parse_stamp
+from flashgrid.functions import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, NS_PER_SECOND, date_of_ns, holds, idiv, parse_stamp
 
 TOKEN = r"^([0-9]{8}|[0-9]{10}|[0-9]{12}|[0-9]{14})$"
 _STEP_US = {8: NS_PER_DAY // 1000, 10: NS_PER_HOUR // 1000, 12: NS_PER_MINUTE // 1000, 14: NS_PER_SECOND // 1000}
@@ -49,26 +49,45 @@ def parse_periods(requests: DataFrame, period_col: str = "period") -> DataFrame:
     }).drop("_parts", "_first", "_last")
 
 
-def time_bounds(df: DataFrame, time: Column | str = "time_ns") -> tuple[int, int]:
-    """The least and greatest time of the rows, in nanoseconds; zeros if there are none."""
-    low, high = df.agg(F.min(time), F.max(time)).first()
-    return low or 0, high or 0
+#: Times from 1933 to 2189, whose differences fit a BIGINT of nanoseconds; periods are cut to them.
+_TIMES = (-(2**60), 6 * 2**60)
 
 
-def period_days(periods: DataFrame, within: tuple[int, int], *columns: str, before_ns: int = 0, after_ns: int = 0) -> DataFrame:
-    """``columns, _ps, _pe, _bucket``: a row for each valid period and UTC day that it touches.
-
-    Periods are cut to ``within``, the least and greatest time of the data, so an open end
-    such as the year 9999 adds no days.  ``before_ns`` and ``after_ns`` widen the days.
-    """
+def _cut(periods: DataFrame, within: tuple[int, int], *columns: str) -> DataFrame:
+    """``columns, _ps, _pe`` of the valid periods that reach into ``within``, as nanoseconds."""
     low, high = F.lit(within[0] // 1000), F.lit(within[1] // 1000 + 1)
 
     def cut(bound: str) -> Column:
         return F.greatest(low, F.least(high, F.unix_micros(bound))) * F.lit(1000)
 
-    p = periods.where("valid").select(*columns, cut("start").alias("_ps"), cut("end").alias("_pe")).where("_pe > _ps")
+    return periods.where("valid").select(*columns, cut("start").alias("_ps"), cut("end").alias("_pe")).where("_pe > _ps")
+
+
+def period_days(periods: DataFrame, within: tuple[int, int]) -> DataFrame:
+    """``date``: the UTC days between the times ``within`` that a valid period touches."""
+    days = F.sequence(idiv("_ps", NS_PER_DAY), idiv(F.col("_pe") - 1, NS_PER_DAY))
+    return _cut(periods, within).select(F.explode(days).alias("day")).distinct().select(date_of_ns(F.col("day") * F.lit(NS_PER_DAY)).alias("date"))
+
+
+def join_periods(df: DataFrame, periods: DataFrame, time: Column, *columns: str, before_ns: int = 0, after_ns: int = 0) -> DataFrame:
+    """Pair each row with the valid periods that hold its ``time``, with their ``columns`` and bounds ``_ps`` and ``_pe``.
+
+    Time is cut into buckets of ``2**k`` nanoseconds, with ``k`` from a period's own length,
+    so a period covers at most two of its buckets whether it lasts a second or a year.  Rows
+    take one bucket for each length in use and join by equality; only periods about as near as they
+    are long are then tested.  ``before_ns`` and ``after_ns`` are added to the bounds.
+    """
     first, last = F.col("_ps") + F.lit(before_ns), F.col("_pe") + F.lit(after_ns - 1)
-    return p.withColumn("_bucket", F.explode(F.sequence(idiv(first, NS_PER_DAY), idiv(last, NS_PER_DAY))))
+    own = _cut(periods, (_TIMES[0] + abs(before_ns), _TIMES[1] - abs(after_ns)), *columns)
+    own = own.withColumn("_k", F.length(F.bin(last - first))).withColumn(
+        "_bucket", F.explode(F.array_distinct(F.array(F.call_function("shiftright", first, F.col("_k")), F.call_function("shiftright", last, F.col("_k"))))))
+    # At most one row for each power of two.
+    lengths = [row[0] for row in own.select("_k").distinct().collect()]
+    buckets = F.array(*[F.struct(F.lit(k).alias("_k"), F.shiftright("_t", k).alias("_bucket")) for k in lengths]) if lengths else F.expr(
+        "cast(array() as array<struct<_k: int, _bucket: bigint>>)")
+    rows = df.withColumn("_t", time).withColumn("_b", F.explode(buckets)).select("*", "_b.*").drop("_b")
+    held = holds((F.col("_t") >= first) & (F.col("_t") <= last))
+    return rows.join(own, ["_k", "_bucket"]).where(held).drop("_k", "_bucket", "_t")
 
 
 def slice_by_periods(
@@ -76,17 +95,9 @@ def slice_by_periods(
     periods: DataFrame,
     time_col: str = "time_ns",
     id_col: str = "request_id",
-    within: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Pair each row with every valid period ``[start, end)`` holding its time.
 
-    Periods are expanded to the day buckets they touch (a small table), rows join
-    on their own bucket by equality, and the exact range test follows; rows in no
-    period drop out and rows in overlapping periods repeat.  No cartesian product.
-    ``within`` holds the least and greatest time of the rows, if the caller knows them.
+    Rows in no period drop out and rows in overlapping periods repeat.
     """
-    days = period_days(periods, within or time_bounds(df, time_col), id_col)
-    joined = df.withColumn("_bucket", idiv(F.col(time_col), NS_PER_DAY)).join(days, "_bucket").where(
-        holds((F.col(time_col) >= F.col("_ps")) & (F.col(time_col) < F.col("_pe")))
-    )
-    return joined.drop("_bucket", "_ps", "_pe")
+    return join_periods(df, periods, F.col(time_col), id_col).drop("_ps", "_pe")

@@ -18,8 +18,8 @@ from flashgrid.functions import NS_PER_MINUTE, date_of_ns, finite, holds, hour_o
 from flashgrid.operators.aggregate import Bins, grid_totals, great_circle_km, observation_summary, with_hour
 from flashgrid.operators.correction import lookup_shifts
 from flashgrid.operators.filters import filter_detector_box, filter_latlon_box, filter_period
-from flashgrid.operators.periods import parse_periods, period_days, slice_by_periods, time_bounds
-from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_rows, to_ns, utc
+from flashgrid.operators.periods import join_periods, parse_periods, slice_by_periods
+from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_dates, raw_rows, to_ns, utc
 from flashgrid.session import job_folder
 from flashgrid.sources import tables as T
 from flashgrid.sources.store import SLICE_HOURS, partitions_between, read_corrected, with_period, write_corrected
@@ -37,7 +37,7 @@ def corrected_rows(spark: SparkSession, root: str, product: str = "l2lfl", span=
         last = span[1] - dt.timedelta(microseconds=1)
         rows = read_corrected(spark, store, [product]).where(F.col("period").between(f"{span[0]:%Y%m%d}", f"{last:%Y%m%d}"))
         return filter_period(rows, to_ns(span[0]), to_ns(span[1])).select("product", "period", *PRODUCTS[product].columns)
-    model = correction_model(spark, root)
+    model = correction_model(spark, root, dates=raw_dates(*span))
     return corrected_product(spark, root, product, model, span[0], span[1], granules=granules)
 
 
@@ -307,33 +307,28 @@ def _valid_requests(spark: SparkSession, root: str) -> DataFrame:
 def slice_by_periods_job(spark: SparkSession, root: str, span=SPAN, store: str | None = None) -> DataFrame:
     """Corrected flashes tagged with every valid requested period holding their corrected time."""
     rows = corrected_rows(spark, root, span=span, store=store).select("flash_id", "granule_name", "time_ns")
-    tagged = slice_by_periods(rows, _valid_requests(spark, root), within=(to_ns(span[0]), to_ns(span[1])))
+    tagged = slice_by_periods(rows, _valid_requests(spark, root))
     return tagged.select("request_id", "flash_id", "granule_name", "time_ns")
 
 
 def batch_correct_by_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Correct flashes once per valid request in one job, each with the grid of its start date.
 
-    Requests are expanded to the UTC days their raw-time range touches (widened by
-    the largest travel-time shift) and joined to the rows of those days; after the
-    exact corrected-time test, each request's rows are written below ``out_root``
-    in a folder named by the request's period.
+    Rows are joined to the requests whose period, widened by the largest travel-time
+    shift, holds their raw time; after the exact corrected-time test, each request's rows
+    are written below ``out_root`` in a folder named by the request's period.
     """
     from flashgrid.functions import NS_PER_DAY, NS_PER_MS
     from flashgrid.operators.correction import correct
 
     model = correction_model(spark, root)
     lo_ms, hi_ms = model.travel_bounds_ms
-    lo_ns, hi_ns = int(lo_ms * NS_PER_MS) - 1, int(hi_ms * NS_PER_MS) + 1
     df, raw = raw_rows(spark, root, "l2lfl")
-    low, high = time_bounds(df, raw)
     # A request's grid is that of its own start, also where the data begin later.
     start_day = F.date_from_unix_date(idiv(F.unix_micros("start"), NS_PER_DAY // 1000).cast("int"))
     req = _valid_requests(spark, root).withColumns({"request_period": F.col("period"), "_date": start_day})
-    req = period_days(req, (low - hi_ns, high - lo_ns), "request_id", "request_period", "_date", before_ns=lo_ns, after_ns=hi_ns)
-    j = df.withColumns({"_raw": raw, "_bucket": idiv(raw, NS_PER_DAY)}).join(req, "_bucket").where(
-        (F.col("_raw") >= F.col("_ps") + F.lit(lo_ns)) & (F.col("_raw") < F.col("_pe") + F.lit(hi_ns))
-    )
+    j = join_periods(df.withColumn("_raw", raw), req, F.col("_raw"), "request_id", "request_period", "_date",
+                     before_ns=int(lo_ms * NS_PER_MS) - 1, after_ns=int(hi_ms * NS_PER_MS) + 1)
     out = correct(j, model, F.col("_raw"), lut_date=F.col("_date"))
     out = out.where(holds((F.col("time_ns") >= F.col("_ps")) & (F.col("time_ns") < F.col("_pe"))))
     cols = ["request_id", *PRODUCTS["l2lfl"].columns]

@@ -178,6 +178,14 @@ def corrected_product(
 
 
 _MODELS: dict[tuple, CorrectionModel] = {}
+_CELL_MAPS: dict[int, dict] = {}
+
+
+def raw_dates(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
+    """The UTC dates of the raw times that correction moves into ``[start, end)``."""
+    # Light travels for less than a second, so raw times end that much later.
+    last = (end + dt.timedelta(seconds=1)).date()
+    return [start.date() + dt.timedelta(days=k) for k in range((last - start.date()).days + 1)]
 
 
 def correction_model(spark: SparkSession, root: str, spec: GridSpec = GridSpec(), dates: list[dt.date] | None = None,
@@ -196,7 +204,8 @@ def correction_model(spark: SparkSession, root: str, spec: GridSpec = GridSpec()
     key = (id(spark._jsparkSession), source, files, spec, tuple(months or ()), tuple(sorted(kw.items())))
     model = _MODELS.get(key)
     if model is None:
-        model = build_correction_model(T.scan_luts(spark, source, months), spec, months=months, **kw)
+        maps = _CELL_MAPS.setdefault(key[0], {})
+        model = build_correction_model(T.scan_luts(spark, source, months), spec, months=months, cell_maps=maps, **kw)
         _MODELS[key] = model
     return model
 
@@ -204,6 +213,7 @@ def correction_model(spark: SparkSession, root: str, spec: GridSpec = GridSpec()
 def clear_model_cache() -> None:
     """Forget session-level correction models (the checkpointed files stay in place)."""
     _MODELS.clear()
+    _CELL_MAPS.clear()
 
 
 def load_raw_events(
@@ -220,10 +230,7 @@ def load_raw_events(
     the monthly store ``luts`` if given.  Granules that ended before the period are not
     flattened; without any granule in the period this is a ``FileNotFoundError``.
     """
-    # Light travels for less than a second, so raw times end that much later.
-    last = (end + dt.timedelta(seconds=1)).date()
-    days = [lut_date] if lut_date else [start.date() + dt.timedelta(days=k) for k in range((last - start.date()).days + 1)]
-    model = correction_model(spark, root, dates=days, luts=luts)
+    model = correction_model(spark, root, dates=[lut_date] if lut_date else raw_dates(start, end), luts=luts)
     low, high = model.travel_bounds_ms
     found = stamps(F.col("granule_name"))
     first, last = (parse_stamp(F.get(found, k)) for k in (1, 2))

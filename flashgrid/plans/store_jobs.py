@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashgrid.functions import holds, timestamp_to_ns
-from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, utc
+from flashgrid.plans.pipeline import PRODUCTS, correction_model, corrected_product, raw_dates, utc
 from flashgrid.session import checkpoint_root
 from flashgrid.sources import tables as T
 from flashgrid.sources.catalog import granule_catalog
@@ -28,9 +28,9 @@ def reprocess_day(spark: SparkSession, root: str, store_root: str, day: dt.date,
     recorded just after the next midnight and late rows, whichever later granule carries
     them.  A day without rows is emptied.  Returns the rows written.
     """
-    model = correction_model(spark, root)
     start = utc(day.year, day.month, day.day)
     end = start + dt.timedelta(days=1)
+    model = correction_model(spark, root, dates=raw_dates(start, end))
     rows = corrected_product(spark, root, product, model, start, end, granules_until=utc(9999, 1, 1))
     checkpoint_root(spark)
     rows = rows.checkpoint()

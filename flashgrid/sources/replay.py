@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from flashgrid.functions import ns_to_timestamp
 from flashgrid.sources.granules import arrow_type
-from flashgrid.sources.store import PARTITION_COLUMNS, read_corrected
+from flashgrid.sources.store import PARTITION_COLUMNS, read_corrected, stored_partitions
 
 
 def time_ranges(rows: DataFrame, rows_per_range: int) -> list[tuple[int, int]]:
@@ -47,7 +47,8 @@ def read_in_time_order(spark: SparkSession, store_root: str, products: list[str]
     if not ranges:
         return untimed
     files, root = fs.FileSystem.from_uri(store_root)
-    paths = [fs.FileSystem.from_uri(uri)[1] for uri in stored.where(F.col("product").isin(products)).inputFiles()]
+    current = {f"product={p.product}/period={p.period}/part={p.part}" for p in stored_partitions(spark, store_root).collect() if p.product in products}
+    paths = [fs.FileSystem.from_uri(uri)[1] for uri in stored.inputFiles() if "/".join(uri.split("/")[-4:-1]) in current]
     # The time as a timestamp follows from time_ns, so it isn't read.
     fields = [f for f in stored.schema if f.name != "time"]
     schema = pa.schema([(f.name, arrow_type(f.dataType)) for f in fields])
@@ -60,7 +61,7 @@ def read_in_time_order(spark: SparkSession, store_root: str, products: list[str]
         for number in (n for batch in batches for n in batch.column(0).to_pylist()):
             low, high = ranges[number]
             time = ds.field("time_ns")
-            rows = ds.dataset(paths, schema, "parquet", files, layout, root).to_table(filter=(time >= low) & (time < high) & ds.field("product").isin(products))
+            rows = ds.dataset(paths, schema, "parquet", files, layout, root).to_table(filter=(time >= low) & (time < high))
             yield from rows.sort_by("time_ns").to_batches(max_chunksize=10_000)
 
     ordered = spark.range(0, len(ranges), 1, len(ranges)).mapInArrow(read, T.StructType(fields))

@@ -6,6 +6,12 @@ micro-batch replaces its own files.  Writes replace only the partitions they con
 leaves every other day's files untouched.  Spark can't write an empty partition: one that
 is replaced gets a placeholder, a row without a time, which ``read_corrected`` leaves out.
 
+The many small parts of a stream are merged into one for each period (``merge_parts``).  A
+merge first writes a new part, which nobody reads yet, and then adds one file to the log
+``_merges``, which names the parts that the new one stands for.  From that moment readers
+take the new part instead, so they find each row once, before, during and after.  Files
+that were replaced stay, for readers that still have them open; ``replaced_parts`` lists them.
+
 A batch job that knows its period deals the rows to tasks by slices of time, so the files of
 a partition follow each other in time and don't overlap; no task holds a whole day of events.
 Row groups are small: whoever wants a few minutes of a day skips the rest of the file.
@@ -14,9 +20,10 @@ Row groups are small: whoever wants a few minutes of a day skips the rest of the
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,17 +75,73 @@ def with_period(df: DataFrame, granularity: str = "day", time_col: str = "time_n
     return df.withColumn("period", key)
 
 
-def stored_partitions(spark: SparkSession, store_root: str) -> DataFrame:
-    """``product, period, part`` of every stored partition; none if there is no store yet."""
-    schema = "product string, period string, part string"
+MERGED = "merged-"
+_MERGE_LOG = "product string, period string, part string, replaces array<string>"
+
+
+def _if_stored(spark: SparkSession, read, schema: str) -> DataFrame:
+    """What ``read`` returns, or an empty table if its path doesn't exist."""
     try:
-        return spark.read.schema(schema).parquet(store_root).distinct()
+        return read()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
+def _merges(spark: SparkSession, store_root: str) -> list:
+    """All entries of the merge log; one for each period and merge."""
+    return _if_stored(spark, lambda: spark.read.schema(_MERGE_LOG).json(f"{store_root}/_merges"), _MERGE_LOG).collect()
+
+
+def _current(merges: list) -> Column:
+    """Whether a partition is to be read: not replaced, and not of a merge that never finished."""
+    key = F.concat_ws("/", F.coalesce("product", F.lit("")), F.coalesce("period", F.lit("")), F.col("part"))
+
+    def names(parts) -> list[str]:
+        return [f"{m.product or ''}/{m.period or ''}/{part}" for m in merges for part in parts(m)]
+
+    finished = key.isin(names(lambda m: [m.part])) if merges else F.lit(False)
+    replaced = key.isin(names(lambda m: m.replaces)) if merges else F.lit(False)
+    return ~replaced & (finished | ~F.col("part").startswith(MERGED))
+
+
+def stored_partitions(spark: SparkSession, store_root: str) -> DataFrame:
+    """``product, period, part`` of every partition that readers take; none if there is no store yet."""
+    schema, merges = "product string, period string, part string", _merges(spark, store_root)
+    return _if_stored(spark, lambda: spark.read.schema(schema).parquet(store_root).distinct(), schema).where(_current(merges))
+
+
+def replaced_parts(spark: SparkSession, store_root: str) -> DataFrame:
+    """``product, period, part`` of partitions that merges have replaced; their folders may be deleted once no reader has them open."""
+    schema, merges = "product string, period string, part string", _merges(spark, store_root)
+    return _if_stored(spark, lambda: spark.read.schema(schema).parquet(store_root).distinct(), schema).where(~_current(merges))
+
+
+def merge_parts(spark: SparkSession, store_root: str, product: str, unfinished: str | None = None) -> None:
+    """Merge the parts of each period of a product that has several into a single one.
+
+    Readers and a stream's ingest can go on meanwhile.  ``unfinished`` is the part that a
+    stream is writing or may write again; it stays apart.  A merge that stops part way
+    changes nothing and can be run again.  Maintenance jobs must wait for it.
+    """
+    parts = stored_partitions(spark, store_root).where((F.col("product") == product) & F.col("part").isNotNull())
+    if unfinished:
+        parts = parts.where(F.col("part") != unfinished)
+    crowded = parts.groupBy("product", "period").agg(F.sort_array(F.collect_list("part")).alias("replaces")).where("size(replaces) > 1").collect()
+    if not crowded:
+        return
+    name = MERGED + uuid.uuid4().hex
+    wanted = [f"{row.period or ''}/{part}" for row in crowded for part in row.replaces]
+    schema = T.StructType.fromDDL(f"product string, period string, part string, {STORED_COLUMNS[product]}")
+    rows = spark.read.schema(schema).parquet(store_root).where(
+        (F.col("product") == product) & F.concat_ws("/", F.coalesce("period", F.lit("")), F.col("part")).isin(wanted))
+    write_corrected(rows, store_root, "append", part=name)
+    log = [(row.product, row.period, name, row.replaces) for row in crowded]
+    # One file, so the merge counts for all its periods at once.
+    spark.createDataFrame(log, _MERGE_LOG).coalesce(1).write.mode("append").json(f"{store_root}/_merges")
+
+
 def partitions_between(spark: SparkSession, store_root: str, product: str, start: dt.datetime, end: dt.datetime,
                        granularity: str = "day") -> DataFrame:
     """The stored partitions of a product that hold times in ``[start, end)`` (UTC)."""
@@ -99,7 +162,7 @@ def _in_slices(df: DataFrame, span: tuple[dt.datetime, dt.datetime], hours: int)
 
 
 def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", keep_arrays: bool = False,
-                    replaces: DataFrame | None = None, part: str = "base", span: tuple[dt.datetime, dt.datetime] | None = None,
+                    replaces: DataFrame | None = None, part: str | None = None, span: tuple[dt.datetime, dt.datetime] | None = None,
                     slice_hours: int = 1) -> None:
     """Save corrected rows below ``store_root`` partitioned by product, period and part.
 
@@ -108,7 +171,13 @@ def write_corrected(df: DataFrame, store_root: str, mode: str = "overwrite", kee
     ``mode="append"`` adds files.  Array columns are dropped unless ``keep_arrays``.  With
     ``span``, the whole hours that the rows cover, files don't overlap in time; without it,
     as for the small batches of a stream, only the rows of each file are in time order.
+    Batch jobs leave ``part`` out.  In a store with merged parts they must name what they
+    replace.
     """
+    if part is None:
+        # A part that a merge has replaced isn't read any more, so after each merge there is a new name.
+        merges = len({m.part for m in _merges(df.sparkSession, store_root)})
+        part = f"base-{merges}" if merges else "base"
     df = df.withColumn("part", F.lit(part))
     if replaces is not None:
         df = df.unionByName(replaces, allowMissingColumns=True)
@@ -144,9 +213,11 @@ def read_corrected(
     fields = {f.name: f for p in products or STORED_COLUMNS for f in T.StructType.fromDDL(STORED_COLUMNS[p])}
     # With a schema, partition values stay strings: a period such as 20250714 is not read as a number.
     schema = T.StructType([*(T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS), *fields.values()])
+    # The log is read before the files are listed, so parts merged in between are still read singly.
+    merged = _current(_merges(spark, store_root))
     df = spark.read.schema(schema).parquet(store_root)
     # Rows without a time have no period, so a row with a period alone is a placeholder.
-    df = df.where(F.col("time_ns").isNotNull() | F.col("period").isNull()).drop("part")
+    df = df.where(merged & (F.col("time_ns").isNotNull() | F.col("period").isNull())).drop("part")
     if products:
         df = df.where(F.col("product").isin(products))
     if periods is not None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from flashgrid.operators.correction import build_correction_model, correct
+from flashgrid.operators.correction import SOURCE_BYTES, build_correction_model, correct, lookup_shifts
 from flashgrid.operators.lut import interpolate_lut, lut_shifts, shared_geometry
 from flashgrid.operators.products import explode_event_chunks
 from flashgrid.operators.regrid import GridSpec, nearest_source_map, regrid_average
@@ -272,3 +272,20 @@ def test_noise_filter_rates_treat_nan_as_missing(spark):
     rates = {r.filter: r for r in event_jobs.filter_rates(ev).collect()}
     assert len(rates) == 6
     assert all((r.events, r.flagged, r.missing, r.share) == (4, 1, 2, 0.25) for r in rates.values())
+
+
+def test_a_large_lut_is_looked_up_in_tiles_without_shuffling_observations(spark):
+    spec = GridSpec(res=0.25, ny=40, nx=40, north=50.0, west=0.0)
+    lut = _lut(spark).where("month IN (6, 7, 8)")
+    # The limit is below the size of all points and above that of the grid's tiles.
+    points = lut.where("month = 7").count()
+    limit = spec.cells * 8 * 10 + 1
+    assert points * SOURCE_BYTES > limit
+    model = build_correction_model(lut, spec, months=(6, 7, 8), broadcast_limit_bytes=limit)
+    assert model.tiles is not None
+    obs = _obs(spark).withColumn("flash_time", F.col("flash_time") + F.pmod("flash_id", F.lit(9)) * 86_400_000_000_000)
+    got = lookup_shifts(obs, model, time_ns="flash_time")
+    want = lookup_shifts(obs, build_correction_model(_lut(spark), spec), time_ns="flash_time")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert plan.count("BroadcastHashJoin") == 1 and "hashpartitioning" not in plan

@@ -2,13 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from flashgrid.plans.correction_jobs import SPAN, correct_to_store
 from flashgrid.plans.pipeline import PRODUCTS, correction_model, utc
 from flashgrid.plans.store_jobs import merge_granules, reprocess_day
-from flashgrid.sources.store import read_corrected, write_corrected
+from flashgrid.sources import store as stores
+from flashgrid.sources.replay import read_in_time_order
+from flashgrid.sources.store import merge_parts, read_corrected, replaced_parts, stored_partitions, write_corrected
 from flashgrid.sources.tables import read_table
 from flashgrid.streaming.ingest import file_stream, ingest
 
@@ -56,3 +59,34 @@ def test_hours_are_replaced_on_their_own(spark, tmp_path):
     assert {len(r.period) for r in rows.select("period").distinct().collect()} == {10}
     correct_to_store(spark, root, "l2lfl", store, (utc(2025, 7, 15, 6), utc(2025, 7, 15, 9)), "hour")
     assert _rows(read_corrected(spark, store)) == before
+
+
+def test_parts_are_merged_while_readers_go_on(spark, tmp_path, monkeypatch):
+    root, store = data_dir("sf0.01"), str(tmp_path / "store")
+    want = correct_to_store(spark, root, "l2lfl").select(*COLUMNS).checkpoint()
+    for k, share in enumerate(want.randomSplit([1.0] * 5, 3)):
+        write_corrected(share, store, part=f"stream-{k}")
+    before = read_corrected(spark, store, ["l2lfl"])
+    days = stored_partitions(spark, store).select("period").distinct().count()
+    assert stored_partitions(spark, store).count() > days
+
+    # A merge that stops before its log entry leaves a part that nobody reads.
+    monkeypatch.setattr(stores, "_MERGE_LOG", "no schema")
+    with pytest.raises(Exception):
+        merge_parts(spark, store, "l2lfl")
+    monkeypatch.undo()
+    write_corrected(want.limit(50), store, "append", part=stores.MERGED + "stopped")
+    assert _rows(read_corrected(spark, store)) == _rows(want)
+
+    merge_parts(spark, store, "l2lfl", unfinished="stream-4")
+    assert {p.part for p in stored_partitions(spark, store).collect()} > {"stream-4"}
+    merge_parts(spark, store, "l2lfl")
+    parts = stored_partitions(spark, store).collect()
+    assert len(parts) == days and replaced_parts(spark, store).count() > days
+    for rows in (before, read_corrected(spark, store), read_in_time_order(spark, store, ["l2lfl"])):
+        assert _rows(rows) == _rows(want)
+    merge_parts(spark, store, "l2lfl")
+    assert stored_partitions(spark, store).collect() == parts
+
+    reprocess_day(spark, root, store, dt.date(2025, 7, 15))
+    assert _rows(read_corrected(spark, store)) == _rows(want)
