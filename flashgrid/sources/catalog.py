@@ -116,11 +116,11 @@ def require_granules(selected: DataFrame, what: str) -> DataFrame:
     return selected
 
 
-def remote_offers(listing: DataFrame, name_col: str = "file_name") -> DataFrame:
+def remote_offers(listing: DataFrame, name_col: str = "file_name", keep: tuple[str, ...] = ()) -> DataFrame:
     """Remote listing rows parsed for download planning: ``file_name, valid, prefix, start_date, counter``.
 
     A remote name is valid when it contains ``--``, holds at least two 14-digit
-    runs and ends with ``_dddd_0000``.
+    runs and ends with ``_dddd_0000``.  ``keep`` names further columns to return.
     """
     n = F.col(name_col)
     st = stamps(n)
@@ -130,16 +130,17 @@ def remote_offers(listing: DataFrame, name_col: str = "file_name") -> DataFrame:
         valid.alias("valid"),
         F.when(valid, name_prefix(n)).alias("prefix"),
         F.when(valid, F.substring(F.get(st, 1), 1, 8)).alias("start_date"),
-        F.when(valid, F.regexp_extract(n, REMOTE_TAIL, 1)).alias("counter"),
+        F.when(valid, F.regexp_extract(n, REMOTE_TAIL, 1)).alias("counter"), *keep,
     )
 
 
-def local_match_keys(listing: DataFrame, name_col: str = "file_name", dedupe: bool = True) -> DataFrame:
+def local_match_keys(listing: DataFrame, name_col: str = "file_name", dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every ``(prefix, start_date, counter)`` key a local name can satisfy.
 
     A local name satisfies a key when it reads: prefix, any text, the 8-digit date,
     any text, counter, ``_``, any 4 characters, ``.nc``.  The date may sit in any
-    stamp, so each 8-digit window of the middle part yields one key.
+    stamp, so each 8-digit window of the middle part yields one key.  ``keep`` names further
+    columns to return.
     """
     n = F.col(name_col)
     pre = name_prefix(n)
@@ -154,7 +155,7 @@ def local_match_keys(listing: DataFrame, name_col: str = "file_name", dedupe: bo
         lambda w: w.rlike("^[0-9]{8}$"),
     )
     keys = listing.where((F.col("store") == "local") & shaped).select(
-        pre.alias("prefix"), counter.alias("counter"), F.explode(F.array_distinct(windows)).alias("start_date")
+        pre.alias("prefix"), counter.alias("counter"), F.explode(F.array_distinct(windows)).alias("start_date"), *keep,
     )
     return keys.distinct() if dedupe else keys
 
