@@ -8,7 +8,7 @@ these few ties go through the rounds of the general search.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,30 @@ from flashgrid.session import checkpoint_root
 FORWARD = [(a, b, c) for a in (0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1) if (a, b, c) > (0, 0, 0)]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+#: Links that one task joins by itself, in about 100 MB; rounds over so few only cost time.
+LAST_LINKS = 1_000_000
+
+
+def _joined_in_one_task(links: DataFrame) -> DataFrame:
+    """The components of at most LAST_LINKS links ``u, v``."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.stack([batch.column(k).to_numpy() for k in (0, 1)]) for batch in batches]
+        if parts:
+            node, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+            label = joined(len(node), *ends.reshape(2, -1))
+            yield pa.RecordBatch.from_pydict({"node": node, "component": node[label]})
+
+    return links.select("u", "v").coalesce(1).mapInArrow(join, "node long, component long")
+
+
+def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a``, ``b``, both long).
 
     The component is its smallest node.  Each round points the larger neighbours of every
-    node, then the smaller ones, at the smallest of them, until nothing changes; no node's
-    neighbours are gathered in one row.  Links with a null end are ignored and an empty
-    table gives an empty result.  Rounds are cut by checkpoints in the shared folder.
+    node, then the smaller ones, at the smallest of them; no node's neighbours are gathered
+    in one row.  This ends when nothing changes, or when at most ``last_links`` links are left,
+    which one task joins.  Links with a null end are ignored and an empty table gives an empty
+    result.  Rounds are cut by checkpoints in the shared folder.
     """
     checkpoint_root(links.sparkSession)
     ends = links.where("a is not null and b is not null")
@@ -37,7 +54,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = stars.union(loops).distinct().checkpoint()
     alone = stars.where("u = v").select("u")
     stars, before = stars.where("u <> v"), None
-    while True:
+    # The components don't change between the rounds, so they may stop at any point.
+    while stars.count() > last_links:
         both = stars.union(stars.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
         stars = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -46,10 +64,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = moved.union(lowest).distinct().checkpoint()
         now = stars.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before or not now[0]:
-            break
+            roots = stars.select("v").union(alone).distinct()
+            return stars.union(roots.select("v", "v")).groupBy("u").agg(F.min("v")).toDF("node", "component")
         before = now
-    roots = stars.select("v").union(alone).distinct()
-    return stars.union(roots.select("v", "v")).groupBy("u").agg(F.min("v")).toDF("node", "component")
+    return _joined_in_one_task(stars.union(alone.select("u", "u")))
 
 
 def joined(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from flashgrid.operators.components import connected_components
 from flashgrid.operators.storms import outermost, storm_cells, storm_tracks
 from flashgrid.plans.correction_jobs import correct_flashes_to_store
 
@@ -30,6 +31,14 @@ def flood(items, touching):
     return found
 
 
+@pytest.mark.parametrize("last_links", [10**6, 20, 0])
+def test_components_of_a_path(spark, last_links):
+    links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(50, 50), (60, None)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(links, last_links).collect()}
+    assert found == {k: 0 for k in range(41)} | {50: 50}
+    assert connected_components(links.limit(0), last_links).count() == 0
+
+
 def made_flashes(count, seed, spread):
     some = random.Random(seed)
     rows = [(k, some.randint(-spread, spread) * SECOND // 4, some.uniform(-1, 1) * spread / 40, some.uniform(-1, 1) * spread / 40) for k in range(count)]
