@@ -29,6 +29,8 @@ class Seeds:
     min_words: int = 10
     #: How much a replaced word counts against equal ones.
     penalty: int = 2
+    #: Shorter items are ordinary phrases, so they count only where they are the whole text.
+    shortest: int = 5
     #: Benchmark text handled in one pass over the documents, in bytes.
     pass_bytes: int = 64 << 20
 
@@ -41,6 +43,8 @@ class _Index:
     hashes: list[np.ndarray]
     places: list[np.ndarray]
     seen: np.ndarray
+    #: By number of words: the sorted hashes of items below ``min_words``, and their places.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _seeded(words: np.ndarray, mask: str) -> np.ndarray:
@@ -70,7 +74,14 @@ def _index(items: list, seeds: Seeds) -> _Index:
         hashes.append(value[order])
         places.append(place[order])
         seen[value >> np.uint64(64 - _SEEN_BITS)] = True
-    return _Index([i["item_id"] for i in items], words, bounds, hashes, places, seen)
+    sizes, short = np.diff(bounds), {}
+    for length in range(1, seeds.min_words):
+        own = np.flatnonzero(sizes == length)
+        if len(own):
+            value = _runs(words, length)[bounds[own]]
+            order = np.argsort(value, kind="stable")
+            short[length] = value[order], own[order]
+    return _Index([i["item_id"] for i in items], words, bounds, hashes, places, seen, short)
 
 
 def _leaks(words: np.ndarray, bounds: np.ndarray, index: _Index, seeds: Seeds) -> dict[int, list]:
@@ -93,15 +104,54 @@ def _leaks(words: np.ndarray, bounds: np.ndarray, index: _Index, seeds: Seeds) -
         first = max(index.bounds[item], bounds[row] - shift)
         end = min(index.bounds[item + 1], bounds[row + 1] - shift)
         equal = index.words[first:end] == words[first + shift : end + shift]
-        # The stretch with the best balance of equal and replaced words.
-        balance = np.concatenate([[0], np.cumsum(np.where(equal, 1, -seeds.penalty))])
+        begin = int(first + shift - bounds[row])
+        for start, stop, same in _stretches(equal, seeds):
+            found.setdefault(row, []).append((index.ids[item], begin + start, begin + stop, same))
+    for row, item, begin in _short_items(words, bounds, index, seeds):
+        length = int(index.bounds[item + 1] - index.bounds[item])
+        found.setdefault(row, []).append((index.ids[item], begin, begin + length, length))
+    return found
+
+
+def _stretches(equal: np.ndarray, seeds: Seeds) -> Iterator[tuple[int, int, int]]:
+    """``start, stop, equal words`` of each stretch with enough equal words and few replaced ones.
+
+    The stretch with the best balance of both comes first, then those on either side of it.
+    """
+    left = [(0, len(equal))]
+    while left:
+        a, b = left.pop()
+        if b - a < seeds.min_words:
+            continue
+        balance = np.concatenate([[0], np.cumsum(np.where(equal[a:b], 1, -seeds.penalty))])
         stop = int((balance - np.minimum.accumulate(balance)).argmax())
         start = int(balance[: stop + 1].argmin())
-        same = int(equal[start:stop].sum())
+        same = int(equal[a + start : a + stop].sum())
         if same >= seeds.min_words:
-            begin = int(first + shift - bounds[row] + start)
-            found.setdefault(row, []).append((index.ids[item], begin, begin + stop - start, same))
-    return found
+            yield a + start, a + stop, same
+        if stop > start:
+            left += [(a, a + start), (a + stop, b)]
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` words."""
+    return _seeded(words, "1" * length)
+
+
+def _short_items(words: np.ndarray, bounds: np.ndarray, index: _Index, seeds: Seeds) -> Iterator[tuple[int, int, int]]:
+    """``row, item, first word`` of each item that is too short for seeds and stands there word by word."""
+    for length, (hashes, items) in index.short.items():
+        value = _runs(words, length)
+        low = np.searchsorted(hashes, value)
+        count = np.searchsorted(hashes, value, "right") - low
+        at = np.flatnonzero(count)
+        row = np.searchsorted(bounds, at, "right") - 1
+        inside = at + length <= bounds[row + 1]
+        if length < seeds.shortest:
+            inside &= np.diff(bounds)[row] == length
+        for row, place in zip(row[inside].tolist(), at[inside].tolist()):
+            for item in items[low[place] : low[place] + count[place]].tolist():
+                yield row, item, int(place - bounds[row])
 
 
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("equal_words", pa.int64())]))

@@ -17,11 +17,21 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
-from flashgrid.llm.graph import connected_components
 from flashgrid.llm.words import mix, shingles, slices, word_hashes
+from flashgrid.operators.components import connected_components
 from flashgrid.session import checkpoint_root
 
 
+#: Rows of a few numbers each that every executor may hold at once.
+_BROADCAST_ROWS = 500_000
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked for broadcasting if there are few, so that texts joined with them stay in place."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+
+
 @dataclass(frozen=True)
 class NearCopies:
     """What counts as a near copy, and how thoroughly candidates are searched.
@@ -274,7 +284,7 @@ def near_copy_classes(docs: DataFrame, options: NearCopies = NearCopies()) -> Da
     # A few hubs of each large group go to all its parts, so that parts meet in them.
     hub = F.pmod(F.xxhash64("id", F.lit(7)), F.col("members")) < 16
     part = F.when((F.col("parts") > 1) & hub, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    placed = groups.select("id", "grp", F.explode(part).alias("part"))
+    placed = _few(groups.select("id", "grp", F.explode(part).alias("part")))
     links = _compare(texts.join(placed, "id"), options).where("a <> b").checkpoint()
     if not groups.where("parts > 1").isEmpty():
         links = links.union(_across_parts(texts, groups.where("parts > 1"), links, options))
@@ -308,10 +318,16 @@ def keep_one_of_each(docs: DataFrame, options: NearCopies = NearCopies()) -> Dat
 
     Of rows that repeat a kept ``doc_id`` one stays; rows without a ``doc_id`` all stay.
     """
-    copies = near_copy_classes(docs, options).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    copies = _few(near_copy_classes(docs, options).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct())
     left = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    counts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("copy_id")).count()
+    repeated = _few(counts.where("count > 1").select("copy_id"))
+    if repeated.isEmpty():
+        return left
     place = "_place"
     while place in docs.columns:
         place += "_"
     order = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return left.withColumn(place, order).where(F.col("doc_id").isNull() | (F.col(place) == 1)).drop(place)
+    same = left["doc_id"] == repeated["copy_id"]
+    firsts = left.join(repeated, same, "left_semi").withColumn(place, order).where(F.col(place) == 1).drop(place)
+    return left.join(repeated, same, "left_anti").unionByName(firsts)

@@ -15,7 +15,8 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, functions as F
 
 _END = b"\r\n\r\n"
 _CHUNK = 1 << 20
@@ -155,9 +156,20 @@ def _task_of(path: str):
     return F.regexp_extract(path, r"(part-\d+-[0-9a-f-]+)[^/]*$", 1)
 
 
+def _part(reader: DataFrameReader, path: str, kind: str, schema: str) -> DataFrame:
+    """The files of one kind below a normalised ``path``; without any record there are none."""
+    try:
+        return reader.load(f"{path}/kind={kind}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # The folder itself must be there.
+        return reader.load(path).sparkSession.createDataFrame([], schema)
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """``file, offset, length, id, type`` of every record below a normalised ``path``."""
-    lines = spark.read.option("lineSep", "\0").text(f"{path}/kind=index").select("value", _task_of(F.input_file_name()).alias("file"))
+    lines = _part(spark.read.option("lineSep", "\0").format("text"), path, "index", "value string").select("value", _task_of(F.input_file_name()).alias("file"))
     return lines.select("file", F.from_json("value", "offset long, length long, id string, type string").alias("r")).select("file", "r.*")
 
 
@@ -170,7 +182,7 @@ def read_records(spark: SparkSession, path: str, index: DataFrame | None = None)
     """
     index = read_index(spark, path) if index is None else index
     wanted = index.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("members"))
-    files = spark.read.format("binaryFile").load(f"{path}/kind=archive").select(_task_of("path").alias("file"), "content")
+    files = _part(spark.read.format("binaryFile"), path, "archive", "path string, content binary").select(_task_of("path").alias("file"), "content")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches(found(batches), schema, "payload")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from flashgrid.llm import byte_bpe, cover_tree, decontaminate, language_id, minhash, ngram_lm, secret_scan, sharding, token_files, warc
 from flashgrid.llm.chunks import SPLIT
-from flashgrid.llm.graph import connected_components
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefghij", k=5)) for _ in range(400)]
@@ -78,12 +77,6 @@ def test_one_copy_stays_with_its_columns(spark):
     assert minhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_path(spark):
-    links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(50, 50), (60, None)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    assert found == {k: 0 for k in range(41)} | {50: 50}
-
-
 @pytest.mark.parametrize("block", [4096, 20])
 def test_vectors_equal_brute_force(spark, block):
     rng = np.random.default_rng(3)
@@ -115,6 +108,12 @@ def test_archives_round_trip_and_offsets(spark, tmp_path):
             assert row.id.encode() in gzip.decompress(file.read(row.length))
 
 
+def test_archives_of_no_pages(spark, tmp_path):
+    warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/streams")
+    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/out")
+    assert warc.read_records(spark, f"{tmp_path}/out").count() == warc.read_index(spark, f"{tmp_path}/out").count() == 0
+
+
 def test_rebalancing_moves_few_slots(tmp_path, spark):
     sizes = [RANDOM.randrange(1, 1000) for _ in range(2048)]
     even = sharding.SlotMap.even(8, 2048)
@@ -271,3 +270,16 @@ def test_benchmark_passages_with_replaced_words(spark):
         assert found == {(0, 0, 30), (1, 1, 27)}
         left = decontaminate.drop_contaminated(docs, benchmark, seeds)
         assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 5]
+
+
+def test_short_items_and_all_passages_of_an_item(spark):
+    question, phrase, long = prose(9), prose(3), prose(120).split()
+    benchmark = spark.createDataFrame([(1, question), (2, phrase), (3, " ".join(long))], "item_id long, text string")
+    texts = [
+        f"{prose(20)}\n{question.upper()}? {prose(5)}", " ".join(question.split()[:8]), phrase, f"before {phrase}", question.replace(" ", "  "),
+        " ".join([*long[:40], *prose(40).split(), *long[80:]]), " ".join([*long[80:], *prose(7).split(), *long[:40]]),
+    ]
+    found = sorted(tuple(r) for r in decontaminate.contaminated(documents(spark, texts), benchmark).collect())
+    assert [(r[0], r[1]) for r in found] == [(0, 1), (2, 2), (4, 1), (5, 3), (5, 3), (6, 3), (6, 3)]
+    assert [r[2:] for r in found[:3]] == [(20, 29, 9), (0, 3, 3), (0, 9, 9)]
+    assert all(min(abs(r.start - e) for e in (0, 47, 80)) < 3 for r in [range(f[2], f[3]) for f in found[3:]])
