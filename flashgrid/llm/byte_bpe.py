@@ -72,11 +72,11 @@ def _packed(ids: list[int]) -> bytes:
 class ByteBpe:
     """Encodes and decodes texts with the ids of a rank file."""
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: list[bytes], known: int = 400_000):
         self.tokens = tokens
         self.ranks = {t: k for k, t in enumerate(tokens)}
         self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.encoder = PartEncoder(self._encode, limit=400_000)
+        self.encoder = PartEncoder(self._encode, limit=known)
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         """The ids of each part; a part that is a token itself isn't merged."""
@@ -106,21 +106,22 @@ def _tokens(name: str) -> list[bytes]:
 
 
 @lru_cache(2)
-def _loaded(name: str) -> ByteBpe:
-    return ByteBpe(_tokens(name))
+def _loaded(name: str, known: int) -> ByteBpe:
+    return ByteBpe(_tokens(name), known)
 
 
-def encode(spark: SparkSession, rank_file: str, text: str = "text") -> Column:
+def encode(spark: SparkSession, rank_file: str, text: str = "text", known: int = 400_000) -> Column:
     """A column with the ids of a text column as ``array<int>``; null texts have none.
 
-    The rank file, which may be any path Spark reads, is sent to every worker.
+    The rank file, which may be any path Spark reads, is sent to every worker.  A worker
+    keeps the ids of up to ``known`` stretches of text; fewer take less memory and more time.
     """
     name = rank_file.rsplit("/", 1)[-1]
     spark.sparkContext.addFile(rank_file)
 
     @arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(name)
+        bpe = _loaded(name, known)
         for texts in batches:
             yield id_array([ids for group in bpe.encoder.texts(texts) for ids in group])
 
