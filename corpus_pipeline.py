@@ -39,7 +39,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id, ids``: the token ids of every document."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return docs.select("doc_id", byte_bpe.encode(spark, ranks).alias("ids"))
+    # Workers that ran the stages before still hold their memory.
+    return docs.select("doc_id", byte_bpe.encode(spark, ranks, known=250_000).alias("ids"))
 
 
 STAGES = [
