@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flashgrid.session import checkpoint_root
+from flashgrid.sources.catalog import local_match_keys, remote_offers
+
 MEMBER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("readable", T.BooleanType()),
@@ -91,13 +94,39 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def unpack_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Top-level data body members of readable archives, and the unreadable archives with reasons."""
-    m = expand_archives(archives, with_content=True, body_only=True)
+    """Top-level data body members of readable archives, and the unreadable archives with reasons.
+
+    Every archive is expanded once; both tables come from the stored result.
+    """
+    checkpoint_root(archives.sparkSession)
+    m = expand_archives(archives, with_content=True, body_only=True).checkpoint()
     kept = m.where("readable").select("path", "member", "size", "content")
     bad = m.where(~F.col("readable")).select("path", "error")
     return kept, bad
 
 
+def download_new(archives: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
+    """One download run: keep the data files of products not held yet; ``path, product, status, new_files`` for each archive.
+
+    ``archives`` are the products on offer (``path, content``), ``listing`` the files held so far (as
+    in ``missing_granules``).  The status is ``invalid`` for names that can't be matched,
+    ``present`` for products held before the run, ``unreadable`` for damaged archives and
+    ``saved`` for the others, whose data files are written to ``folder``.  If several archives
+    have a file of one name, that of the greatest path stays; other files aren't touched.
+    """
+    product = F.regexp_replace(F.substring_index("path", "/", -1), r"\.zip$", "")
+    offered = archives.select("path", product.alias("file_name"), F.lit("remote").alias("store"))
+    keys = ["prefix", "start_date", "counter"]
+    named = remote_offers(offered, keep=("path",)).join(local_match_keys(listing).withColumn("held", F.lit(True)), keys, "left")
+    named = named.select("path", F.col("file_name").alias("product"), F.when(~F.col("valid"), "invalid").when(F.col("held"), "present").alias("status"))
+    kept, bad = unpack_archives(archives.join(named.where("status IS NULL"), "path", "left_semi"))
+    last = kept.groupBy("member").agg(F.max("path").alias("path"))
+    write_members(kept.join(last, ["path", "member"], "left_semi").dropDuplicates(["path", "member"]), folder).count()
+    files = kept.groupBy("path").agg(F.count_distinct("member").alias("n"))
+    out = named.join(files, "path", "left").join(bad.select("path", F.lit("unreadable").alias("bad")), "path", "left")
+    return out.select("path", "product", F.coalesce("status", "bad", F.lit("saved")).alias("status"), F.coalesce("n", F.lit(0)).cast("long").alias("new_files"))
+
+
 def _write_members(out_dir: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.makedirs(out_dir, exist_ok=True)
