@@ -202,7 +202,8 @@ def correction_model(spark: SparkSession, root: str, spec: GridSpec = GridSpec()
     source = luts or T.table_path(root, T.LUT_POINTS)
     files = () if luts else tuple(sorted(spark.read.parquet(source).inputFiles()))
     key = (id(spark._jsparkSession), source, files, spec, tuple(months or ()), tuple(sorted(kw.items())))
-    model = _MODELS.get(key)
+    # A model of all months, if there is one already, serves any dates.
+    model = _MODELS.get(key) or _MODELS.get((*key[:4], (), key[5]))
     if model is None:
         maps = _CELL_MAPS.setdefault(key[0], {})
         model = build_correction_model(T.scan_luts(spark, source, months), spec, months=months, cell_maps=maps, **kw)
