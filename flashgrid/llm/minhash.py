@@ -24,6 +24,8 @@ from flashgrid.session import checkpoint_root
 
 #: Rows of a few numbers each that every executor may hold at once.
 _BROADCAST_ROWS = 500_000
+#: Shingles are counted in a table of so many places (4 MB), whatever the number of texts.
+_PLACE_BITS = 20
 
 
 def _few(rows: DataFrame) -> DataFrame:
@@ -48,6 +50,8 @@ class NearCopies:
     block: int = 2_000_000
     #: Sketches compared in one task; tables with more of them are compared in blocks.
     sketches: int = 16_384
+    #: Unlike documents of a table that are all compared; those of fuller tables meet by rare shingles.
+    crowd: int = 1024
 
     @property
     def agreement(self) -> float:
@@ -142,16 +146,71 @@ def linked_sketches(sketches: np.ndarray, label: np.ndarray, least: float) -> np
     return label
 
 
-def _remaining_links(rest: DataFrame, prints: DataFrame, options: NearCopies) -> DataFrame:
+def _rare_shingles(texts: DataFrame, options: NearCopies) -> DataFrame:
+    """``key, id`` of the rarest shingles of each of ``id, text``; two near copies always share one.
+
+    If all sets are put in one order, two that are ``percent`` similar share a shingle among
+    their first ``100 - percent`` percent and one more.  In the order of how common shingles
+    are, a passage that many texts hold comes last and brings none of them together.
+    Shingles are counted in a table of fixed size; those that share a place in it only look
+    more common than they are, which changes the order and loses nothing.
+    """
+    rest = np.uint64(64 - _PLACE_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _PLACE_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                sets = shingles(*word_hashes(part), options.words)[0]
+                counts += np.bincount((sets >> rest).astype(np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"place": used, "n": counts[used]})
+
+    counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << _PLACE_BITS, np.uint32)
+    common[counted["place"].to_numpy()] = np.minimum(counted["n"].to_numpy(), 2**32 - 1)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch.column(0).to_numpy(), 0
+            for part in slices(batch.column(1)):
+                sets, bounds = shingles(*word_hashes(part), options.words)
+                sizes = np.diff(bounds)
+                row, seen = np.repeat(np.arange(len(part)), sizes), common[sets >> rest]
+                order = np.lexsort((sets, seen, row))
+                wanted = sizes + (-options.percent * sizes) // 100 + 1
+                order = order[np.arange(len(sets)) - np.repeat(bounds[:-1], sizes) < np.repeat(wanted, sizes)]
+                # A shingle of one text only can't be shared.
+                order = order[seen[order] > 1]
+                yield pa.RecordBatch.from_pydict({"key": sets[order].view(np.int64), "id": ids[at + row[order]]})
+                at += len(part)
+
+    return texts.select("id", "text").mapInArrow(rarest, "key long, id long")
+
+
+def _remaining_links(rest: DataFrame, prints: DataFrame, texts: DataFrame, options: NearCopies) -> DataFrame:
     """Links ``a, b`` among the members of tables whose centre resembles only some of them.
 
     ``rest`` has ``key, id, linked``: the members of each table but its centre and those
-    nearly equal to it, and whether a link to the centre was found.
+    nearly equal to it, and whether a link to the centre was found.  Comparing all members of
+    a crowded table would take time in proportion to its square; they meet in tables of the
+    rare shingles they share instead.
     """
     tables = rest.groupBy("key").agg(F.count("id").alias("n"), F.min("linked").alias("all"))
-    tables = tables.where("n > 1 and not all").select("key", F.ceil(F.col("n") / options.sketches).alias("parts"))
-    rest = rest.join(tables, "key").checkpoint()
+    rest = rest.join(tables.where("n > 1 and not all").select("key", "n"), "key").checkpoint()
+    crowded = rest.where(F.col("n") > options.crowd).select("id").distinct()
+    links = _links_in_tables(rest.where(F.col("n") <= options.crowd), prints, options)
+    if crowded.isEmpty():
+        return links
+    rare = _rare_shingles(texts.join(_few(crowded), "id"), options).withColumn("linked", F.lit(False)).checkpoint()
+    shared = rare.groupBy("key").agg(F.count("id").alias("n")).where("n > 1")
+    return links.union(_links_in_tables(rare.join(shared, "key").checkpoint(), prints, options))
+
+
+def _links_in_tables(rest: DataFrame, prints: DataFrame, options: NearCopies) -> DataFrame:
+    """Links ``a, b`` of members ``key, id, linked, n`` of tables; ``n`` is the size of a member's table."""
     # Each two parts of a large table meet in one task; small tables share tasks.
+    rest = rest.withColumn("parts", F.ceil(F.col("n") / options.sketches))
     part, parts = F.pmod(F.xxhash64("id"), F.col("parts")), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     meet = F.transform(parts, lambda other: F.xxhash64("key", F.least(part, other), F.greatest(part, other)))
     rest = rest.select("id", "linked", F.explode(meet).alias("place"))
@@ -242,10 +301,12 @@ def near_copy_classes(docs: DataFrame, options: NearCopies = NearCopies()) -> Da
 
     Equal sets are compared once.  Candidates that share a table form groups: sketches of
     all members are compared with a pseudo-randomly chosen centre of the table, and those
-    that don't resemble it with one another.  Each group is compared on full sets in one
+    that don't resemble it with one another, in crowded tables only where they share a rare
+    shingle.  Each group is compared on full sets in one
     task or, when it is large, in blocks.
     """
     checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _sketches(options)("text").alias("s"))
     rows = rows.select("doc_id", "s.*").checkpoint()
     named = rows.where("doc_id is not null and n > 0")
@@ -273,14 +334,13 @@ def near_copy_classes(docs: DataFrame, options: NearCopies = NearCopies()) -> Da
     linked = F.col("agreement") >= options.agreement
     rest = near.select(F.explode("keys").alias("key"), "id", linked.alias("linked"))
     near = near.where(linked).select(F.col("id").alias("a"), F.col("c").alias("b"))
-    groups = connected_components(near.union(_remaining_links(rest, prints, options)))
+    groups = connected_components(near.union(_remaining_links(rest, prints, texts, options)))
     sizes = rows.select("doc_id", "n").groupBy("doc_id").agg(F.max("n").alias("n"))
     groups = groups.join(sizes, groups["node"] == sizes["doc_id"]).select(F.col("node").alias("id"), F.col("component").alias("grp"), "n")
     totals = groups.groupBy("grp").agg(F.sum("n").alias("total"), F.count("id").alias("members"))
     groups = groups.join(totals, "grp").withColumn("parts", F.ceil(F.col("total") / options.block))
     groups = groups.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).checkpoint()
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
     # A few hubs of each large group go to all its parts, so that parts meet in them.
     hub = F.pmod(F.xxhash64("id", F.lit(7)), F.col("members")) < 16
     part = F.when((F.col("parts") > 1) & hub, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))

@@ -36,12 +36,11 @@ def plain_classes(texts, words, percent):
     for text in texts:
         w = (text or "").split()
         sets.append({tuple(w[k : k + words]) for k in range(max(len(w) - words + 1, min(len(w), 1)))})
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if x and y and 100 * len(x & y) >= percent * len(x | y)]
     label = list(range(len(texts)))
     for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= percent * len(x | y):
-                    label[a] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = min(label[a], label[b])
     return label
 
 
@@ -58,16 +57,45 @@ def test_near_copies_equal_brute_force(spark, block):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(plain_classes(texts, 2, 80)))
 
 
-@pytest.mark.parametrize("sketches", [16_384, 20])
-def test_near_copies_among_many_texts_of_common_words(spark, sketches):
+@pytest.mark.parametrize("sketches, crowd", [(16_384, 1024), (20, 1024), (16_384, 5), (20, 5)])
+def test_near_copies_among_many_texts_of_common_words(spark, sketches, crowd):
     some = random.Random(8)
     texts = [some.sample(WORDS[:220], 40) for _ in range(4000)]
     texts += [[*text, "more"] for text in texts[:60]]
-    options = minhash.NearCopies(words=1, percent=95, keys=4, width=1, sketches=sketches)
+    options = minhash.NearCopies(words=1, percent=95, keys=4, width=1, sketches=sketches, crowd=crowd)
     found = minhash.near_copy_classes(documents(spark, [" ".join(t) for t in texts]), options).where("not kept").collect()
     assert {r.doc_id: r.component_id for r in found} == {4000 + k: k for k in range(60)}
 
 
+def test_near_copies_among_texts_with_one_long_passage(spark):
+    passage, texts = prose(100), []
+    for _ in range(300):
+        texts.append(f"{prose(40)} {passage} {prose(20)}")
+    for k in range(0, 300, 10):  # near copies, some of them just similar enough and some not
+        words = texts[k].split()
+        words[: k // 10] = prose(k // 10).split()
+        texts.append(" ".join(words))
+    texts += [passage, None, "", "one"]
+    options = minhash.NearCopies(words=2, crowd=20)
+    found = minhash.near_copy_classes(documents(spark, texts), options).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(plain_classes(texts, 2, 80)))
+
+
+def test_rare_shingles_bring_all_near_copies_together(spark):
+    texts = [" ".join(RANDOM.sample(WORDS[:60], 30)) for _ in range(200)]
+    for text in texts[:100]:
+        words = text.split()
+        words[: RANDOM.randrange(5)] = ["new"]
+        texts.append(" ".join(words))
+    sets = [set(t.split()) for t in texts]
+    pairs = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and 100 * len(x & y) >= 80 * len(x | y)}
+    rows = minhash._rare_shingles(documents(spark, texts).selectExpr("doc_id AS id", "text"), minhash.NearCopies(words=1)).collect()
+    met = {}
+    for row in rows:
+        met.setdefault(row.key, set()).add(row.id)
+    assert len(pairs) > 50 and all(any({a, b} <= ids for ids in met.values()) for a, b in pairs)
+
+
 def test_one_copy_stays_with_its_columns(spark):
     text = prose(50)
     docs = documents(spark, [text, text, text, None, "", text], [4, 2, 2, 7, 8, None])
