@@ -243,6 +243,23 @@ def test_scores_equal_a_plain_model(spark, tmp_path, order):
         assert found == pytest.approx(sum(np.log10(chance(tuple(words[k : k + order]))) for k in range(len(words) - order + 1)))
 
 
+def test_scores_with_a_very_frequent_word_equal_a_plain_model(spark, tmp_path):
+    texts = [" ".join(RANDOM.choices("abcd", [20, 2, 1, 1], k=RANDOM.randrange(20))) for _ in range(60)]
+    model = ngram_lm.train(documents(spark, texts), str(tmp_path / "model"))
+    runs = np.zeros((3, 2), np.uint32)
+    assert model.parts(runs, np.array([model.tokens * 3 // 5, 1]), np.array([0]))[1].max() > 1
+    chance = plain_model(texts, 3)
+    for text, found in zip(texts, model.score(pa.array(texts))["score"]):
+        words = ["<s>", "<s>", *text.split(), "</s>"]
+        assert found == pytest.approx(sum(np.log10(chance(tuple(words[k : k + 3]))) for k in range(len(words) - 2)))
+
+
+def test_a_stored_model_takes_few_bytes_for_each_word(spark, tmp_path):
+    words = np.random.default_rng(5).integers(0, 2000, (60, 1000))
+    ngram_lm.train(documents(spark, [" ".join(map(str, text)) for text in words.tolist()]), str(tmp_path / "model"))
+    assert sum(file.stat().st_size for file in (tmp_path / "model").iterdir()) < 30 * words.size
+
+
 def test_languages(spark):
     rows = [(f"{a} {b} {a}", lang) for lang, words in (("xx", "kola mila tola"), ("yy", "éstre dröm wyk")) for a in words.split() for b in words.split()]
     docs = spark.createDataFrame(rows + [(None, "xx"), ("mila", None), ("12 !", "yy")], "text string, lang string")
